@@ -38,6 +38,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     conf = dict(RECOMMENDED_CONF)
     conf.update(REQUIRED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.setdefault("spark.driver.memory", "8g")
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
