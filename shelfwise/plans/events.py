@@ -30,7 +30,7 @@ from shelfwise.functions.text import clean_name
 from shelfwise.operators.floored_stock import CHUNK_SEQ_WIDTH, floored_stock_levels
 from shelfwise.operators.surrogate_keys import assign_sequential_ids, next_id_base
 from shelfwise.plans.refined import PRODUCT_DIMENSIONS
-from shelfwise.session import checkpoint_dir
+from shelfwise.operators.lineage import materialize
 from shelfwise.tables import Tables, as_tables
 
 EVENT_TYPES = ("sale", "restock", "stock_update", "new_product")
@@ -171,17 +171,6 @@ class EventResults:
     stock: DataFrame
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a stage's result to the shared checkpoint folder and cut its lineage.
-
-    The replay reuses each stage several times (per event type, per id
-    assignment, per output); reading a checkpoint keeps the plans small and
-    means a lost executor only recomputes from the last stage boundary.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def replay(t: Tables, decoded: DataFrame | None = None, ingest_time: Column | None = None,
            chunk_width: int = CHUNK_SEQ_WIDTH) -> EventResults:
     """Apply the event log of ``t`` to its stored tables.
