@@ -169,6 +169,8 @@ class EventResults:
     products: DataFrame
     history: DataFrame
     stock: DataFrame
+    product_updates: DataFrame
+    stock_updates: DataFrame
 
 
 def replay(t: Tables, decoded: DataFrame | None = None, ingest_time: Column | None = None,
@@ -277,18 +279,19 @@ def replay(t: Tables, decoded: DataFrame | None = None, ingest_time: Column | No
     null_long = F.lit(None).cast("bigint")
     from_sales = exploded.select("store_id", F.col("item.product_id").alias("product_id"), "seq",
                                  F.col("pos").cast("int"), "ts", (-F.col("item.quantity")).alias("delta"),
-                                 null_long.alias("set_to"))
+                                 null_long.alias("set_to"), F.lit("sale").alias("kind"))
     is_count = (F.col("event_type") == "stock_update") & F.col("stock_after_event").isNotNull()
     from_stock = stock_c.where("accepted").select(
         "store_id", "product_id", "seq", F.lit(0).alias("pos"), "ts",
         F.when(~is_count, F.col("quantity_change")).alias("delta"),
-        F.when(is_count, F.col("stock_after_event")).alias("set_to"))
+        F.when(is_count, F.col("stock_after_event")).alias("set_to"), F.col("event_type").alias("kind"))
     seeds = F.array(*[F.lit(s).cast("bigint") for s in SEED_STORES])
     from_products = (np_accepted.select("seq", "ts", "product_code")
                      .join(resolved.select("product_code", "product_id"), "product_code")
                      .select(F.posexplode(seeds).alias("pos", "store_id"), "product_id", "seq", "ts")
                      .select("store_id", "product_id", "seq", F.col("pos").cast("int"), "ts",
-                             null_long.alias("delta"), F.lit(SEED_AMOUNT).cast("bigint").alias("set_to")))
+                             null_long.alias("delta"), F.lit(SEED_AMOUNT).cast("bigint").alias("set_to"),
+                             F.lit("new_product").alias("kind")))
     movements = materialize(from_sales.unionByName(from_stock).unionByName(from_products))
 
     # Products after the announcements.
@@ -327,6 +330,13 @@ def replay(t: Tables, decoded: DataFrame | None = None, ingest_time: Column | No
                                                  "store_id", F.col("_last_ts").alias("update_date"),
                                                  ingest.alias("created_at"))))
 
+    touched = finals.select(*keys, "last_seq")
+    stock_updates = (touched_existing.select(*stock_cols)
+                     .unionByName(new_pairs.select("inventory_id", "product_id", F.col("_final").alias("amount"),
+                                                   "store_id", F.col("_last_ts").alias("update_date"),
+                                                   ingest.alias("created_at")))
+                     .join(touched, keys))
+
     return EventResults(
         decoded=decoded,
         sales=sales.where("valid").select(*sale_cols),
@@ -340,8 +350,10 @@ def replay(t: Tables, decoded: DataFrame | None = None, ingest_time: Column | No
         order_lines=order_lines,
         movements=movements,
         products=products_after,
+        product_updates=updates.select(*product_cols),
+        stock_updates=stock_updates,
         history=history.select("store_id", "product_id", "seq", "pos", "ts", "amount_before", "amount_after",
-                               "delta", "set_to"),
+                               "delta", "set_to", "kind"),
         stock=stock_after,
     )
 
@@ -396,7 +408,7 @@ def event_order_lines(spark: SparkSession, source) -> DataFrame:
 
 def stock_movements(spark: SparkSession, source) -> DataFrame:
     """Every stock change the event log implies, per store and product."""
-    return replay(as_tables(spark, source)).movements
+    return replay(as_tables(spark, source)).movements.drop("kind")
 
 
 def stock_after_events(spark: SparkSession, source) -> DataFrame:
@@ -406,7 +418,7 @@ def stock_after_events(spark: SparkSession, source) -> DataFrame:
 
 def stock_level_history(spark: SparkSession, source) -> DataFrame:
     """Stock level before and after every single movement."""
-    return replay(as_tables(spark, source)).history.drop("delta", "set_to")
+    return replay(as_tables(spark, source)).history.drop("delta", "set_to", "kind")
 
 
 def products_after_events(spark: SparkSession, source) -> DataFrame:
