@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar, stock_status
 from shelfwise.functions.patterns import ilike
-from shelfwise.plans.refined import (line_revenue, products_with_dimensions,
-                                     refined_inventories_frame)
+from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_PRODUCTS_SQL, line_revenue,
+                                     products_with_dimensions, refined_inventories_frame)
 from shelfwise.tables import Tables, as_tables
 
 MONEY = "decimal(38,2)"
@@ -376,3 +376,218 @@ def product_availability(spark: SparkSession, source, out_of_stock_only: bool =
             .join(t.dim("stores").select("store_id", "store_name"), "store_id")
             .select("inventory_id", "product_name", "store_name", F.col("amount").alias("stock_quantity"), "price")
             .orderBy("price", "product_name", "store_name", "inventory_id"))
+
+
+# Reference SQL (DuckDB), over tables registered under their names.
+
+
+_CATEGORY_STOCK = f"""
+WITH rp AS ({REFINED_PRODUCTS_SQL}), ri AS ({REFINED_INVENTORIES_SQL}),
+cs AS (SELECT ri.*, rp.size_name, rp.gender_name, rp.colour_name FROM rp JOIN ri ON ri.product_id = rp.product_id
+       WHERE rp.category_name ILIKE '%jacket%')
+"""
+
+
+def _sums_sql(prefix: str, zero: bool, genders: bool = True) -> str:
+    pairs = [("size_name", n, s) for n, s in SIZES] + ([("gender_name", n, s) for n, s in GENDERS] if genders else [])
+    parts = []
+    for col, value, suffix in pairs:
+        expr = f"SUM(CASE WHEN {col} = '{value}' THEN amount END)"
+        if zero:
+            expr = f"COALESCE({expr}, 0)"
+        parts.append(f"CAST({expr} AS BIGINT) AS {prefix}{suffix}")
+    return ", ".join(parts)
+
+
+_STATUS = ("CASE WHEN SUM(amount) = 0 THEN 'OUT OF STOCK' WHEN SUM(amount) < 10 THEN 'LOW STOCK' "
+           "ELSE 'OK' END")
+
+SIZE_COVERAGE_SQL = f"""{_CATEGORY_STOCK}
+SELECT store_name, product_name, CAST(SUM(amount) AS BIGINT) AS total_stock, {_sums_sql('', True)},
+       {_STATUS} AS stock_status
+FROM cs GROUP BY store_name, product_name ORDER BY total_stock DESC
+"""
+
+SIZE_DISTRIBUTION_SQL = f"""{_CATEGORY_STOCK}
+SELECT product_name, CAST(SUM(amount) AS BIGINT) AS total_stock, {_sums_sql('stock_', True)}
+FROM cs GROUP BY product_name ORDER BY total_stock DESC
+"""
+
+SIZE_DISTRIBUTION_STORE_SQL = f"""{_CATEGORY_STOCK}
+SELECT store_name, product_name, CAST(SUM(amount) AS BIGINT) AS total_stock, {_sums_sql('stock_', False)}
+FROM cs WHERE store_name = (SELECT store_name FROM stores WHERE store_id = 1)
+GROUP BY store_name, product_name ORDER BY total_stock DESC
+"""
+
+SIZE_DISTRIBUTION_COLOUR_SQL = f"""{_CATEGORY_STOCK}
+SELECT store_name, product_name, colour_name, CAST(SUM(amount) AS BIGINT) AS total_stock, {_sums_sql('', False)}
+FROM cs GROUP BY store_name, product_name, colour_name ORDER BY store_name, total_stock DESC
+"""
+
+VARIANT_HEALTH_SQL = f"""{_CATEGORY_STOCK}
+SELECT store_name, product_name, CAST(SUM(amount) AS BIGINT) AS total_stock, {_sums_sql('', False, genders=False)},
+       COUNT(DISTINCT colour_name) AS color_variants, COUNT(DISTINCT gender_name) AS gender_variants,
+       {_STATUS} AS stock_health
+FROM cs GROUP BY store_name, product_name ORDER BY total_stock DESC
+"""
+
+_RI = f"WITH ri AS ({REFINED_INVENTORIES_SQL})"
+
+CURRENT_STOCK_SQL = f"""{_RI}
+SELECT inventory_id, store_name, city, product_id, product_name, amount AS current_stock, update_date
+FROM ri ORDER BY store_name, product_name
+"""
+
+LOW_STOCK_PRODUCTS_SQL = f"""{_RI}
+SELECT product_id, product_name, CAST(SUM(amount) AS BIGINT) AS current_total_stock
+FROM ri GROUP BY product_id, product_name HAVING SUM(amount) < 10 ORDER BY current_total_stock, product_name
+"""
+
+OUT_OF_STOCK_PRODUCTS_SQL = f"""{_RI}
+SELECT product_id, product_name, CAST(SUM(amount) AS BIGINT) AS total_stock
+FROM ri GROUP BY product_id, product_name HAVING SUM(amount) = 0 ORDER BY product_name
+"""
+
+STOCK_BY_STORE_SQL = f"""{_RI}
+SELECT store_name, city, CAST(SUM(amount) AS BIGINT) AS total_items_in_stock
+FROM ri GROUP BY store_name, city ORDER BY total_items_in_stock DESC, store_name
+"""
+
+ACTIVE_PRODUCTS_BY_CATEGORY_SQL = """
+SELECT c.category_name, COUNT(*) AS active_product_count
+FROM products p JOIN categories c ON c.category_id = p.category_id
+WHERE p.active GROUP BY c.category_name ORDER BY active_product_count DESC, c.category_name
+"""
+
+STOCK_VALUE_BY_PRODUCT_SQL = """
+SELECT p.product_id, p.product_name, p.price, CAST(SUM(i.amount) AS BIGINT) AS total_stock,
+       CAST(SUM(i.amount * p.price) AS DECIMAL(38,2)) AS inventory_value_remaining
+FROM products p JOIN stock_levels i ON i.product_id = p.product_id
+GROUP BY p.product_id, p.product_name, p.price ORDER BY inventory_value_remaining DESC, p.product_name
+"""
+
+STOCK_VALUE_BY_STORE_SQL = """
+SELECT st.store_id, st.store_name, st.city,
+       CAST(SUM(i.amount * p.price) AS DECIMAL(38,2)) AS store_inventory_value_remaining
+FROM stock_levels i JOIN products p ON p.product_id = i.product_id JOIN stores st ON st.store_id = i.store_id
+GROUP BY st.store_id, st.store_name, st.city ORDER BY store_inventory_value_remaining DESC, st.store_name
+"""
+
+STOCK_VALUE_TOTAL_SQL = """
+SELECT CAST(SUM(i.amount * p.price) AS DECIMAL(38,2)) AS total_company_inventory_value_remaining
+FROM stock_levels i JOIN products p ON p.product_id = i.product_id
+"""
+
+REVENUE_BY_PRODUCT_SQL = """
+SELECT p.product_id, p.product_name, CAST(SUM(l.quantity * l.item_price) AS DECIMAL(38,2)) AS total_revenue
+FROM order_lines l JOIN products p ON p.product_id = l.product_id
+GROUP BY p.product_id, p.product_name ORDER BY total_revenue DESC, p.product_name
+"""
+
+REVENUE_BY_STORE_SQL = """
+SELECT st.store_id, st.store_name, st.city, CAST(SUM(o.order_price) AS DECIMAL(20,2)) AS total_store_revenue
+FROM store_orders o JOIN stores st ON st.store_id = o.store_id
+GROUP BY st.store_id, st.store_name, st.city ORDER BY total_store_revenue DESC, st.store_name
+"""
+
+REVENUE_TOTAL_SQL = "SELECT CAST(SUM(order_price) AS DECIMAL(20,2)) AS total_company_revenue FROM store_orders"
+
+
+def _orders_by_sql(period: str, name: str, by_store: bool) -> str:
+    if by_store:
+        return f"""
+SELECT {period} AS {name}, st.store_id, st.store_name, COUNT(DISTINCT o.order_id) AS total_orders,
+       CAST(SUM(o.order_price) AS DECIMAL(20,2)) AS total_revenue
+FROM store_orders o JOIN stores st ON st.store_id = o.store_id
+GROUP BY 1, 2, 3 ORDER BY 1, 3
+"""
+    return f"""
+SELECT {period} AS {name}, COUNT(DISTINCT o.order_id) AS total_orders,
+       CAST(SUM(o.order_price) AS DECIMAL(20,2)) AS total_revenue
+FROM store_orders o GROUP BY 1 ORDER BY 1
+"""
+
+
+SALES_BY_DAY_SQL = _orders_by_sql("CAST(o.order_date AS DATE)", "sales_day", False)
+SALES_BY_WEEK_SQL = _orders_by_sql("date_trunc('week', o.order_date)", "sales_week", False)
+SALES_BY_MONTH_SQL = _orders_by_sql("date_trunc('month', o.order_date)", "sales_month", False)
+SALES_BY_DAY_STORE_SQL = _orders_by_sql("CAST(o.order_date AS DATE)", "sales_day", True)
+SALES_BY_WEEK_STORE_SQL = _orders_by_sql("date_trunc('week', o.order_date)", "sales_week", True)
+SALES_BY_MONTH_STORE_SQL = _orders_by_sql("date_trunc('month', o.order_date)", "sales_month", True)
+
+TOP_PRODUCTS_BY_UNITS_SQL = """
+SELECT p.product_id, p.product_name, CAST(SUM(l.quantity) AS BIGINT) AS total_units_sold
+FROM order_lines l JOIN products p ON p.product_id = l.product_id
+GROUP BY p.product_id, p.product_name ORDER BY total_units_sold DESC, p.product_name
+"""
+
+BOTTOM_PRODUCTS_BY_UNITS_SQL = """
+SELECT p.product_id, p.product_name, CAST(COALESCE(SUM(l.quantity), 0) AS BIGINT) AS total_units_sold
+FROM products p LEFT JOIN order_lines l ON l.product_id = p.product_id
+GROUP BY p.product_id, p.product_name ORDER BY total_units_sold, p.product_name
+"""
+
+BOTTOM_PRODUCTS_BY_REVENUE_SQL = """
+SELECT p.product_id, p.product_name,
+       CAST(COALESCE(SUM(l.quantity * l.item_price), 0) AS DECIMAL(38,2)) AS total_revenue
+FROM products p LEFT JOIN order_lines l ON l.product_id = p.product_id
+GROUP BY p.product_id, p.product_name ORDER BY total_revenue, p.product_name
+"""
+
+RECENT_STOCK_UPDATES_SQL = f"""{_RI}
+SELECT inventory_id, store_name, city, product_id, product_name, amount, update_date FROM ri
+ORDER BY update_date DESC
+"""
+
+RECENT_LOW_STOCK_SQL = f"""{_RI}
+SELECT inventory_id, store_name, city, product_id, product_name, amount, update_date FROM ri
+WHERE amount < 10 ORDER BY update_date DESC, amount
+"""
+
+LATEST_UPDATE_BY_PRODUCT_SQL = f"""{_RI}
+SELECT product_id, product_name, MAX(update_date) AS latest_inventory_update FROM ri
+GROUP BY product_id, product_name ORDER BY latest_inventory_update DESC, product_name
+"""
+
+LATEST_UPDATE_BY_STORE_PRODUCT_SQL = f"""{_RI}
+SELECT store_name, city, product_id, product_name, MAX(update_date) AS latest_inventory_update FROM ri
+GROUP BY store_name, city, product_id, product_name ORDER BY latest_inventory_update DESC, store_name, product_name
+"""
+
+
+def _updates_by_sql(period: str, name: str, by_store: bool) -> str:
+    keys = f"{period} AS {name}" + (", store_name, city" if by_store else "")
+    group = "1, 2, 3" if by_store else "1"
+    order = "1, 2" if by_store else "1"
+    return f"""{_RI}
+SELECT {keys}, COUNT(*) AS inventory_updates FROM ri GROUP BY {group} ORDER BY {order}
+"""
+
+
+STOCK_UPDATES_BY_WEEK_SQL = _updates_by_sql("date_trunc('week', update_date)", "update_week", False)
+STOCK_UPDATES_BY_MONTH_SQL = _updates_by_sql("date_trunc('month', update_date)", "update_month", False)
+STOCK_UPDATES_BY_STORE_WEEK_SQL = _updates_by_sql("date_trunc('week', update_date)", "update_week", True)
+STOCK_UPDATES_BY_STORE_MONTH_SQL = _updates_by_sql("date_trunc('month', update_date)", "update_month", True)
+
+UPDATE_FREQUENCY_BY_PRODUCT_SQL = f"""{_RI}
+SELECT product_id, product_name, COUNT(*) AS inventory_record_count, MAX(update_date) AS latest_update
+FROM ri GROUP BY product_id, product_name ORDER BY inventory_record_count DESC, latest_update DESC
+"""
+
+UPDATE_FREQUENCY_BY_STORE_PRODUCT_SQL = f"""{_RI}
+SELECT store_name, city, product_id, product_name, COUNT(*) AS inventory_record_count,
+       MAX(update_date) AS latest_update
+FROM ri GROUP BY store_name, city, product_id, product_name
+ORDER BY inventory_record_count DESC, latest_update DESC, store_name
+"""
+
+STOCK_BY_PRODUCT_NAME_SQL = f"""{_RI}
+SELECT product_name, CAST(SUM(amount) AS BIGINT) AS total_stock FROM ri GROUP BY product_name
+ORDER BY total_stock DESC
+"""
+
+PRODUCT_AVAILABILITY_SQL = """
+SELECT i.inventory_id, p.product_name, st.store_name, i.amount AS stock_quantity, p.price
+FROM stock_levels i JOIN products p ON p.product_id = i.product_id JOIN stores st ON st.store_id = i.store_id
+ORDER BY p.price, p.product_name, st.store_name
+"""

@@ -12,7 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.plans.refined import (REFINED_VIEWS, line_revenue, refined_items_frame)
+from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_ITEMS_SQL, REFINED_ORDERS_SQL,
+                                     REFINED_PRODUCTS_SQL, REFINED_STORES_SQL, REFINED_VIEWS, line_revenue,
+                                     refined_items_frame)
 from shelfwise.tables import STAGING, Tables, as_tables
 
 MONEY = "decimal(38,2)"
@@ -229,3 +231,66 @@ def line_revenue_by_store(spark: SparkSession, source) -> DataFrame:
     items = refined_items_frame(as_tables(spark, source))
     return (items.groupBy("store_name").agg(F.sum(line_revenue()).cast(MONEY).alias("revenue"))
             .orderBy(F.desc("revenue"), "store_name"))
+
+
+# Reference SQL (DuckDB), over tables registered under their names.
+
+CHECK_NEGATIVE_STOCK_SQL = "SELECT * FROM stock_levels WHERE amount < 0"
+
+CHECK_ORDER_TOTALS_SQL = """
+WITH t AS (SELECT order_id, CAST(SUM(quantity * item_price) AS DECIMAL(38,2)) AS calculated_total
+           FROM order_lines GROUP BY order_id)
+SELECT o.order_id, o.order_price, t.calculated_total FROM store_orders o JOIN t ON t.order_id = o.order_id
+WHERE o.order_price <> t.calculated_total
+"""
+
+CHECK_ORPHANS_SQL = """
+SELECT 'stock_product' AS check_name, i.inventory_id AS child_id, i.product_id AS missing_id
+FROM stock_levels i WHERE i.product_id IS NOT NULL AND i.product_id NOT IN (SELECT product_id FROM products)
+UNION ALL
+SELECT 'line_product', l.item_id, l.product_id FROM order_lines l
+WHERE l.product_id IS NOT NULL AND l.product_id NOT IN (SELECT product_id FROM products)
+UNION ALL
+SELECT 'line_order', l.item_id, l.order_id FROM order_lines l
+WHERE l.order_id IS NOT NULL AND l.order_id NOT IN (SELECT order_id FROM store_orders)
+"""
+
+CHECK_EMPTY_ORDERS_SQL = """
+SELECT o.order_id, o.source_event_id FROM store_orders o
+WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = o.order_id)
+"""
+
+ORDER_ITEM_COUNTS_SQL = """
+SELECT o.order_id, COUNT(l.item_id) AS item_count, o.order_price
+FROM store_orders o LEFT JOIN order_lines l ON l.order_id = o.order_id
+GROUP BY o.order_id, o.order_price ORDER BY o.order_id DESC
+"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in STAGING)
+
+RECONCILE_LAYERS_SQL = f"""
+SELECT 'products' AS entity, (SELECT COUNT(*) FROM products) AS staging_count,
+       (SELECT COUNT(*) FROM ({REFINED_PRODUCTS_SQL})) AS refined_count
+UNION ALL SELECT 'stores', (SELECT COUNT(*) FROM stores), (SELECT COUNT(*) FROM ({REFINED_STORES_SQL}))
+UNION ALL SELECT 'inventories', (SELECT COUNT(*) FROM stock_levels), (SELECT COUNT(*) FROM ({REFINED_INVENTORIES_SQL}))
+UNION ALL SELECT 'orders', (SELECT COUNT(*) FROM store_orders), (SELECT COUNT(*) FROM ({REFINED_ORDERS_SQL}))
+UNION ALL SELECT 'items', (SELECT COUNT(*) FROM order_lines), (SELECT COUNT(*) FROM ({REFINED_ITEMS_SQL}))
+"""
+RECONCILE_LAYERS_SQL = f"SELECT entity, staging_count, refined_count, staging_count - refined_count AS difference FROM ({RECONCILE_LAYERS_SQL})"
+
+LATEST_ROWS_SQL = "SELECT * FROM store_orders ORDER BY order_id DESC LIMIT 10"
+
+LINE_REVENUE_BY_STORE_SQL = f"""
+SELECT store_name, CAST(SUM(quantity * item_price) AS DECIMAL(38,2)) AS revenue FROM ({REFINED_ITEMS_SQL})
+GROUP BY store_name ORDER BY revenue DESC, store_name
+"""
+
+LOOKUP_BY_BUSINESS_KEY_SQL = """
+WITH w AS (SELECT product_id, product_code FROM products WHERE product_id IN (1, 2))
+SELECT 'product' AS kind, product_id AS ref_id, product_code, CAST(NULL AS BIGINT) AS store_id FROM w
+UNION ALL SELECT 'stock', i.inventory_id, w.product_code, i.store_id FROM stock_levels i JOIN w USING (product_id)
+UNION ALL SELECT 'line', l.item_id, w.product_code, NULL FROM order_lines l JOIN w USING (product_id)
+UNION ALL SELECT 'order', o.order_id, NULL, o.store_id FROM store_orders o
+WHERE o.source_event_id = (SELECT source_event_id FROM store_orders ORDER BY order_id LIMIT 1)
+"""

@@ -177,3 +177,58 @@ REFINED_VIEWS = {
     "refined_items": refined_items_frame,
     "refined_orders": refined_orders_frame,
 }
+
+
+# Reference SQL (DuckDB) for the views, over tables registered under their names.
+
+REFINED_PRODUCTS_SQL = """
+SELECT p.product_id, p.product_name, b.brand_name, c.category_name, co.colour_name, s.size_name,
+       g.gender_name, p.price
+FROM products p
+JOIN brands b ON b.brand_id = p.brand_id
+JOIN categories c ON c.category_id = p.category_id
+JOIN colours co ON co.colour_id = p.colour_id
+JOIN sizes s ON s.size_id = p.size_id
+JOIN genders g ON g.gender_id = p.gender_id
+"""
+
+REFINED_STORES_SQL = "SELECT store_id, store_code, store_name, city FROM stores"
+
+REFINED_INVENTORIES_SQL = """
+SELECT i.inventory_id, i.product_id, p.product_name, i.amount, st.store_name, st.city, i.update_date
+FROM stock_levels i
+JOIN products p ON p.product_id = i.product_id
+JOIN stores st ON st.store_id = i.store_id
+"""
+
+REFINED_ITEMS_SQL = """
+SELECT l.item_id, l.order_id, o.order_date, l.product_id, p.product_name, l.item_price, l.quantity,
+       st.store_name, st.city
+FROM order_lines l
+JOIN store_orders o ON o.order_id = l.order_id
+JOIN products p ON p.product_id = l.product_id
+JOIN stores st ON st.store_id = o.store_id
+"""
+
+REFINED_ORDERS_SQL = """
+SELECT o.order_id, o.order_date, st.store_name, st.city, o.order_price
+FROM store_orders o JOIN stores st ON st.store_id = o.store_id
+"""
+
+SALES_ENRICHED_SQL = f"""
+WITH ri AS ({REFINED_ITEMS_SQL}), rp AS ({REFINED_PRODUCTS_SQL})
+SELECT ri.item_id, ri.order_id, ri.order_date, CAST(ri.order_date AS DATE) AS order_day,
+       CAST(date_trunc('week', ri.order_date) AS DATE) AS order_week,
+       CAST(date_trunc('month', ri.order_date) AS DATE) AS order_month,
+       ri.product_id, ri.product_name, rp.category_name, rp.colour_name, rp.size_name, rp.gender_name,
+       ri.item_price, ri.quantity, ri.quantity * ri.item_price AS revenue, ri.store_name, ri.city
+FROM ri LEFT JOIN rp ON rp.product_id = ri.product_id
+"""
+
+INVENTORY_ENRICHED_SQL = f"""
+WITH ri AS ({REFINED_INVENTORIES_SQL}), rp AS ({REFINED_PRODUCTS_SQL})
+SELECT ri.inventory_id, ri.product_id, ri.product_name, ri.amount, ri.store_name, ri.city, ri.update_date,
+       rp.brand_name AS brand, rp.category_name AS category, rp.colour_name AS colour, rp.size_name AS size,
+       rp.gender_name AS gender
+FROM ri JOIN rp ON rp.product_id = ri.product_id
+"""

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from shelfwise.functions import calendar
 from shelfwise.functions.patterns import MATCH_ALL, all_of, like
 from shelfwise.functions import stock_status
-from shelfwise.plans.refined import (inventory_enriched_frame, products_with_dimensions,
-                                     refined_items_frame, sales_lines)
+from shelfwise.plans.refined import (INVENTORY_ENRICHED_SQL, REFINED_ITEMS_SQL, REFINED_PRODUCTS_SQL,
+                                     inventory_enriched_frame, products_with_dimensions, refined_items_frame,
+                                     sales_lines)
 from shelfwise.tables import Tables, as_tables
 
 MONEY = "decimal(38,2)"
@@ -255,3 +256,126 @@ def revenue_subtotals(spark: SparkSession, source) -> DataFrame:
             .select(F.when(F.col("_total") == 1, F.lit("total")).otherwise(F.lit("category")).alias("level"),
                     "category_name", "units", "revenue")
             .orderBy("level", "category_name"))
+
+
+# Reference SQL (DuckDB) for the default filters, over tables registered under their names.
+
+_FILTERED = f"""
+WITH ri AS ({REFINED_ITEMS_SQL}), rp AS ({REFINED_PRODUCTS_SQL}),
+fs AS (SELECT ri.item_id, ri.order_id, ri.order_date, ri.store_name, ri.product_id, ri.product_name,
+              rp.category_name, ri.quantity, ri.item_price, ri.quantity * ri.item_price AS revenue
+       FROM ri LEFT JOIN rp ON rp.product_id = ri.product_id
+       WHERE ri.store_name LIKE '%' AND rp.category_name LIKE '%' AND ri.product_name LIKE '%'
+         AND rp.gender_name LIKE '%' AND rp.size_name LIKE '%' AND rp.colour_name LIKE '%'),
+al AS (SELECT ri.*, rp.category_name, ri.quantity * ri.item_price AS revenue
+       FROM ri LEFT JOIN rp ON rp.product_id = ri.product_id)
+"""
+
+FILTERED_SALES_SQL = f"{_FILTERED} SELECT * FROM fs"
+
+SALES_KPIS_SQL = f"""{_FILTERED}
+SELECT CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(38,2)) AS total_revenue_sek,
+       CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS total_units_sold,
+       COUNT(DISTINCT order_id) AS total_orders, COUNT(DISTINCT product_id) AS distinct_products,
+       CAST(CASE WHEN COUNT(DISTINCT order_id) > 0
+                 THEN ROUND(CAST(SUM(revenue) AS DECIMAL(38,2)) / COUNT(DISTINCT order_id), 2) ELSE 0 END
+            AS DECIMAL(38,2)) AS avg_order_value_sek
+FROM fs
+"""
+
+SALES_PERIOD_KPIS_SQL = f"""{_FILTERED}
+SELECT CAST(COALESCE(SUM(revenue) FILTER (WHERE CAST(order_date AS DATE) = DATE '2026-06-15'), 0) AS DECIMAL(38,2))
+         AS revenue_today_sek,
+       CAST(COALESCE(SUM(revenue) FILTER (WHERE date_trunc('week', CAST(order_date AS DATE))
+                                          = date_trunc('week', DATE '2026-06-15')), 0) AS DECIMAL(38,2))
+         AS revenue_week_sek,
+       CAST(COALESCE(SUM(revenue) FILTER (WHERE date_trunc('month', CAST(order_date AS DATE))
+                                          = date_trunc('month', DATE '2026-06-15')), 0) AS DECIMAL(38,2))
+         AS revenue_month_sek,
+       CAST(COALESCE(SUM(revenue) FILTER (WHERE date_trunc('year', CAST(order_date AS DATE))
+                                          = date_trunc('year', DATE '2026-06-15')), 0) AS DECIMAL(38,2))
+         AS revenue_year_sek
+FROM fs
+"""
+
+PRODUCT_REVENUE_WITH_STOCK_SQL = f"""{_FILTERED},
+ie AS ({INVENTORY_ENRICHED_SQL}),
+sales AS (SELECT category_name, product_name, CAST(SUM(quantity) AS BIGINT) AS units_sold,
+                 CAST(SUM(revenue) AS DECIMAL(38,2)) AS total_revenue_sek FROM fs GROUP BY 1, 2),
+stock AS (SELECT product_name, CAST(SUM(COALESCE(amount, 0)) AS BIGINT) AS s FROM ie
+          WHERE store_name LIKE '%' AND category LIKE '%' AND product_name LIKE '%' AND gender LIKE '%'
+            AND size LIKE '%' AND colour LIKE '%' GROUP BY product_name)
+SELECT sales.category_name, sales.product_name, units_sold, total_revenue_sek, COALESCE(s, 0) AS current_stock,
+       CASE WHEN s IS NULL THEN 'Unknown' WHEN s = 0 THEN 'Out of Stock' WHEN s < 10 THEN 'Low Stock'
+            ELSE 'OK' END AS stock_status
+FROM sales LEFT JOIN stock ON stock.product_name = sales.product_name ORDER BY total_revenue_sek DESC
+"""
+
+REVENUE_DAILY_SQL = f"""{_FILTERED},
+d AS (SELECT CAST(order_date AS DATE) AS day, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue_sek FROM fs GROUP BY 1),
+c AS (SELECT day, revenue_sek, revenue_sek - LAG(revenue_sek) OVER (ORDER BY day) AS revenue_change FROM d)
+SELECT day, revenue_sek, CAST(revenue_change AS DECIMAL(38,2)) AS revenue_change FROM c ORDER BY day DESC LIMIT 30
+"""
+
+REVENUE_WEEKLY_SQL = f"""{_FILTERED},
+w AS (SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start,
+             CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue_sek FROM fs GROUP BY 1)
+SELECT week_start, revenue_sek,
+       AVG(CAST(revenue_sek AS DOUBLE)) OVER (ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+         AS revenue_trend
+FROM w ORDER BY week_start
+"""
+
+REVENUE_MONTHLY_SQL = f"""{_FILTERED},
+m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start,
+             CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue_sek FROM fs GROUP BY 1)
+SELECT month_start, revenue_sek,
+       CAST(revenue_sek - LAG(revenue_sek) OVER (ORDER BY month_start) AS DECIMAL(38,2)) AS revenue_change,
+       AVG(CAST(revenue_sek AS DOUBLE)) OVER (ORDER BY month_start ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+         AS revenue_trend
+FROM m ORDER BY month_start
+"""
+
+REVENUE_YEARLY_SQL = f"""{_FILTERED},
+y AS (SELECT CAST(date_trunc('year', order_date) AS DATE) AS year_start,
+             CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue_sek FROM fs GROUP BY 1)
+SELECT year_start, revenue_sek,
+       CAST(revenue_sek - LAG(revenue_sek) OVER (ORDER BY year_start) AS DECIMAL(38,2)) AS revenue_change
+FROM y ORDER BY year_start
+"""
+
+
+def _by_product_sql(period: str, name: str, limit: str = "") -> str:
+    return f"""{_FILTERED},
+g AS (SELECT {period} AS {name}, category_name, product_name, CAST(SUM(quantity) AS BIGINT) AS units,
+             CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue FROM al GROUP BY 1, 2, 3)
+SELECT {name}, category_name, product_name, units, revenue,
+       CAST(revenue - LAG(revenue) OVER (PARTITION BY product_name ORDER BY {name}, category_name)
+            AS DECIMAL(38,2)) AS revenue_change
+FROM g ORDER BY {name} DESC, revenue DESC, category_name, product_name {limit}
+"""
+
+
+REVENUE_DAILY_BY_PRODUCT_SQL = _by_product_sql("CAST(order_date AS DATE)", "day", "LIMIT 100")
+REVENUE_WEEKLY_BY_PRODUCT_SQL = _by_product_sql("CAST(date_trunc('week', order_date) AS DATE)", "week_start")
+REVENUE_YEARLY_BY_PRODUCT_SQL = _by_product_sql("CAST(date_trunc('year', order_date) AS DATE)", "year_start")
+
+REVENUE_SUBTOTALS_SQL = f"""WITH wp AS ({REVENUE_WEEKLY_BY_PRODUCT_SQL})
+SELECT 'category' AS level, category_name, CAST(SUM(units) AS BIGINT) AS units,
+       CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue FROM wp GROUP BY category_name
+UNION ALL
+SELECT 'total', NULL, CAST(SUM(units) AS BIGINT), CAST(SUM(revenue) AS DECIMAL(38,2)) FROM wp
+"""
+
+SALES_FILTER_OPTIONS_SQL = f"""
+WITH ri AS ({REFINED_ITEMS_SQL}), rp AS ({REFINED_PRODUCTS_SQL}),
+o AS (
+  SELECT DISTINCT 'store' AS facet, store_name AS value FROM ri WHERE store_name IS NOT NULL
+  UNION ALL SELECT DISTINCT 'category', category_name FROM rp WHERE category_name IS NOT NULL
+  UNION ALL SELECT DISTINCT 'product', product_name FROM rp WHERE product_name IS NOT NULL AND category_name LIKE '%'
+  UNION ALL SELECT DISTINCT 'gender', gender_name FROM rp WHERE gender_name IS NOT NULL
+  UNION ALL SELECT DISTINCT 'size', size_name FROM rp WHERE size_name IS NOT NULL
+  UNION ALL SELECT DISTINCT 'colour', colour_name FROM rp WHERE colour_name IS NOT NULL
+  UNION ALL SELECT DISTINCT 'week', strftime(CAST(date_trunc('week', order_date) AS DATE), '%Y-%m-%d') FROM ri)
+SELECT facet, value, value AS label FROM o
+"""
