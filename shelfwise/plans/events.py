@@ -20,7 +20,7 @@ come from ``operators.surrogate_keys``.  Nothing is applied row by row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +49,18 @@ ITEM_TYPE = "array<struct<product_id:bigint,price:decimal(24,10),quantity:bigint
 
 # 1. Decode and validate ------------------------------------------------------
 
+def spread(log: DataFrame) -> DataFrame:
+    """Parsing is the costly step; when a log arrives in fewer partitions than the
+    cluster has cores (one small file, one micro-batch), spread its raw rows first."""
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return log.repartition(cores)
+    return log
+
+
 def decode(event_log: DataFrame) -> DataFrame:
     """seq, value, double_encoded, malformed, doc (VARIANT), event_type, event_id_text."""
+    event_log = spread(event_log)
     value = F.col("value")
     unwrapped = F.get_json_object(value, "$")
     double = F.coalesce(F.ltrim(value).startswith('"') & unwrapped.isNotNull(), F.lit(False))
@@ -153,209 +163,274 @@ def _order_total(items: Column) -> Column:
                        .cast("decimal(38,10)"))
 
 
-@dataclass
-class EventResults:
-    """Every intermediate and final table of one replay of an event log."""
+SALE_COLUMNS = ["seq", "event_id", "ts", "store_id", "items"]
+PRODUCT_COLUMNS = ["product_id", "product_code", "product_name", "brand_id", "category_id", "colour_id",
+                   "size_id", "price", "gender_id", "active"]
+STOCK_COLUMNS = ["inventory_id", "product_id", "amount", "store_id", "update_date", "created_at"]
+STOCK_KEYS = ["store_id", "product_id"]
 
-    decoded: DataFrame
-    sales: DataFrame
-    stock_events: DataFrame
-    new_products: DataFrame
-    dead_letters: DataFrame
-    accepted_sales: DataFrame
-    orders: DataFrame
-    order_lines: DataFrame
-    movements: DataFrame
-    products: DataFrame
-    history: DataFrame
-    stock: DataFrame
-    product_updates: DataFrame
-    stock_updates: DataFrame
 
+class EventReplay:
+    """One replay of an event log against stored tables, computed stage by stage.
 
-def replay(t: Tables, decoded: DataFrame | None = None, ingest_time: Column | None = None,
-           chunk_width: int = CHUNK_SEQ_WIDTH) -> EventResults:
-    """Apply the event log of ``t`` to its stored tables.
-
-    Stage results are checkpointed as they are computed; the returned
-    frames are lazy over those checkpoints.
+    Every stage is built on first use and checkpointed (see
+    ``operators.lineage``), so a report that needs only the orders never
+    computes the stock, and a stage used by several outputs runs once.
     """
-    ingest = F.current_timestamp() if ingest_time is None else ingest_time
-    decoded = materialize(decode(t["event_log"]) if decoded is None else decoded)
-    stores = t.dim("stores").select("store_id", F.lit(True).alias("_store_ok"))
-    products = t["products"]
-
-    # New products: dimension, name-length and price checks.
-    np_all = new_products_checked(decoded)
-    np_ok = F.col("valid") & (F.char_length("product_name") <= NAME_MAX_LENGTH) & _fits_money(F.col("price"))
-    np_checked = np_all
-    for table, key, _ in PRODUCT_DIMENSIONS:
-        flag = f"_{key}_ok"
-        np_checked = np_checked.join(t.dim(table).select(key, F.lit(True).alias(flag)), key, "left")
-        np_ok = np_ok & F.coalesce(F.col(flag), F.lit(False))
-    np_checked = materialize(np_checked.withColumn("accepted", np_ok))
-    np_accepted = np_checked.where("accepted")
-
-    # Resolve product ids: a known code keeps its id; a new code gets the next
-    # id in the order of its first accepted announcement.
-    per_code = (np_accepted.groupBy("product_code")
-                .agg(F.min("seq").alias("first_seq"),
-                     F.max_by(F.struct("product_name", *[k for _, k, _ in PRODUCT_DIMENSIONS], "price"), "seq")
-                     .alias("last")))
-    known = products.select("product_code", F.col("product_id").alias("_known_id"))
-    per_code = per_code.join(known, "product_code", "left")
-    new_codes = assign_sequential_ids(per_code.where(F.col("_known_id").isNull()).select("product_code", "first_seq"),
-                                      ["first_seq", "product_code"], "_new_id", next_id_base(products, "product_id"))
-    resolved = materialize(
-        per_code.join(new_codes.select("product_code", "_new_id"), "product_code", "left")
-        .withColumn("product_id", F.coalesce("_known_id", "_new_id"))
-        .withColumn("visible_from", F.when(F.col("_known_id").isNull(), F.col("first_seq"))))
-    visible = (products.select("product_id", F.lit(None).cast("bigint").alias("visible_from"))
-               .unionByName(resolved.where(F.col("_known_id").isNull()).select("product_id", "visible_from")))
-
-    def product_visible(pid_seq_df: DataFrame) -> DataFrame:
-        """Per row (carrying seq and product_id): is the product visible at that seq?"""
+
+    def __init__(self, t: Tables, decoded: DataFrame | None = None, ingest_time: Column | None = None,
+                 chunk_width: int = CHUNK_SEQ_WIDTH):
+        self.t = t
+        self._given_decoded = decoded
+        self.ingest = F.current_timestamp() if ingest_time is None else ingest_time
+        self.chunk_width = chunk_width
+
+    # Decode and validate.
+
+    @cached_property
+    def decoded(self) -> DataFrame:
+        d = self._given_decoded if self._given_decoded is not None else decode(self.t["event_log"])
+        return materialize(d)
+
+    @cached_property
+    def _stores(self) -> DataFrame:
+        return self.t.dim("stores").select("store_id", F.lit(True).alias("_store_ok"))
+
+    @cached_property
+    def _np_checked(self) -> DataFrame:
+        """New-product events with ``valid`` and ``accepted`` (dimensions, name length, price)."""
+        df = new_products_checked(self.decoded)
+        ok = F.col("valid") & (F.char_length("product_name") <= NAME_MAX_LENGTH) & _fits_money(F.col("price"))
+        for table, key, _ in PRODUCT_DIMENSIONS:
+            flag = f"_{key}_ok"
+            df = df.join(self.t.dim(table).select(key, F.lit(True).alias(flag)), key, "left")
+            ok = ok & F.coalesce(F.col(flag), F.lit(False))
+        return materialize(df.withColumn("accepted", ok))
+
+    @cached_property
+    def _resolved(self) -> DataFrame:
+        """Per announced code: first accepted seq, last values, and the product id it resolves to.
+
+        A known code keeps its id; a new code gets the next id in the order of
+        its first accepted announcement.
+        """
+        products = self.t["products"]
+        per_code = (self._np_checked.where("accepted").groupBy("product_code")
+                    .agg(F.min("seq").alias("first_seq"),
+                         F.max_by(F.struct("product_name", *[k for _, k, _ in PRODUCT_DIMENSIONS], "price"), "seq")
+                         .alias("last")))
+        known = products.select("product_code", F.col("product_id").alias("_known_id"))
+        per_code = per_code.join(known, "product_code", "left")
+        new_codes = assign_sequential_ids(
+            per_code.where(F.col("_known_id").isNull()).select("product_code", "first_seq"),
+            ["first_seq", "product_code"], "_new_id", next_id_base(products, "product_id"))
+        return materialize(
+            per_code.join(new_codes.select("product_code", "_new_id"), "product_code", "left")
+            .withColumn("product_id", F.coalesce("_known_id", "_new_id"))
+            .withColumn("visible_from", F.when(F.col("_known_id").isNull(), F.col("first_seq"))))
+
+    def _product_visible(self, df: DataFrame) -> DataFrame:
+        """Per row carrying seq and product_id: is the product visible at that seq?"""
+        visible = (self.t["products"].select("product_id", F.lit(None).cast("bigint").alias("visible_from"))
+                   .unionByName(self._resolved.where(F.col("_known_id").isNull())
+                                .select("product_id", "visible_from")))
         v = visible.select(F.col("product_id").alias("_vp"), "visible_from")
-        return (pid_seq_df.join(v, F.col("product_id") == F.col("_vp"), "left")
+        return (df.join(v, F.col("product_id") == F.col("_vp"), "left")
                 .withColumn("_visible", F.col("_vp").isNotNull()
                             & (F.col("visible_from").isNull() | (F.col("visible_from") < F.col("seq"))))
                 .drop("_vp", "visible_from"))
 
-    # Sales: store, product visibility and money checks.
-    sales = sales_checked(decoded)
-    valid_sales = sales.where("valid")
-    item_checks = (product_visible(valid_sales.select("seq", F.posexplode("items").alias("pos", "item"))
-                                   .select("seq", "pos", F.col("item.product_id").alias("product_id"),
-                                           F.col("item.price").alias("price")))
-                   .groupBy("seq")
-                   .agg(F.bool_and(F.col("_visible") & _fits_money(F.col("price"))).alias("_items_ok")))
-    sales_ok = (F.coalesce(F.col("_store_ok"), F.lit(False)) & F.coalesce(F.col("_items_ok"), F.lit(True))
-                & _fits_money(F.col("_total")))
-    sales_c = materialize(valid_sales.withColumn("_total", _order_total(F.col("items")))
-                          .join(stores, "store_id", "left").join(item_checks, "seq", "left")
-                          .withColumn("accepted", sales_ok))
-
-    # Stock events: store and product visibility.
-    stock_ev = stock_events_checked(decoded)
-    stock_c = materialize(product_visible(stock_ev.where("valid")).join(stores, "store_id", "left")
-                          .withColumn("accepted", F.coalesce(F.col("_store_ok"), F.lit(False)) & F.col("_visible")))
-
-    # Dead letters.
-    def failures(df: DataFrame) -> DataFrame:
-        return df.where(~F.col("valid")).select("seq", "value", F.lit(VALIDATION).alias("error_class"))
-
-    def refused(df: DataFrame) -> DataFrame:
-        return df.where(~F.col("accepted")).select("seq", "value", F.lit(CONSTRAINT).alias("error_class"))
-
-    dead = (decoded.where("malformed").select("seq", "value", F.lit(MALFORMED).alias("error_class"))
-            .unionByName(decoded.where(~F.col("malformed") & (F.col("event_type").isNull()
-                                                            | ~F.col("event_type").isin(*EVENT_TYPES)))
-                         .select("seq", "value", F.lit(UNKNOWN).alias("error_class")))
-            .unionByName(failures(sales)).unionByName(failures(stock_ev)).unionByName(failures(np_all))
-            .unionByName(refused(sales_c)).unionByName(refused(stock_c)).unionByName(refused(np_checked)))
-
-    # Repeated sales: the first accepted seq per event id, unless already stored.
-    sale_cols = ["seq", "event_id", "ts", "store_id", "items"]
-    first = (sales_c.where("accepted")
-             .groupBy("event_id").agg(F.min_by(F.struct(*sale_cols, "_total"), "seq").alias("s"))
-             .select("s.*"))
-    stored = t["store_orders"].select(F.col("source_event_id").alias("_sid"))
-    accepted = first.join(stored, F.col("event_id").cast("string") == F.col("_sid"), "left_anti")
-
-    orders_numbered = materialize(assign_sequential_ids(accepted, ["seq"], "order_id",
-                                                        next_id_base(t["store_orders"], "order_id")))
-    orders = orders_numbered.select(
-        "order_id", F.col("event_id").cast("string").alias("source_event_id"), "store_id",
-        F.round("_total", 2).cast("decimal(10,2)").alias("order_price"), F.col("ts").alias("order_date"))
-    exploded = orders_numbered.select("order_id", "seq", "ts", "store_id",
-                                      F.posexplode("items").alias("pos", "item"))
-    lines = materialize(assign_sequential_ids(exploded, ["seq", "pos"], "item_id",
-                                              next_id_base(t["order_lines"], "item_id")))
-    order_lines = lines.select("item_id", F.col("item.product_id").alias("product_id"),
-                               F.round("item.price", 2).cast("decimal(10,2)").alias("item_price"), "order_id",
-                               F.col("item.quantity").alias("quantity"), ingest.alias("created_at"))
-
-    # Stock movements in arrival order.
-    null_long = F.lit(None).cast("bigint")
-    from_sales = exploded.select("store_id", F.col("item.product_id").alias("product_id"), "seq",
-                                 F.col("pos").cast("int"), "ts", (-F.col("item.quantity")).alias("delta"),
-                                 null_long.alias("set_to"), F.lit("sale").alias("kind"))
-    is_count = (F.col("event_type") == "stock_update") & F.col("stock_after_event").isNotNull()
-    from_stock = stock_c.where("accepted").select(
-        "store_id", "product_id", "seq", F.lit(0).alias("pos"), "ts",
-        F.when(~is_count, F.col("quantity_change")).alias("delta"),
-        F.when(is_count, F.col("stock_after_event")).alias("set_to"), F.col("event_type").alias("kind"))
-    seeds = F.array(*[F.lit(s).cast("bigint") for s in SEED_STORES])
-    from_products = (np_accepted.select("seq", "ts", "product_code")
-                     .join(resolved.select("product_code", "product_id"), "product_code")
-                     .select(F.posexplode(seeds).alias("pos", "store_id"), "product_id", "seq", "ts")
-                     .select("store_id", "product_id", "seq", F.col("pos").cast("int"), "ts",
-                             null_long.alias("delta"), F.lit(SEED_AMOUNT).cast("bigint").alias("set_to"),
-                             F.lit("new_product").alias("kind")))
-    movements = materialize(from_sales.unionByName(from_stock).unionByName(from_products))
-
-    # Products after the announcements.
-    last = resolved.select("product_id", "product_code", "_known_id", "last.*")
-    product_cols = ["product_id", "product_code", "product_name", "brand_id", "category_id", "colour_id",
-                    "size_id", "price", "gender_id", "active"]
-    updates = last.select("product_id", "product_code", "product_name", "brand_id", "category_id", "colour_id",
-                          "size_id", F.round("price", 2).cast("decimal(10,2)").alias("price"), "gender_id",
-                          F.lit(True).alias("active"))
-    unchanged = products.join(updates.select("product_id"), "product_id", "left_anti").select(*product_cols)
-    products_after = unchanged.unionByName(updates.select(*product_cols))
-
-    # Stock: the zero-floored fold of the movements over the stored amounts.
-    keys = ["store_id", "product_id"]
-    stock = t["stock_levels"]
-    opening = stock.groupBy(*keys).agg(F.max_by("amount", "inventory_id").alias("amount"))
-    history = materialize(floored_stock_levels(movements, opening, keys, chunk_width))
-    finals = (history.groupBy(*keys)
-              .agg(F.max_by(F.struct("amount_after", "ts", "seq"), F.struct("seq", "pos")).alias("l"),
-                   F.min(F.struct("seq", "pos")).alias("f"))
-              .select(*keys, F.col("l.amount_after").alias("_final"), F.col("l.ts").alias("_last_ts"),
-                      F.col("l.seq").alias("last_seq"), F.col("f.seq").alias("_first_seq"),
-                      F.col("f.pos").alias("_first_pos")))
-    touched_existing = (stock.join(finals, keys)
-                        .select("inventory_id", "product_id", F.col("_final").alias("amount"), "store_id",
-                                F.col("_last_ts").alias("update_date"), "created_at"))
-    untouched = stock.join(finals.select(*keys), keys, "left_anti")
-    finals = materialize(finals)
-    new_pairs = assign_sequential_ids(finals.join(stock.select(*keys), keys, "left_anti"),
-                                      ["_first_seq", "_first_pos"], "inventory_id",
-                                      next_id_base(stock, "inventory_id"))
-    stock_cols = ["inventory_id", "product_id", "amount", "store_id", "update_date", "created_at"]
-    stock_after = (untouched.select(*stock_cols)
-                   .unionByName(touched_existing.select(*stock_cols))
-                   .unionByName(new_pairs.select("inventory_id", "product_id", F.col("_final").alias("amount"),
-                                                 "store_id", F.col("_last_ts").alias("update_date"),
-                                                 ingest.alias("created_at"))))
-
-    touched = finals.select(*keys, "last_seq")
-    stock_updates = (touched_existing.select(*stock_cols)
-                     .unionByName(new_pairs.select("inventory_id", "product_id", F.col("_final").alias("amount"),
-                                                   "store_id", F.col("_last_ts").alias("update_date"),
-                                                   ingest.alias("created_at")))
-                     .join(touched, keys))
-
-    return EventResults(
-        decoded=decoded,
-        sales=sales.where("valid").select(*sale_cols),
-        stock_events=stock_ev.where("valid").select("seq", "event_id", "event_type", "ts", "store_id", "product_id",
-                                                     "quantity_change", "stock_after_event"),
-        new_products=np_all.where("valid").select("seq", "event_id", "ts", "product_code", "product_name",
-                                                  *[k for _, k, _ in PRODUCT_DIMENSIONS], "price"),
-        dead_letters=dead,
-        accepted_sales=accepted.select(*sale_cols),
-        orders=orders,
-        order_lines=order_lines,
-        movements=movements,
-        products=products_after,
-        product_updates=updates.select(*product_cols),
-        stock_updates=stock_updates,
-        history=history.select("store_id", "product_id", "seq", "pos", "ts", "amount_before", "amount_after",
-                               "delta", "set_to", "kind"),
-        stock=stock_after,
-    )
+    @cached_property
+    def _sales_all(self) -> DataFrame:
+        return sales_checked(self.decoded)
+
+    @cached_property
+    def _sales_c(self) -> DataFrame:
+        """Valid sales with ``accepted``: store exists, every product visible, money fits."""
+        valid = self._sales_all.where("valid")
+        items = (valid.select("seq", F.posexplode("items").alias("pos", "item"))
+                 .select("seq", "pos", F.col("item.product_id").alias("product_id"),
+                         F.col("item.price").alias("price")))
+        item_checks = (self._product_visible(items).groupBy("seq")
+                       .agg(F.bool_and(F.col("_visible") & _fits_money(F.col("price"))).alias("_items_ok")))
+        ok = (F.coalesce(F.col("_store_ok"), F.lit(False)) & F.coalesce(F.col("_items_ok"), F.lit(True))
+              & _fits_money(F.col("_total")))
+        return materialize(valid.withColumn("_total", _order_total(F.col("items")))
+                           .join(self._stores, "store_id", "left").join(item_checks, "seq", "left")
+                           .withColumn("accepted", ok))
+
+    @cached_property
+    def _stock_all(self) -> DataFrame:
+        return stock_events_checked(self.decoded)
+
+    @cached_property
+    def _stock_c(self) -> DataFrame:
+        """Valid stock events with ``accepted``: store exists and product visible."""
+        df = self._product_visible(self._stock_all.where("valid")).join(self._stores, "store_id", "left")
+        return materialize(df.withColumn("accepted", F.coalesce(F.col("_store_ok"), F.lit(False)) & F.col("_visible")))
+
+    @property
+    def sales(self) -> DataFrame:
+        return self._sales_all.where("valid").select(*SALE_COLUMNS)
+
+    @property
+    def stock_events(self) -> DataFrame:
+        return self._stock_all.where("valid").select("seq", "event_id", "event_type", "ts", "store_id", "product_id",
+                                                     "quantity_change", "stock_after_event")
+
+    @property
+    def new_products(self) -> DataFrame:
+        return new_products_checked(self.decoded).where("valid").select(
+            "seq", "event_id", "ts", "product_code", "product_name", *[k for _, k, _ in PRODUCT_DIMENSIONS], "price")
+
+    @property
+    def dead_letters(self) -> DataFrame:
+        """seq, value and error_class of every message that could not be applied."""
+        d = self.decoded
+
+        def failures(df: DataFrame) -> DataFrame:
+            return df.where(~F.col("valid")).select("seq", "value", F.lit(VALIDATION).alias("error_class"))
+
+        def refused(df: DataFrame) -> DataFrame:
+            return df.where(~F.col("accepted")).select("seq", "value", F.lit(CONSTRAINT).alias("error_class"))
+
+        unknown = ~F.col("malformed") & (F.col("event_type").isNull() | ~F.col("event_type").isin(*EVENT_TYPES))
+        return (d.where("malformed").select("seq", "value", F.lit(MALFORMED).alias("error_class"))
+                .unionByName(d.where(unknown).select("seq", "value", F.lit(UNKNOWN).alias("error_class")))
+                .unionByName(failures(self._sales_all)).unionByName(failures(self._stock_all))
+                .unionByName(failures(self._np_checked))
+                .unionByName(refused(self._sales_c)).unionByName(refused(self._stock_c))
+                .unionByName(refused(self._np_checked.where("valid"))))
+
+    # Orders and lines.
+
+    @cached_property
+    def _accepted(self) -> DataFrame:
+        """The first accepted sale per event id, unless that id is already an order."""
+        first = (self._sales_c.where("accepted")
+                 .groupBy("event_id").agg(F.min_by(F.struct(*SALE_COLUMNS, "_total"), "seq").alias("s"))
+                 .select("s.*"))
+        stored = self.t["store_orders"].select(F.col("source_event_id").alias("_sid"))
+        return first.join(stored, F.col("event_id").cast("string") == F.col("_sid"), "left_anti")
+
+    @property
+    def accepted_sales(self) -> DataFrame:
+        return self._accepted.select(*SALE_COLUMNS)
+
+    @cached_property
+    def _orders_numbered(self) -> DataFrame:
+        return materialize(assign_sequential_ids(self._accepted, ["seq"], "order_id",
+                                                 next_id_base(self.t["store_orders"], "order_id")))
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._orders_numbered.select(
+            "order_id", F.col("event_id").cast("string").alias("source_event_id"), "store_id",
+            F.round("_total", 2).cast("decimal(10,2)").alias("order_price"), F.col("ts").alias("order_date"))
+
+    @cached_property
+    def _exploded(self) -> DataFrame:
+        return self._orders_numbered.select("order_id", "seq", "ts", "store_id",
+                                            F.posexplode("items").alias("pos", "item"))
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        lines = materialize(assign_sequential_ids(self._exploded, ["seq", "pos"], "item_id",
+                                                  next_id_base(self.t["order_lines"], "item_id")))
+        return lines.select("item_id", F.col("item.product_id").alias("product_id"),
+                            F.round("item.price", 2).cast("decimal(10,2)").alias("item_price"), "order_id",
+                            F.col("item.quantity").alias("quantity"), self.ingest.alias("created_at"))
+
+    # Products.
+
+    @property
+    def product_updates(self) -> DataFrame:
+        last = self._resolved.select("product_id", "product_code", "last.*")
+        return last.select("product_id", "product_code", "product_name", "brand_id", "category_id", "colour_id",
+                           "size_id", F.round("price", 2).cast("decimal(10,2)").alias("price"), "gender_id",
+                           F.lit(True).alias("active"))
+
+    @property
+    def products(self) -> DataFrame:
+        updates = self.product_updates
+        unchanged = (self.t["products"].join(updates.select("product_id"), "product_id", "left_anti")
+                     .select(*PRODUCT_COLUMNS))
+        return unchanged.unionByName(updates.select(*PRODUCT_COLUMNS))
+
+    # Stock.
+
+    @cached_property
+    def movements(self) -> DataFrame:
+        """store_id, product_id, seq, pos, ts, delta, set_to and kind of every stock change."""
+        null_long = F.lit(None).cast("bigint")
+        from_sales = self._exploded.select(
+            "store_id", F.col("item.product_id").alias("product_id"), "seq", F.col("pos").cast("int"), "ts",
+            (-F.col("item.quantity")).alias("delta"), null_long.alias("set_to"), F.lit("sale").alias("kind"))
+        is_count = (F.col("event_type") == "stock_update") & F.col("stock_after_event").isNotNull()
+        from_stock = self._stock_c.where("accepted").select(
+            "store_id", "product_id", "seq", F.lit(0).alias("pos"), "ts",
+            F.when(~is_count, F.col("quantity_change")).alias("delta"),
+            F.when(is_count, F.col("stock_after_event")).alias("set_to"), F.col("event_type").alias("kind"))
+        seeds = F.array(*[F.lit(s).cast("bigint") for s in SEED_STORES])
+        from_products = (self._np_checked.where("accepted").select("seq", "ts", "product_code")
+                         .join(self._resolved.select("product_code", "product_id"), "product_code")
+                         .select(F.posexplode(seeds).alias("pos", "store_id"), "product_id", "seq", "ts")
+                         .select("store_id", "product_id", "seq", F.col("pos").cast("int"), "ts",
+                                 null_long.alias("delta"), F.lit(SEED_AMOUNT).cast("bigint").alias("set_to"),
+                                 F.lit("new_product").alias("kind")))
+        return materialize(from_sales.unionByName(from_stock).unionByName(from_products))
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """Every movement with amount_before and amount_after."""
+        stock = self.t["stock_levels"]
+        opening = stock.groupBy(*STOCK_KEYS).agg(F.max_by("amount", "inventory_id").alias("amount"))
+        levels = floored_stock_levels(self.movements, opening, STOCK_KEYS, self.chunk_width)
+        return materialize(levels.select("store_id", "product_id", "seq", "pos", "ts", "amount_before",
+                                         "amount_after", "delta", "set_to", "kind"))
+
+    @cached_property
+    def _finals(self) -> DataFrame:
+        """Per touched pair: final amount, last movement time and seq, first movement."""
+        return materialize(
+            self.history.groupBy(*STOCK_KEYS)
+            .agg(F.max_by(F.struct("amount_after", "ts", "seq"), F.struct("seq", "pos")).alias("l"),
+                 F.min(F.struct("seq", "pos")).alias("f"))
+            .select(*STOCK_KEYS, F.col("l.amount_after").alias("_final"), F.col("l.ts").alias("_last_ts"),
+                    F.col("l.seq").alias("last_seq"), F.col("f.seq").alias("_first_seq"),
+                    F.col("f.pos").alias("_first_pos")))
+
+    def _changed_rows(self) -> tuple[DataFrame, DataFrame]:
+        stock = self.t["stock_levels"]
+        finals = self._finals
+        touched_existing = (stock.join(finals, STOCK_KEYS)
+                            .select("inventory_id", "product_id", F.col("_final").alias("amount"), "store_id",
+                                    F.col("_last_ts").alias("update_date"), "created_at"))
+        new_pairs = assign_sequential_ids(finals.join(stock.select(*STOCK_KEYS), STOCK_KEYS, "left_anti"),
+                                          ["_first_seq", "_first_pos"], "inventory_id",
+                                          next_id_base(stock, "inventory_id"))
+        new_rows = new_pairs.select("inventory_id", "product_id", F.col("_final").alias("amount"), "store_id",
+                                    F.col("_last_ts").alias("update_date"), self.ingest.alias("created_at"))
+        return touched_existing.select(*STOCK_COLUMNS), new_rows
+
+    @property
+    def stock(self) -> DataFrame:
+        """The whole stock table after the events."""
+        untouched = self.t["stock_levels"].join(self._finals.select(*STOCK_KEYS), STOCK_KEYS, "left_anti")
+        touched, new_rows = self._changed_rows()
+        return untouched.select(*STOCK_COLUMNS).unionByName(touched).unionByName(new_rows)
+
+    @property
+    def stock_updates(self) -> DataFrame:
+        """Only the changed and new stock rows, with the seq of each pair's last movement."""
+        touched, new_rows = self._changed_rows()
+        return touched.unionByName(new_rows).join(self._finals.select(*STOCK_KEYS, "last_seq"), STOCK_KEYS)
+
+
+def replay(t: Tables, decoded: DataFrame | None = None, ingest_time: Column | None = None,
+           chunk_width: int = CHUNK_SEQ_WIDTH) -> EventReplay:
+    """Apply the event log of ``t`` to its stored tables; stages are computed on use."""
+    return EventReplay(t, decoded, ingest_time, chunk_width)
 
 
 # Jobs of (spark, source) ------------------------------------------------------
