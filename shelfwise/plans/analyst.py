@@ -591,3 +591,50 @@ SELECT i.inventory_id, p.product_name, st.store_name, i.amount AS stock_quantity
 FROM stock_levels i JOIN products p ON p.product_id = i.product_id JOIN stores st ON st.store_id = i.store_id
 ORDER BY p.price, p.product_name, st.store_name
 """
+
+
+def revenue_by_brand(spark: SparkSession, source) -> DataFrame:
+    """Line revenue and units per brand and calendar month (orphan lines dropped)."""
+    t = as_tables(spark, source)
+    lines = (t["order_lines"].select("order_id", "product_id", "quantity", "item_price")
+             .join(t["store_orders"].select("order_id", "order_date"), "order_id"))
+    # Lines are summed per product and month first; only that aggregate meets the products.
+    per_product = (lines.groupBy("product_id", calendar.month_start_date(F.col("order_date")).alias("month_start"))
+                   .agg(F.sum("quantity").alias("u"), F.sum(line_revenue()).alias("r")))
+    return (per_product.join(t["products"].select("product_id", "brand_id"), "product_id")
+            .join(t.dim("brands"), "brand_id")
+            .groupBy("month_start", "brand_id", "brand_name")
+            .agg(F.sum("u").cast("bigint").alias("units"), F.sum("r").cast(MONEY).alias("revenue"))
+            .orderBy("month_start", F.desc("revenue"), "brand_name"))
+
+
+def basket_size_by_store(spark: SparkSession, source) -> DataFrame:
+    """Orders, and mean lines and units per order, per store and week (orders without lines count as 0)."""
+    t = as_tables(spark, source)
+    per_order = t["order_lines"].groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"))
+    orders = (t["store_orders"].select("order_id", "store_id", "order_date").join(per_order, "order_id", "left")
+              .withColumn("week_start", calendar.week_start_date(F.col("order_date"))))
+    return (orders.groupBy("week_start", "store_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
+                 F.avg(F.coalesce(F.col("n"), F.lit(0))).alias("lines_per_order"),
+                 F.avg(F.coalesce(F.col("q"), F.lit(0))).alias("units_per_order"))
+            .join(t.dim("stores").select("store_id", "store_name"), "store_id")
+            .select("week_start", "store_id", "store_name", "orders", "lines_per_order", "units_per_order")
+            .orderBy("week_start", "store_id"))
+
+
+REVENUE_BY_BRAND_SQL = """
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month_start, b.brand_id, b.brand_name,
+       CAST(SUM(l.quantity) AS BIGINT) AS units, CAST(SUM(l.quantity * l.item_price) AS DECIMAL(38,2)) AS revenue
+FROM order_lines l JOIN store_orders o ON o.order_id = l.order_id
+JOIN products p ON p.product_id = l.product_id JOIN brands b ON b.brand_id = p.brand_id
+GROUP BY 1, 2, 3 ORDER BY 1, revenue DESC, b.brand_name
+"""
+
+BASKET_SIZE_BY_STORE_SQL = """
+WITH per_order AS (SELECT order_id, COUNT(*) AS n, SUM(quantity) AS q FROM order_lines GROUP BY order_id)
+SELECT CAST(date_trunc('week', o.order_date) AS DATE) AS week_start, o.store_id, st.store_name,
+       COUNT(*) AS orders, AVG(COALESCE(n, 0)) AS lines_per_order, AVG(COALESCE(q, 0)) AS units_per_order
+FROM store_orders o LEFT JOIN per_order USING (order_id) JOIN stores st ON st.store_id = o.store_id
+GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""

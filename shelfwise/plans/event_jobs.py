@@ -154,3 +154,25 @@ def inventory_turnover(spark: SparkSession, source, start: dt.date | str | None
     return (df.withColumn("average_stock", average)
             .withColumn("turnover", F.when(F.col("average_stock") > 0, F.col("units_sold") / F.col("average_stock")))
             .orderBy(F.desc_nulls_last("turnover"), "product_id"))
+
+
+def daily_stock_flow(spark: SparkSession, source) -> DataFrame:
+    """Per UTC day, store and product: units sold, restocked and counted, and the net change.
+
+    From the stock history the event log produces; net_change is the last
+    amount of the day minus the amount before the day's first movement, so
+    it includes what the zero floor and absolute counts did.
+    """
+    h = replay(as_tables(spark, source)).history
+    day = calendar.day(F.col("ts")).alias("day")
+    return (h.groupBy(day, "store_id", "product_id")
+            .agg(F.coalesce(F.sum(F.when(F.col("kind") == "sale", -F.col("delta"))), F.lit(0)).cast("bigint")
+                 .alias("units_sold"),
+                 F.coalesce(F.sum(F.when(F.col("kind") == "restock", F.col("delta"))), F.lit(0)).cast("bigint")
+                 .alias("units_restocked"),
+                 F.count(F.col("set_to")).cast("bigint").alias("absolute_counts"),
+                 F.min_by("amount_before", F.struct("seq", "pos")).alias("_first"),
+                 F.max_by("amount_after", F.struct("seq", "pos")).alias("closing_amount"))
+            .withColumn("net_change", (F.col("closing_amount") - F.col("_first")).cast("bigint"))
+            .drop("_first")
+            .orderBy("day", "store_id", "product_id"))

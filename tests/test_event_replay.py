@@ -65,3 +65,14 @@ def test_typed_fields(result):
     assert stock_events[6].store_id == 1 and stock_events[6].quantity_change == 6
     assert stock_events[2].stock_after_event == 99
     assert 12 not in stock_events and 13 not in stock_events
+
+
+def test_daily_stock_flow(spark):
+    from shelfwise.plans.event_jobs import daily_stock_flow
+    import datetime as dt
+    rows = {(r.day, r.store_id, r.product_id): r for r in daily_stock_flow(spark, Tables(spark, frames(spark))).collect()}
+    first_day = rows[(dt.date(2026, 7, 1), 1, 1)]
+    assert (first_day.units_sold, first_day.units_restocked, first_day.absolute_counts,
+            first_day.closing_amount, first_day.net_change) == (8, 8, 1, 0, -5)
+    second_day = rows[(dt.date(2026, 7, 2), 1, 1)]
+    assert (second_day.units_sold, second_day.closing_amount, second_day.net_change) == (1, 5, -1)
