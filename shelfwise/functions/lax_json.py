@@ -41,6 +41,8 @@ def has_value(leaf: Column) -> Column:
 
 
 def _text(leaf: Column) -> Column:
+    """The leaf's text form: a string as itself, a number as written (VARIANT keeps
+    2.0 as the integer 2 and 2.5 as 2.5), anything else as JSON text."""
     return F.trim(F.try_variant_get(leaf, "$", "string"))
 
 
@@ -48,32 +50,29 @@ def _is_numeric(k: Column) -> Column:
     return k.isin(*INTEGER_KINDS) | k.isin(*FLOAT_KINDS) | k.startswith("DECIMAL")
 
 
+# A float written with an exponent (1e2) is kept as a double and prints as 100.0.
+ZERO_FRACTION = r"^[+-]?[0-9]+\.0+$"
+
+
 def lax_int(leaf: Column) -> Column:
     """An integer from a JSON integer, a float with zero fraction, or a signed-integer string."""
-    k = kind(leaf)
-    dec = F.try_variant_get(leaf, "$", "decimal(38,6)")
     text = _text(leaf)
-    return (F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(leaf, "$", "bigint"))
-            .when((k.startswith("DECIMAL") | k.isin(*FLOAT_KINDS)) & (dec == F.floor(dec)), dec.try_cast("bigint"))
-            .when((k == "STRING") & text.rlike(SIGNED_INTEGER), text.try_cast("bigint")))
+    return (F.when(text.rlike(SIGNED_INTEGER), text.try_cast("bigint"))
+            .when(text.rlike(ZERO_FRACTION) & (kind(leaf) != "STRING"),
+                  text.try_cast("decimal(38,1)").try_cast("bigint")))
 
 
 def lax_decimal(leaf: Column, precision: int = 24, scale: int = 10) -> Column:
     """A number (or numeric string) rounded half up to ``scale`` places."""
-    k = kind(leaf)
     text = _text(leaf)
-    return F.when(_is_numeric(k) | ((k == "STRING") & text.rlike(FINITE_NUMBER)),
-                  text.try_cast(f"decimal({precision},{scale})"))
+    return F.when(text.rlike(FINITE_NUMBER), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def lax_timestamp(leaf: Column) -> Column:
-    """ISO 8601 text (no offset means UTC) or epoch seconds."""
-    k = kind(leaf)
+    """ISO 8601 text (no offset means UTC) or epoch seconds (a number or numeric text)."""
     text = _text(leaf)
-    seconds = F.try_variant_get(leaf, "$", "decimal(20,6)")
-    return (F.when((k == "STRING") & text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp"))
-            .when((k == "STRING") & text.rlike(FINITE_NUMBER), F.timestamp_seconds(text.try_cast("decimal(20,6)")))
-            .when(_is_numeric(k), F.timestamp_seconds(seconds)))
+    return (F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp"))
+            .when(text.rlike(FINITE_NUMBER), F.timestamp_seconds(text.try_cast("decimal(20,6)"))))
 
 
 def lax_string(leaf: Column) -> Column:
