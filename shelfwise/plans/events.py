@@ -310,7 +310,11 @@ class EventReplay:
         first = (self._sales_c.where("accepted")
                  .groupBy("event_id").agg(F.min_by(F.struct(*SALE_COLUMNS, "_total"), "seq").alias("s"))
                  .select("s.*"))
-        stored = self.t["store_orders"].select(F.col("source_event_id").alias("_sid"))
+        # Only canonical integer text can equal an event id written as text, so
+        # stored ids of another form (UUIDs of older orders) are dropped before
+        # the shuffle.
+        stored = (self.t["store_orders"].select(F.col("source_event_id").alias("_sid"))
+                  .where(F.col("_sid").rlike(r"^(0|-?[1-9][0-9]*)$")))
         return first.join(stored, F.col("event_id").cast("string") == F.col("_sid"), "left_anti")
 
     @property
