@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.lineage import materialize
 from shelfwise.plans.events import (decode, new_products_checked, sales_checked, stock_events_checked)
 from shelfwise.tables import as_tables
 
@@ -67,7 +68,8 @@ def explode_batches(bodies: DataFrame) -> DataFrame:
     msgs = elements.select("body_id", "position", F.to_json("e").alias("value"),
                            (F.col("body_id") * F.lit(1_000_000) + F.coalesce(F.col("position"), F.lit(0)))
                            .alias("seq"))
-    decoded = decode(msgs.select("seq", "value"))
+    msgs = materialize(msgs)
+    decoded = materialize(decode(msgs.select("seq", "value")))
     untyped = decoded.where(~F.col("malformed") & F.variant_get("doc", "$.event_type", "variant").isNull())
     ok = (sales_checked(decoded).select("seq", "valid")
           .unionByName(sales_checked(untyped, type_value=None).select("seq", "valid"))

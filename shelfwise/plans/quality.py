@@ -78,9 +78,13 @@ def table_row_counts_frame(t: Tables, names: Iterable[str] = STAGING) -> DataFra
     return out.groupBy("table_name").agg(F.count("_one").cast("bigint").alias("row_count"))
 
 
-def table_row_counts(spark: SparkSession, source) -> DataFrame:
-    """Row count of each staging table, for a quick health check."""
-    return table_row_counts_frame(as_tables(spark, source)).orderBy("table_name")
+def table_row_counts(spark: SparkSession, source, views: bool = False) -> DataFrame:
+    """Row count of each staging table (or, with ``views``, of each refined view), for a quick health check."""
+    t = as_tables(spark, source)
+    if views:
+        t = t.with_tables(**{name: build(t) for name, build in REFINED_VIEWS.items()})
+        return table_row_counts_frame(t, list(REFINED_VIEWS)).orderBy("table_name")
+    return table_row_counts_frame(t).orderBy("table_name")
 
 
 # (entity, staging table, refined view)
@@ -93,8 +97,17 @@ LAYER_PAIRS = (
 )
 
 
-def reconcile_layers(spark: SparkSession, source) -> DataFrame:
-    """Staging row counts beside refined view row counts, to spot rows lost in joins."""
+def reconcile_layers(spark: SparkSession, source, wide: bool = False) -> DataFrame:
+    """Staging row counts beside refined view row counts, to spot rows lost in joins.
+
+    With ``wide`` the same counts come back as one row with an
+    ``<entity>_staging`` and ``<entity>_refined`` column per entity.
+    """
+    if wide:
+        long = reconcile_layers(spark, source)
+        entities = [e for e, _, _ in LAYER_PAIRS]
+        return (long.groupBy().pivot("entity", entities)
+                .agg(F.first("staging_count").alias("staging"), F.first("refined_count").alias("refined")))
     t = as_tables(spark, source)
     parts = []
     for entity, table, view in LAYER_PAIRS:

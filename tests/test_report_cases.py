@@ -104,3 +104,13 @@ def test_event_job_is_idempotent_on_its_own_output(spark, tmp_path):
     assert stock1 == stock2
     orders = spark.read.parquet(str(tmp_path / "second" / "store_orders.parquet"))
     assert orders.count() == 4
+
+
+def test_view_counts_and_wide_reconciliation(spark):
+    from shelfwise.plans import quality
+    t = Tables(spark, frames(spark))
+    views = {r.table_name: r.row_count for r in quality.table_row_counts(spark, t, views=True).collect()}
+    assert views == {"refined_products": 2, "refined_stores": 2, "refined_inventories": 1, "refined_items": 1,
+                     "refined_orders": 1}
+    wide = quality.reconcile_layers(spark, t, wide=True).collect()[0].asDict()
+    assert wide["products_staging"] == 2 and wide["items_refined"] == 1 and len(wide) == 10
