@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
-from shelfwise.plans.analyst import ORDER_MONEY, orders_by_period
-from shelfwise.plans.events import CONSTRAINT, decode, replay
+from shelfwise.plans.analyst import orders_by_period
+from shelfwise.plans.events import replay
 from shelfwise.plans.refined import line_revenue
 from shelfwise.session import scratch_dir
 from shelfwise.tables import DIMENSIONS, Tables, as_tables
