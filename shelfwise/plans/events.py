@@ -184,6 +184,19 @@ class EventReplay:
         self._given_decoded = decoded
         self.ingest = F.current_timestamp() if ingest_time is None else ingest_time
         self.chunk_width = chunk_width
+        self._stock_rows: DataFrame | None = None
+        self._stock_id_base: Column | None = None
+
+    def use_stock_rows(self, rows: DataFrame, id_base: Column) -> None:
+        """Read stored stock only from ``rows`` (at least every touched pair) and
+        number new pairs after ``id_base``.  Only ``stock_updates`` stays
+        meaningful then; an incremental job uses this to avoid reading the
+        whole stock table."""
+        self._stock_rows = rows
+        self._stock_id_base = id_base
+
+    def _stored_stock(self) -> DataFrame:
+        return self.t["stock_levels"] if self._stock_rows is None else self._stock_rows
 
     # Decode and validate.
 
@@ -387,7 +400,7 @@ class EventReplay:
     @cached_property
     def history(self) -> DataFrame:
         """Every movement with amount_before and amount_after."""
-        stock = self.t["stock_levels"]
+        stock = self._stored_stock()
         opening = stock.groupBy(*STOCK_KEYS).agg(F.max_by("amount", "inventory_id").alias("amount"))
         levels = floored_stock_levels(self.movements, opening, STOCK_KEYS, self.chunk_width)
         return materialize(levels.select("store_id", "product_id", "seq", "pos", "ts", "amount_before",
@@ -405,14 +418,15 @@ class EventReplay:
                     F.col("f.pos").alias("_first_pos")))
 
     def _changed_rows(self) -> tuple[DataFrame, DataFrame]:
-        stock = self.t["stock_levels"]
+        stock = self._stored_stock()
         finals = self._finals
         touched_existing = (stock.join(finals, STOCK_KEYS)
                             .select("inventory_id", "product_id", F.col("_final").alias("amount"), "store_id",
                                     F.col("_last_ts").alias("update_date"), "created_at"))
         new_pairs = assign_sequential_ids(finals.join(stock.select(*STOCK_KEYS), STOCK_KEYS, "left_anti"),
                                           ["_first_seq", "_first_pos"], "inventory_id",
-                                          next_id_base(stock, "inventory_id"))
+                                          self._stock_id_base if self._stock_id_base is not None
+                                          else next_id_base(stock, "inventory_id"))
         new_rows = new_pairs.select("inventory_id", "product_id", F.col("_final").alias("amount"), "store_id",
                                     F.col("_last_ts").alias("update_date"), self.ingest.alias("created_at"))
         return touched_existing.select(*STOCK_COLUMNS), new_rows
