@@ -405,47 +405,47 @@ _STATUS = ("CASE WHEN SUM(amount) = 0 THEN 'OUT OF STOCK' WHEN SUM(amount) < 10
 SIZE_COVERAGE_SQL = f"""{_CATEGORY_STOCK}
 SELECT store_name, product_name, CAST(SUM(amount) AS BIGINT) AS total_stock, {_sums_sql('', True)},
        {_STATUS} AS stock_status
-FROM cs GROUP BY store_name, product_name ORDER BY total_stock DESC
+FROM cs GROUP BY store_name, product_name ORDER BY total_stock DESC, store_name, product_name
 """
 
 SIZE_DISTRIBUTION_SQL = f"""{_CATEGORY_STOCK}
 SELECT product_name, CAST(SUM(amount) AS BIGINT) AS total_stock, {_sums_sql('stock_', True)}
-FROM cs GROUP BY product_name ORDER BY total_stock DESC
+FROM cs GROUP BY product_name ORDER BY total_stock DESC, product_name
 """
 
 SIZE_DISTRIBUTION_STORE_SQL = f"""{_CATEGORY_STOCK}
 SELECT store_name, product_name, CAST(SUM(amount) AS BIGINT) AS total_stock, {_sums_sql('stock_', False)}
 FROM cs WHERE store_name = (SELECT store_name FROM stores WHERE store_id = 1)
-GROUP BY store_name, product_name ORDER BY total_stock DESC
+GROUP BY store_name, product_name ORDER BY total_stock DESC, product_name
 """
 
 SIZE_DISTRIBUTION_COLOUR_SQL = f"""{_CATEGORY_STOCK}
 SELECT store_name, product_name, colour_name, CAST(SUM(amount) AS BIGINT) AS total_stock, {_sums_sql('', False)}
-FROM cs GROUP BY store_name, product_name, colour_name ORDER BY store_name, total_stock DESC
+FROM cs GROUP BY store_name, product_name, colour_name ORDER BY store_name, total_stock DESC, product_name, colour_name
 """
 
 VARIANT_HEALTH_SQL = f"""{_CATEGORY_STOCK}
 SELECT store_name, product_name, CAST(SUM(amount) AS BIGINT) AS total_stock, {_sums_sql('', False, genders=False)},
        COUNT(DISTINCT colour_name) AS color_variants, COUNT(DISTINCT gender_name) AS gender_variants,
        {_STATUS} AS stock_health
-FROM cs GROUP BY store_name, product_name ORDER BY total_stock DESC
+FROM cs GROUP BY store_name, product_name ORDER BY total_stock DESC, store_name, product_name
 """
 
 _RI = f"WITH ri AS ({REFINED_INVENTORIES_SQL})"
 
 CURRENT_STOCK_SQL = f"""{_RI}
 SELECT inventory_id, store_name, city, product_id, product_name, amount AS current_stock, update_date
-FROM ri ORDER BY store_name, product_name
+FROM ri ORDER BY store_name, product_name, inventory_id
 """
 
 LOW_STOCK_PRODUCTS_SQL = f"""{_RI}
 SELECT product_id, product_name, CAST(SUM(amount) AS BIGINT) AS current_total_stock
-FROM ri GROUP BY product_id, product_name HAVING SUM(amount) < 10 ORDER BY current_total_stock, product_name
+FROM ri GROUP BY product_id, product_name HAVING SUM(amount) < 10 ORDER BY current_total_stock, product_name, product_id
 """
 
 OUT_OF_STOCK_PRODUCTS_SQL = f"""{_RI}
 SELECT product_id, product_name, CAST(SUM(amount) AS BIGINT) AS total_stock
-FROM ri GROUP BY product_id, product_name HAVING SUM(amount) = 0 ORDER BY product_name
+FROM ri GROUP BY product_id, product_name HAVING SUM(amount) = 0 ORDER BY product_name, product_id
 """
 
 STOCK_BY_STORE_SQL = f"""{_RI}
@@ -463,7 +463,7 @@ STOCK_VALUE_BY_PRODUCT_SQL = """
 SELECT p.product_id, p.product_name, p.price, CAST(SUM(i.amount) AS BIGINT) AS total_stock,
        CAST(SUM(i.amount * p.price) AS DECIMAL(38,2)) AS inventory_value_remaining
 FROM products p JOIN stock_levels i ON i.product_id = p.product_id
-GROUP BY p.product_id, p.product_name, p.price ORDER BY inventory_value_remaining DESC, p.product_name
+GROUP BY p.product_id, p.product_name, p.price ORDER BY inventory_value_remaining DESC, p.product_name, p.product_id
 """
 
 STOCK_VALUE_BY_STORE_SQL = """
@@ -481,7 +481,7 @@ FROM stock_levels i JOIN products p ON p.product_id = i.product_id
 REVENUE_BY_PRODUCT_SQL = """
 SELECT p.product_id, p.product_name, CAST(SUM(l.quantity * l.item_price) AS DECIMAL(38,2)) AS total_revenue
 FROM order_lines l JOIN products p ON p.product_id = l.product_id
-GROUP BY p.product_id, p.product_name ORDER BY total_revenue DESC, p.product_name
+GROUP BY p.product_id, p.product_name ORDER BY total_revenue DESC, p.product_name, p.product_id
 """
 
 REVENUE_BY_STORE_SQL = """
@@ -499,7 +499,7 @@ def _orders_by_sql(period: str, name: str, by_store: bool) -> str:
 SELECT {period} AS {name}, st.store_id, st.store_name, COUNT(DISTINCT o.order_id) AS total_orders,
        CAST(SUM(o.order_price) AS DECIMAL(20,2)) AS total_revenue
 FROM store_orders o JOIN stores st ON st.store_id = o.store_id
-GROUP BY 1, 2, 3 ORDER BY 1, 3
+GROUP BY 1, 2, 3 ORDER BY 1, 3, 2
 """
     return f"""
 SELECT {period} AS {name}, COUNT(DISTINCT o.order_id) AS total_orders,
@@ -518,47 +518,47 @@ SALES_BY_MONTH_STORE_SQL = _orders_by_sql("date_trunc('month', o.order_date)", "
 TOP_PRODUCTS_BY_UNITS_SQL = """
 SELECT p.product_id, p.product_name, CAST(SUM(l.quantity) AS BIGINT) AS total_units_sold
 FROM order_lines l JOIN products p ON p.product_id = l.product_id
-GROUP BY p.product_id, p.product_name ORDER BY total_units_sold DESC, p.product_name
+GROUP BY p.product_id, p.product_name ORDER BY total_units_sold DESC, p.product_name, p.product_id
 """
 
 BOTTOM_PRODUCTS_BY_UNITS_SQL = """
 SELECT p.product_id, p.product_name, CAST(COALESCE(SUM(l.quantity), 0) AS BIGINT) AS total_units_sold
 FROM products p LEFT JOIN order_lines l ON l.product_id = p.product_id
-GROUP BY p.product_id, p.product_name ORDER BY total_units_sold, p.product_name
+GROUP BY p.product_id, p.product_name ORDER BY total_units_sold, p.product_name, p.product_id
 """
 
 BOTTOM_PRODUCTS_BY_REVENUE_SQL = """
 SELECT p.product_id, p.product_name,
        CAST(COALESCE(SUM(l.quantity * l.item_price), 0) AS DECIMAL(38,2)) AS total_revenue
 FROM products p LEFT JOIN order_lines l ON l.product_id = p.product_id
-GROUP BY p.product_id, p.product_name ORDER BY total_revenue, p.product_name
+GROUP BY p.product_id, p.product_name ORDER BY total_revenue, p.product_name, p.product_id
 """
 
 RECENT_STOCK_UPDATES_SQL = f"""{_RI}
 SELECT inventory_id, store_name, city, product_id, product_name, amount, update_date FROM ri
-ORDER BY update_date DESC
+ORDER BY update_date DESC, inventory_id
 """
 
 RECENT_LOW_STOCK_SQL = f"""{_RI}
 SELECT inventory_id, store_name, city, product_id, product_name, amount, update_date FROM ri
-WHERE amount < 10 ORDER BY update_date DESC, amount
+WHERE amount < 10 ORDER BY update_date DESC, amount, inventory_id
 """
 
 LATEST_UPDATE_BY_PRODUCT_SQL = f"""{_RI}
 SELECT product_id, product_name, MAX(update_date) AS latest_inventory_update FROM ri
-GROUP BY product_id, product_name ORDER BY latest_inventory_update DESC, product_name
+GROUP BY product_id, product_name ORDER BY latest_inventory_update DESC, product_name, product_id
 """
 
 LATEST_UPDATE_BY_STORE_PRODUCT_SQL = f"""{_RI}
 SELECT store_name, city, product_id, product_name, MAX(update_date) AS latest_inventory_update FROM ri
-GROUP BY store_name, city, product_id, product_name ORDER BY latest_inventory_update DESC, store_name, product_name
+GROUP BY store_name, city, product_id, product_name ORDER BY latest_inventory_update DESC, store_name, product_name, product_id
 """
 
 
 def _updates_by_sql(period: str, name: str, by_store: bool) -> str:
     keys = f"{period} AS {name}" + (", store_name, city" if by_store else "")
     group = "1, 2, 3" if by_store else "1"
-    order = "1, 2" if by_store else "1"
+    order = "1, 2, 3" if by_store else "1"
     return f"""{_RI}
 SELECT {keys}, COUNT(*) AS inventory_updates FROM ri GROUP BY {group} ORDER BY {order}
 """
@@ -571,25 +571,25 @@ STOCK_UPDATES_BY_STORE_MONTH_SQL = _updates_by_sql("date_trunc('month', update_d
 
 UPDATE_FREQUENCY_BY_PRODUCT_SQL = f"""{_RI}
 SELECT product_id, product_name, COUNT(*) AS inventory_record_count, MAX(update_date) AS latest_update
-FROM ri GROUP BY product_id, product_name ORDER BY inventory_record_count DESC, latest_update DESC
+FROM ri GROUP BY product_id, product_name ORDER BY inventory_record_count DESC, latest_update DESC, product_id
 """
 
 UPDATE_FREQUENCY_BY_STORE_PRODUCT_SQL = f"""{_RI}
 SELECT store_name, city, product_id, product_name, COUNT(*) AS inventory_record_count,
        MAX(update_date) AS latest_update
 FROM ri GROUP BY store_name, city, product_id, product_name
-ORDER BY inventory_record_count DESC, latest_update DESC, store_name
+ORDER BY inventory_record_count DESC, latest_update DESC, store_name, product_id
 """
 
 STOCK_BY_PRODUCT_NAME_SQL = f"""{_RI}
 SELECT product_name, CAST(SUM(amount) AS BIGINT) AS total_stock FROM ri GROUP BY product_name
-ORDER BY total_stock DESC
+ORDER BY total_stock DESC, product_name
 """
 
 PRODUCT_AVAILABILITY_SQL = """
 SELECT i.inventory_id, p.product_name, st.store_name, i.amount AS stock_quantity, p.price
 FROM stock_levels i JOIN products p ON p.product_id = i.product_id JOIN stores st ON st.store_id = i.store_id
-ORDER BY p.price, p.product_name, st.store_name
+ORDER BY p.price, p.product_name, st.store_name, i.inventory_id
 """
 
 

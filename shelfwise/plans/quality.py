@@ -280,7 +280,7 @@ GROUP BY o.order_id, o.order_price ORDER BY o.order_id DESC
 """
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in STAGING)
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in STAGING) + " ORDER BY table_name"
 
 RECONCILE_LAYERS_SQL = f"""
 SELECT 'products' AS entity, (SELECT COUNT(*) FROM products) AS staging_count,
@@ -290,7 +290,8 @@ UNION ALL SELECT 'inventories', (SELECT COUNT(*) FROM stock_levels), (SELECT COU
 UNION ALL SELECT 'orders', (SELECT COUNT(*) FROM store_orders), (SELECT COUNT(*) FROM ({REFINED_ORDERS_SQL}))
 UNION ALL SELECT 'items', (SELECT COUNT(*) FROM order_lines), (SELECT COUNT(*) FROM ({REFINED_ITEMS_SQL}))
 """
-RECONCILE_LAYERS_SQL = f"SELECT entity, staging_count, refined_count, staging_count - refined_count AS difference FROM ({RECONCILE_LAYERS_SQL})"
+RECONCILE_LAYERS_SQL = (f"SELECT entity, staging_count, refined_count, staging_count - refined_count AS difference "
+                        f"FROM ({RECONCILE_LAYERS_SQL}) ORDER BY entity")
 
 LATEST_ROWS_SQL = "SELECT * FROM store_orders ORDER BY order_id DESC LIMIT 10"
 

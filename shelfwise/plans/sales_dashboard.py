@@ -308,7 +308,8 @@ stock AS (SELECT product_name, CAST(SUM(COALESCE(amount, 0)) AS BIGINT) AS s FRO
 SELECT sales.category_name, sales.product_name, units_sold, total_revenue_sek, COALESCE(s, 0) AS current_stock,
        CASE WHEN s IS NULL THEN 'Unknown' WHEN s = 0 THEN 'Out of Stock' WHEN s < 10 THEN 'Low Stock'
             ELSE 'OK' END AS stock_status
-FROM sales LEFT JOIN stock ON stock.product_name = sales.product_name ORDER BY total_revenue_sek DESC
+FROM sales LEFT JOIN stock ON stock.product_name = sales.product_name
+ORDER BY total_revenue_sek DESC, sales.category_name, sales.product_name
 """
 
 REVENUE_DAILY_SQL = f"""{_FILTERED},
@@ -365,6 +366,7 @@ SELECT 'category' AS level, category_name, CAST(SUM(units) AS BIGINT) AS units,
        CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue FROM wp GROUP BY category_name
 UNION ALL
 SELECT 'total', NULL, CAST(SUM(units) AS BIGINT), CAST(SUM(revenue) AS DECIMAL(38,2)) FROM wp
+ORDER BY 1, 2 NULLS FIRST
 """
 
 SALES_FILTER_OPTIONS_SQL = f"""
@@ -378,4 +380,5 @@ o AS (
   UNION ALL SELECT DISTINCT 'colour', colour_name FROM rp WHERE colour_name IS NOT NULL
   UNION ALL SELECT DISTINCT 'week', strftime(CAST(date_trunc('week', order_date) AS DATE), '%Y-%m-%d') FROM ri)
 SELECT facet, value, value AS label FROM o
+ORDER BY facet, CASE WHEN facet <> 'week' THEN value END, CASE WHEN facet = 'week' THEN value END DESC
 """
