@@ -93,10 +93,11 @@ def dead_letter_summary(spark: SparkSession, source) -> DataFrame:
 def restock_frequency(spark: SparkSession, source) -> DataFrame:
     """Products by how often they were restocked (every applied restock message counts)."""
     r = replay(as_tables(spark, source))
-    restocks = r.movements.where(F.col("kind") == "restock")
+    # Applied restocks are the accepted restock events; sales are not needed.
+    restocks = r.applied_stock_events.where(F.col("event_type") == "restock")
     return (restocks.groupBy("product_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("restocks"),
-                 F.sum("delta").cast("bigint").alias("units_restocked"),
+                 F.sum("quantity_change").cast("bigint").alias("units_restocked"),
                  F.count_distinct("store_id").cast("bigint").alias("stores"),
                  F.max("ts").alias("last_restock"))
             .orderBy(F.desc("restocks"), "product_id"))

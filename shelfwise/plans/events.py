@@ -282,6 +282,12 @@ class EventReplay:
         df = self._product_visible(self._stock_all.where("valid")).join(self._stores, "store_id", "left")
         return materialize(df.withColumn("accepted", F.coalesce(F.col("_store_ok"), F.lit(False)) & F.col("_visible")))
 
+    @property
+    def applied_stock_events(self) -> DataFrame:
+        """Restock and stock-update events that pass every check, one row per message."""
+        return self._stock_c.where("accepted").select("seq", "event_id", "event_type", "ts", "store_id", "product_id",
+                                                      "quantity_change", "stock_after_event")
+
     @property
     def sales(self) -> DataFrame:
         return self._sales_all.where("valid").select(*SALE_COLUMNS)
