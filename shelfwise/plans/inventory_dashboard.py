@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import stock_status as st
 from shelfwise.functions.patterns import MATCH_ALL, all_of, like
+from shelfwise.functions.sketches import sketch_distinct
 from shelfwise.plans.refined import INVENTORY_ENRICHED_SQL, inventory_enriched_frame
 from shelfwise.tables import Tables, as_tables
 
@@ -101,13 +102,6 @@ def inventory_kpis(spark: SparkSession, source, filters: InventoryFilters = DEFA
     return _inventory_kpis(stock, lambda c: F.count_distinct(c).cast("bigint"))
 
 
-def sketch_distinct(col, lg_nominal_entries: int = 14):
-    """Distinct count from a Theta sketch: exact while the distinct values fit the
-    sketch (16,384 at the default size), about 1% error beyond, and mergeable
-    across partitions so no shuffle of the values is needed."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_nominal_entries)).cast("bigint")
-
-
 def inventory_kpis_approx(spark: SparkSession, source, filters: InventoryFilters = DEFAULT_FILTERS) -> DataFrame:
     """inventory_kpis with sketch distinct counts, one pass without distinct shuffles."""
     stock = classified_stock_frame(as_tables(spark, source), filters)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
 from shelfwise.functions.patterns import MATCH_ALL, all_of, like
+from shelfwise.functions.sketches import sketch_distinct
 from shelfwise.functions import stock_status
 from shelfwise.plans.refined import (INVENTORY_ENRICHED_SQL, REFINED_ITEMS_SQL, REFINED_PRODUCTS_SQL,
                                      inventory_enriched_frame, products_with_dimensions, refined_items_frame,
@@ -105,15 +106,10 @@ def sales_kpis(spark: SparkSession, source, filters: SalesFilters = DEFAULT_FILT
     return _kpis(lines, F.count_distinct)
 
 
-def approx_distinct(col: str, rsd: float = 0.02):
-    """HyperLogLog++ distinct count; exact-enough for dashboards over huge histories."""
-    return F.approx_count_distinct(col, rsd)
-
-
 def sales_kpis_approx(spark: SparkSession, source, filters: SalesFilters = DEFAULT_FILTERS) -> DataFrame:
     """sales_kpis with sketch-based distinct counts: one pass, no distinct shuffle."""
     lines = filtered_sales_frame(as_tables(spark, source), filters)
-    return _kpis(lines, approx_distinct)
+    return _kpis(lines, sketch_distinct)
 
 
 def sales_period_kpis(spark: SparkSession, source, as_of: dt.date | str = dt.date(2026, 6, 15),

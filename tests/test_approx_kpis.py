@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shelfwise.plans import inventory_dashboard, sales_dashboard
-from shelfwise.plans.inventory_dashboard import sketch_distinct
+from shelfwise.functions.sketches import sketch_distinct
 
 
 def test_small_counts_are_exact(spark, data_dir):
