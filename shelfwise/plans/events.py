@@ -186,6 +186,28 @@ class EventReplay:
         self.chunk_width = chunk_width
         self._stock_rows: DataFrame | None = None
         self._stock_id_base: Column | None = None
+        self._product_rows: DataFrame | None = None
+        self._product_id_base: Column | None = None
+
+    def use_product_rows(self, rows: DataFrame, id_base: Column) -> None:
+        """Read stored products only from ``rows`` (at least every product the log
+        references by id or announces by code) and number new products after
+        ``id_base``.  The whole-table ``products`` output is not meaningful then;
+        ``product_updates`` is."""
+        self._product_rows = rows
+        self._product_id_base = id_base
+
+    def _stored_products(self) -> DataFrame:
+        return self.t["products"] if self._product_rows is None else self._product_rows
+
+    def referenced_products(self) -> tuple[DataFrame, DataFrame]:
+        """Product ids that sales and stock events name, and codes that announcements name."""
+        from_sales = (self._sales_all.where("valid").select(F.explode("items").alias("i"))
+                      .select(F.col("i.product_id").alias("product_id")))
+        from_stock = self._stock_all.where("valid").select("product_id")
+        ids = from_sales.unionByName(from_stock).distinct()
+        codes = self._np_checked.where("valid").select("product_code").distinct()
+        return ids, codes
 
     def use_stock_rows(self, rows: DataFrame, id_base: Column) -> None:
         """Read stored stock only from ``rows`` (at least every touched pair) and
@@ -227,7 +249,7 @@ class EventReplay:
         A known code keeps its id; a new code gets the next id in the order of
         its first accepted announcement.
         """
-        products = self.t["products"]
+        products = self._stored_products()
         per_code = (self._np_checked.where("accepted").groupBy("product_code")
                     .agg(F.min("seq").alias("first_seq"),
                          F.max_by(F.struct("product_name", *[k for _, k, _ in PRODUCT_DIMENSIONS], "price"), "seq")
@@ -236,7 +258,8 @@ class EventReplay:
         per_code = per_code.join(known, "product_code", "left")
         new_codes = assign_sequential_ids(
             per_code.where(F.col("_known_id").isNull()).select("product_code", "first_seq"),
-            ["first_seq", "product_code"], "_new_id", next_id_base(products, "product_id"))
+            ["first_seq", "product_code"], "_new_id",
+            self._product_id_base if self._product_id_base is not None else next_id_base(products, "product_id"))
         return materialize(
             per_code.join(new_codes.select("product_code", "_new_id"), "product_code", "left")
             .withColumn("product_id", F.coalesce("_known_id", "_new_id"))
@@ -244,7 +267,7 @@ class EventReplay:
 
     def _product_visible(self, df: DataFrame) -> DataFrame:
         """Per row carrying seq and product_id: is the product visible at that seq?"""
-        visible = (self.t["products"].select("product_id", F.lit(None).cast("bigint").alias("visible_from"))
+        visible = (self._stored_products().select("product_id", F.lit(None).cast("bigint").alias("visible_from"))
                    .unionByName(self._resolved.where(F.col("_known_id").isNull())
                                 .select("product_id", "visible_from")))
         v = visible.select(F.col("product_id").alias("_vp"), "visible_from")
