@@ -308,3 +308,48 @@ UNION ALL SELECT 'line', l.item_id, w.product_code, NULL FROM order_lines l JOIN
 UNION ALL SELECT 'order', o.order_id, NULL, o.store_id FROM store_orders o
 WHERE o.source_event_id = (SELECT source_event_id FROM store_orders ORDER BY order_id LIMIT 1)
 """
+
+# Columns of the staging tables, in table order.
+STAGING_COLUMNS = {
+    "brands": ["brand_id", "brand_name"],
+    "categories": ["category_id", "category_name"],
+    "colours": ["colour_id", "colour_name"],
+    "sizes": ["size_id", "size_name"],
+    "genders": ["gender_id", "gender_name"],
+    "stores": ["store_id", "store_code", "store_name", "city"],
+    "products": ["product_id", "product_code", "product_name", "brand_id", "category_id", "colour_id", "size_id",
+                 "price", "gender_id", "active"],
+    "stock_levels": ["inventory_id", "product_id", "amount", "store_id", "update_date", "created_at"],
+    "store_orders": ["order_id", "source_event_id", "store_id", "order_price", "order_date"],
+    "order_lines": ["item_id", "product_id", "item_price", "order_id", "quantity", "created_at"],
+}
+
+
+def _constraint_rules_sql() -> str:
+    parts = []
+    for table, columns in STAGING_COLUMNS.items():
+        for column in columns:
+            if (table, column) not in NOT_NULL_EXEMPT:
+                parts.append(f"SELECT '{table}.{column}.not_null' AS rule, COUNT(*) FILTER (WHERE {column} IS NULL) "
+                             f"AS violations FROM {table}")
+        first = columns[0]
+        parts.append(f"SELECT '{table}.pk', COALESCE(SUM(n) FILTER (WHERE n > 1), 0) FROM "
+                     f"(SELECT COUNT(*) AS n FROM {table} WHERE {first} IS NOT NULL GROUP BY {first})")
+    for rule, table, keys in UNIQUE_KEYS:
+        cols = ", ".join(keys)
+        not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        parts.append(f"SELECT '{rule}', COALESCE(SUM(n) FILTER (WHERE n > 1), 0) FROM "
+                     f"(SELECT COUNT(*) AS n FROM {table} WHERE {not_null} GROUP BY {cols})")
+    for table, column in NON_NEGATIVE:
+        parts.append(f"SELECT '{table}.{column}.ge_0', COUNT(*) FILTER (WHERE {column} < 0) FROM {table}")
+    for table, column, n in MAX_LENGTHS:
+        parts.append(f"SELECT '{table}.{column}.max_len', COUNT(*) FILTER (WHERE length({column}) > {n}) FROM {table}")
+    for table, column, parent in FOREIGN_KEYS:
+        pkey = STAGING_COLUMNS[parent][0]
+        parts.append(f"SELECT '{table}.{column}.fk', COUNT(*) FROM {table} c WHERE c.{column} IS NOT NULL "
+                     f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pkey} = c.{column})")
+    union = "\nUNION ALL ".join(parts)
+    return f"SELECT rule, CAST(violations AS BIGINT) AS violations FROM (\n{union}\n) ORDER BY rule"
+
+
+CHECK_CONSTRAINTS_SQL = _constraint_rules_sql()
