@@ -638,3 +638,42 @@ SELECT CAST(date_trunc('week', o.order_date) AS DATE) AS week_start, o.store_id,
 FROM store_orders o LEFT JOIN per_order USING (order_id) JOIN stores st ON st.store_id = o.store_id
 GROUP BY 1, 2, 3 ORDER BY 1, 2
 """
+
+
+def stock_cover_days(spark: SparkSession, source, window_days: int = 28) -> DataFrame:
+    """Days of stock left per store and product at the recent daily sales rate.
+
+    The rate is the units sold in the ``window_days`` days up to and including
+    the last order day of the history, divided by ``window_days``.  Rows with
+    stock and no recent sales have a null cover (no finite estimate); negative
+    stock counts as 0.
+    """
+    t = as_tables(spark, source)
+    orders = t["store_orders"].select("order_id", "store_id", calendar.day(F.col("order_date")).alias("d"))
+    last_day = orders.agg(F.max("d")).scalar()
+    recent = orders.where(F.col("d") > F.date_sub(last_day, window_days))
+    sold = (t["order_lines"].select("order_id", "product_id", "quantity").join(recent, "order_id")
+            .groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units")))
+    rate = (F.coalesce(F.col("units"), F.lit(0)) / F.lit(window_days)).cast("double")
+    stock = F.greatest(F.col("amount"), F.lit(0))
+    return (t["stock_levels"].select("inventory_id", "store_id", "product_id", "amount")
+            .join(sold, ["store_id", "product_id"], "left")
+            .select("inventory_id", "store_id", "product_id", stock.cast("bigint").alias("current_stock"),
+                    F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units_sold_recently"),
+                    rate.alias("daily_rate"),
+                    F.when(rate > 0, stock / rate).alias("cover_days"))
+            .orderBy(F.asc_nulls_last("cover_days"), "store_id", "product_id"))
+
+
+STOCK_COVER_DAYS_SQL = """
+WITH o AS (SELECT order_id, store_id, CAST(order_date AS DATE) AS d FROM store_orders),
+recent AS (SELECT * FROM o WHERE d > (SELECT MAX(d) FROM o) - INTERVAL 28 DAY),
+sold AS (SELECT r.store_id, l.product_id, SUM(l.quantity) AS units
+         FROM order_lines l JOIN recent r ON r.order_id = l.order_id GROUP BY 1, 2)
+SELECT i.inventory_id, i.store_id, i.product_id, CAST(GREATEST(i.amount, 0) AS BIGINT) AS current_stock,
+       CAST(COALESCE(s.units, 0) AS BIGINT) AS units_sold_recently,
+       COALESCE(s.units, 0) / 28.0 AS daily_rate,
+       CASE WHEN COALESCE(s.units, 0) > 0 THEN GREATEST(i.amount, 0) / (COALESCE(s.units, 0) / 28.0) END AS cover_days
+FROM stock_levels i LEFT JOIN sold s ON s.store_id = i.store_id AND s.product_id = i.product_id
+ORDER BY cover_days NULLS LAST, i.store_id, i.product_id
+"""
