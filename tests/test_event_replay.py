@@ -76,3 +76,18 @@ def test_daily_stock_flow(spark):
             first_day.closing_amount, first_day.net_change) == (8, 8, 1, 0, -5)
     second_day = rows[(dt.date(2026, 7, 2), 1, 1)]
     assert (second_day.units_sold, second_day.closing_amount, second_day.net_change) == (1, 5, -1)
+
+
+def test_dead_letter_summary_and_daily_sales_with_events(spark):
+    import datetime as dt
+
+    from shelfwise.plans.event_jobs import dead_letter_summary, sales_by_day_after_events
+    t = Tables(spark, frames(spark))
+    summary = {(r.error_class, r.event_type): (r.messages, r.first_seq, r.last_seq)
+               for r in dead_letter_summary(spark, t).collect()}
+    assert summary == {("constraint", "sale"): (1, 7, 7), ("validation", "restock"): (1, 12, 12),
+                       ("validation", "stock_update"): (1, 13, 13), ("unknown_event_type", "refund"): (1, 14, 14),
+                       ("malformed_json", None): (1, 15, 15)}
+    days = {r.sales_day: (r.total_orders, r.total_revenue) for r in sales_by_day_after_events(spark, t).collect()}
+    assert days[dt.date(2026, 7, 1)][0] == 1 and days[dt.date(2026, 7, 2)][0] == 1
+    assert days[dt.date(2026, 1, 1)][0] == 1 and sum(n for n, _ in days.values()) == 4
