@@ -114,3 +114,19 @@ def test_view_counts_and_wide_reconciliation(spark):
                      "refined_orders": 1}
     wide = quality.reconcile_layers(spark, t, wide=True).collect()[0].asDict()
     assert wide["products_staging"] == 2 and wide["items_refined"] == 1 and len(wide) == 10
+
+
+def test_parameter_paths(spark):
+    from shelfwise.plans.inventory_dashboard import InventoryFilters
+    t = stock_tables(spark, [(1, 1, 0), (2, 1, 4), (1, 2, -2), (2, 2, 30)])
+    urgent = inventory_dashboard.restock_action_list(spark, t, urgency="OUT_OF_STOCK").collect()
+    assert [(r.total_stock, r.stock_status_value) for r in urgent] == [(0, "OUT_OF_STOCK")]
+    every = {r.total_stock: (r.stock_status_value, r.status)
+             for r in inventory_dashboard.restock_action_list(spark, t).collect()}
+    assert every == {-2: (None, None), 0: ("OUT_OF_STOCK", "Out of Stock"), 4: ("LOW_STOCK", "Low Stock")}
+    out = analyst.product_availability(spark, t, out_of_stock_only=True).collect()
+    assert [r.stock_quantity for r in out] == [0]
+    low = inventory_dashboard.classified_stock(spark, t, InventoryFilters(status="LOW%")).collect()
+    assert [r.total_stock for r in low] == [4]
+    by_store = inventory_dashboard.classified_stock(spark, t, InventoryFilters(store="Syd%")).collect()
+    assert sorted(r.total_stock for r in by_store) == [4, 30]
