@@ -130,3 +130,15 @@ def test_parameter_paths(spark):
     assert [r.total_stock for r in low] == [4]
     by_store = inventory_dashboard.classified_stock(spark, t, InventoryFilters(store="Syd%")).collect()
     assert sorted(r.total_stock for r in by_store) == [4, 30]
+
+
+def test_event_job_output_feeds_the_reports(spark, tmp_path):
+    source = tmp_path / "in"
+    for name, df in frames(spark).items():
+        df.write.parquet(str(source / f"{name}.parquet"))
+    out = str(tmp_path / "out")
+    event_jobs.apply_event_log(spark, str(source), out)
+    total = analyst.revenue_total(spark, out).collect()[0].total_company_revenue
+    assert total == Decimal("10.00") + Decimal("80.00") + Decimal("20.00") + Decimal("0.00")
+    products = {r.product_id for r in analyst.bottom_products_by_units(spark, out).collect()}
+    assert products == {1, 2, 3}
