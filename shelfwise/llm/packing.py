@@ -132,7 +132,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str | None = None, id_colum
     pieces = cut_into_pieces(docs, vocabulary_path, id_column, text, capacity, end_token, keep_ids)
     grouped = pieces.withColumn("pack_key", F.pmod(F.xxhash64("pack_key", F.lit(seed)), F.lit(groups)))
 
-    def pack(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
         bins, offsets = first_fit_decreasing(rows["length"].tolist(), capacity)
         rows["sequence_id"] = np.array(bins, "int64") * groups + int(key[0])
