@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRAINING_ROWS_PER_CLASS = 3000
+TRAINING_ROWS_PER_CLASS = 2000
 
 
 def held_out(doc_id: Column, modulus: int, remainder: int) -> Column:

@@ -85,6 +85,12 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.concatenate([own, before, after, np.ones((len(own), 1))], axis=1), lengths, n_lines
 
 
+def features_in_parts(texts: list[str], part: int = 250) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same as ``line_features``, a part of the texts at a time, to hold few arrays as long as the texts."""
+    parts = [line_features(texts[i:i + part]) for i in range(0, len(texts), part)]
+    return tuple(np.concatenate(arrays) for arrays in zip(*parts))
+
+
 def forward_backward(scores: np.ndarray, n_lines: np.ndarray, transitions: np.ndarray):
     """Marginals of every line, and of every step from a line to the next, for chains laid end to end.
 
@@ -138,7 +144,7 @@ class LineField:
 
     def bad_shares(self, texts: list[str]) -> np.ndarray:
         """Share of each text's characters on bad lines, by marginals."""
-        features, lengths, n_lines = line_features(texts)
+        features, lengths, n_lines = features_in_parts(texts)
         bad = self.marginals(features, n_lines)[0][:, 1] * (lengths + 1)
         starts = np.cumsum(n_lines) - n_lines
         return np.add.reduceat(bad, starts) / np.add.reduceat(lengths + 1, starts)
@@ -156,7 +162,7 @@ def train_line_field(samples: list[tuple[str, int]], rounds: int = 4, steps: int
     if len(set(good.tolist())) < 2:
         field.slope, field.offset = 0.0, 4.0 if good.all() else -4.0
         return field
-    features, _, n_lines = line_features(texts)
+    features, _, n_lines = features_in_parts(texts)
     of_bad = np.repeat(good == 0, n_lines)
     starts = np.cumsum(n_lines) - n_lines
     labels = of_bad.astype(int)

@@ -43,6 +43,16 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(owners)
 
 
+def subwords_by_word(words: list[str], part: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all words, word after word, and how many each word has."""
+    buckets, sizes = [], []
+    for i in range(0, len(words), part):
+        found, owners = subwords(words[i:i + part])
+        buckets.append(found[np.argsort(owners, kind="stable")].astype(np.int32))
+        sizes.append(np.bincount(owners, minlength=len(words[i:i + part])))
+    return np.concatenate(buckets), np.concatenate(sizes)
+
+
 class SubwordModel:
     """``gains`` has, for each n-gram, how far its vector speaks for toxic: all that scoring needs."""
 
@@ -83,9 +93,7 @@ def train_subwords(samples: list[tuple[str, int]], steps: int = 48_000, rate: fl
     index: dict[str, int] = {}
     bags = [np.array([index.setdefault(w, len(index)) for w in sorted(set(t.lower().split()))], np.int64)
             for t, _ in samples]
-    buckets, owners = subwords(list(index))
-    order = np.argsort(owners, kind="stable")
-    buckets, sizes = buckets[order].astype(np.int32), np.bincount(owners, minlength=len(index))
+    buckets, sizes = subwords_by_word(list(index))
     sizes_at = np.cumsum(sizes) - sizes
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
