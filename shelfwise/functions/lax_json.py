@@ -50,16 +50,25 @@ def _is_numeric(k: Column) -> Column:
     return k.isin(*INTEGER_KINDS) | k.isin(*FLOAT_KINDS) | k.startswith("DECIMAL")
 
 
-# A float written with an exponent (1e2) is kept as a double and prints as 100.0.
-ZERO_FRACTION = r"^[+-]?[0-9]+\.0+$"
+# Timestamps lie in the years 1 to 9999; other epoch numbers are no timestamps.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def strict_json(text: Column) -> Column:
+    """The one JSON value that the whole text holds, as VARIANT; null if it holds anything else or more."""
+    # The parser stops after the first value, so the text is read as the first of two list elements.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    whole = ((F.try_variant_get(pair, "$[1]", "string") == "end") & F.variant_get(pair, "$[2]", "variant").isNull())
+    return F.when(F.coalesce(whole, F.lit(False)), F.variant_get(pair, "$[0]", "variant"))
 
 
 def lax_int(leaf: Column) -> Column:
     """An integer from a JSON integer, a float with zero fraction, or a signed-integer string."""
     text = _text(leaf)
+    number = text.try_cast("decimal(38,10)")  # also reads 1.0E7, the text form of 1e7
     return (F.when(text.rlike(SIGNED_INTEGER), text.try_cast("bigint"))
-            .when(text.rlike(ZERO_FRACTION) & (kind(leaf) != "STRING"),
-                  text.try_cast("decimal(38,1)").try_cast("bigint")))
+            .when(text.rlike(FINITE_NUMBER) & (kind(leaf) != "STRING") & (number == F.floor(number)),
+                  number.try_cast("bigint")))
 
 
 def lax_decimal(leaf: Column, precision: int = 24, scale: int = 10) -> Column:
@@ -71,8 +80,9 @@ def lax_decimal(leaf: Column, precision: int = 24, scale: int = 10) -> Column:
 def lax_timestamp(leaf: Column) -> Column:
     """ISO 8601 text (no offset means UTC) or epoch seconds (a number or numeric text)."""
     text = _text(leaf)
-    return (F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp"))
-            .when(text.rlike(FINITE_NUMBER), F.timestamp_seconds(text.try_cast("decimal(20,6)"))))
+    seconds = text.try_cast("decimal(20,6)")
+    return (F.when(text.rlike(ISO_TIMESTAMP), F.upper(text).try_cast("timestamp"))
+            .when(text.rlike(FINITE_NUMBER) & seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds)))
 
 
 def lax_string(leaf: Column) -> Column:

@@ -25,6 +25,16 @@ def to_integral(text: Column) -> Column:
     return F.when(is_number(text), F.trim(text).try_cast("decimal(38,10)").try_cast("bigint"))
 
 
+def rounded_ratio(total: Column, count: Column, places: int = 2) -> Column:
+    """total / count in decimal places, rounded half away from zero once, from the exact whole numbers.
+
+    ``total`` is a whole number of the smallest unit, e.g. cents for two places.
+    """
+    half_up = F.floor((F.abs(total) * 2 + count) / (count * 2)).cast("decimal(38,0)")
+    exact = F.when(F.abs(total) * 2 + count < half_up * count * 2, half_up - 1).otherwise(half_up)
+    return (F.signum(total).cast("decimal(1,0)") * exact).cast("decimal(38,0)") / F.lit(10 ** places).cast("decimal(10,0)")
+
+
 def is_integral(text: Column) -> Column:
     value = F.trim(text).try_cast("decimal(38,10)")
     return is_number(text) & F.coalesce(value == F.floor(value), F.lit(False))

@@ -32,23 +32,33 @@ from pyspark.sql import functions as F
 
 CHUNK_SEQ_WIDTH = 250_000
 
+# Running sums ignore resets and the floor, so they can leave the bigint range
+# though every level fits; they are carried exactly.
+EXACT = "decimal(38,0)"
+LARGEST_STORED = 2 ** 63 - 1
+
 
 def _prefix_maps(df: DataFrame, part: list[str], order: list[str], a: str, reset: str, b: str,
                  prefix: str) -> DataFrame:
     """Add the composed map of all rows up to each row: (A, B) with A null after a reset."""
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    df = (df.withColumn(f"{prefix}S", F.sum(F.col(a)).over(w))
+    df = (df.withColumn(f"{prefix}S", F.sum(F.col(a)).over(w).cast(EXACT))
           .withColumn(f"{prefix}seg", F.sum(F.col(reset).cast("int")).over(w)))
     wseg = (Window.partitionBy(*part, f"{prefix}seg").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, 0))
-    df = df.withColumn(f"{prefix}M", F.max(F.col(b) - F.col(f"{prefix}S")).over(wseg))
+    df = df.withColumn(f"{prefix}M", F.max((F.col(b) - F.col(f"{prefix}S")).cast(EXACT)).over(wseg))
     return (df.withColumn(f"{prefix}A", F.when(F.col(f"{prefix}seg") == 0, F.col(f"{prefix}S")))
-            .withColumn(f"{prefix}B", F.col(f"{prefix}S") + F.col(f"{prefix}M"))
+            .withColumn(f"{prefix}B", (F.col(f"{prefix}S") + F.col(f"{prefix}M")).cast(EXACT))
             .drop(f"{prefix}S", f"{prefix}seg", f"{prefix}M"))
 
 
+def _stored(level: str) -> F.Column:
+    """A level as the stock table stores it; one too large for it is shown as the largest number it holds."""
+    return F.least(F.col(level), F.lit(LARGEST_STORED).cast(EXACT)).cast("bigint")
+
+
 def _apply(x: F.Column, a: F.Column, b: F.Column) -> F.Column:
-    return F.when(a.isNull(), b).otherwise(F.greatest(x + a, b))
+    return F.when(a.isNull(), b).otherwise(F.greatest((x + a).cast(EXACT), b))
 
 
 def floored_stock_levels(movements: DataFrame, opening: DataFrame, keys: list[str],
@@ -64,10 +74,10 @@ def floored_stock_levels(movements: DataFrame, opening: DataFrame, keys: list[st
     order = ["seq", "pos"]
     m = (movements
          .withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk_width)))
-         .withColumn("_a", F.coalesce(F.col("delta"), F.lit(0)).cast("bigint"))
+         .withColumn("_a", F.coalesce(F.col("delta"), F.lit(0)).cast(EXACT))
          .withColumn("_reset", F.col("set_to").isNotNull())
          .withColumn("_b", F.when(F.col("_reset"), F.greatest(F.col("set_to"), F.lit(0))).otherwise(F.lit(0))
-                     .cast("bigint")))
+                     .cast(EXACT)))
     # 1. Within each (key, chunk): the map from the chunk's entering amount to each row's amount.
     m = _prefix_maps(m, keys + ["_chunk"], order, "_a", "_reset", "_b", "_loc")
     # 2. One (A, B) map per chunk: its last row's prefix map.
@@ -76,9 +86,9 @@ def floored_stock_levels(movements: DataFrame, opening: DataFrame, keys: list[st
               .select(*keys, "_chunk", F.col("_m._locA").alias("_ca"), F.col("_m._locB").alias("_cb")))
     # 3. Compose chunk maps per key (one row per chunk) and find each chunk's entering amount.
     chunks = (chunks.withColumn("_cr", F.col("_ca").isNull())
-              .withColumn("_ca0", F.coalesce(F.col("_ca"), F.lit(0)).cast("bigint")))
+              .withColumn("_ca0", F.coalesce(F.col("_ca"), F.lit(0)).cast(EXACT)))
     chunks = _prefix_maps(chunks, keys, ["_chunk"], "_ca0", "_cr", "_cb", "_key")
-    start = opening.select(*keys, F.col("amount").cast("bigint").alias("_x0"))
+    start = opening.select(*keys, F.col("amount").cast(EXACT).alias("_x0"))
     chunks = chunks.join(start, keys, "left").withColumn("_x0", F.coalesce(F.col("_x0"), F.lit(0)))
     upto = _apply(F.col("_x0"), F.col("_keyA"), F.col("_keyB"))
     chunks = chunks.withColumn(
@@ -86,8 +96,8 @@ def floored_stock_levels(movements: DataFrame, opening: DataFrame, keys: list[st
     # 4. Feed the entering amount back into every row of its chunk.
     rows = m.join(chunks.select(*keys, "_chunk", "_x_in"), keys + ["_chunk"])
     after = _apply(F.col("_x_in"), F.col("_locA"), F.col("_locB"))
-    rows = rows.withColumn("amount_after", after.cast("bigint"))
+    rows = rows.withColumn("_after", after.cast(EXACT)).withColumn("amount_after", _stored("_after"))
     wrow = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     rows = rows.withColumn("amount_before",
-                           F.coalesce(F.lag("amount_after").over(wrow), F.col("_x_in")).cast("bigint"))
-    return rows.drop("_chunk", "_a", "_reset", "_b", "_locA", "_locB", "_x_in")
+                           F.coalesce(F.lag("amount_after").over(wrow), _stored("_x_in")))
+    return rows.drop("_chunk", "_a", "_reset", "_b", "_locA", "_locB", "_x_in", "_after")

@@ -2,8 +2,9 @@
 
 A global ``row_number()`` would pull every row into one partition, and
 ``monotonically_increasing_id`` leaves gaps and depends on partitioning.
-Instead rows are bucketed by ranges of their leading order key, numbered
-within each bucket, and shifted by the running total of the bucket sizes.
+Instead rows are bucketed by quantiles of their leading order key, so that a
+few outlying keys do not crowd the rest into one bucket, numbered within each
+bucket, and shifted by the running total of the bucket sizes.
 Only the bucket sizes (one row per bucket, a bounded number) meet in one
 place; the rows themselves stay spread over the cluster.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
+RANGES = 200
 
 
 def next_id_base(table: DataFrame, id_col: str) -> Column:
@@ -22,7 +23,7 @@ def next_id_base(table: DataFrame, id_col: str) -> Column:
 
 
 def assign_sequential_ids(df: DataFrame, order_cols: list[str], id_col: str, base: Column | int = 0,
-                          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                          ranges: int = RANGES) -> DataFrame:
     """Add ``id_col`` = base + 1, base + 2, ... in ascending ``order_cols`` order.
 
     ``order_cols[0]`` must be an integral column; the full list must order
@@ -30,19 +31,18 @@ def assign_sequential_ids(df: DataFrame, order_cols: list[str], id_col: str, bas
     """
     lead = order_cols[0]
     base_col = base if isinstance(base, Column) else F.lit(base).cast("bigint")
-    stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"), F.count(F.lit(1)).alias("n"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
-    width = F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / buckets)).cast("bigint")
-    params = stats.select(F.struct(F.col("lo").cast("bigint").alias("lo"), width.alias("w")).alias("p")).scalar()
-    bucketed = df.withColumn("_bucket", F.floor((F.col(lead) - params.getField("lo")) / params.getField("w")))
+    shares = [i / ranges for i in range(1, ranges)]
+    found = df.agg(F.percentile_approx(lead, shares, 10_000)).first()[0] or []  # one number per range
+    cuts = F.array(*[F.lit(cut).cast("bigint") for cut in sorted(set(found))])
+    bucketed = df.withColumn("_bucket", F.size(F.filter(cuts, lambda cut: cut < F.col(lead))))
     numbered = bucketed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: the number of buckets is at most ceil(n / rows_per_bucket) + 1.
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
+    # At most one row per range, so the broadcast is bounded.
     return (numbered.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
             .withColumn(id_col, (base_col + F.col("_offset") + F.col("_rn")).cast("bigint"))
             .drop("_bucket", "_rn", "_offset"))

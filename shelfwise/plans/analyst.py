@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar, stock_status
 from shelfwise.functions.patterns import ilike
-from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_PRODUCTS_SQL, line_revenue,
-                                     products_with_dimensions, refined_inventories_frame)
+from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_PRODUCTS_SQL, inventory_enriched_frame,
+                                     line_revenue, products_with_dimensions, refined_inventories_frame)
 from shelfwise.tables import Tables, as_tables
 
 MONEY = "decimal(38,2)"
@@ -30,10 +30,8 @@ DEFAULT_CATEGORY_PATTERN = "%jacket%"
 
 def _category_stock(t: Tables, category: str) -> DataFrame:
     """Stock rows of products whose category matches, with size, gender and colour names."""
-    products = (products_with_dimensions(t)
-                .where(ilike("category_name", category))
-                .select("product_id", "size_name", "gender_name", "colour_name"))
-    return refined_inventories_frame(t).join(products, "product_id")
+    return (inventory_enriched_frame(t).where(ilike("category", category))
+            .withColumnsRenamed({"size": "size_name", "gender": "gender_name", "colour": "colour_name"}))
 
 
 def _split_sums(prefix: str, zero_fill: bool, genders: bool = True) -> list[Column]:
@@ -239,7 +237,7 @@ def orders_by_period(orders: DataFrame, period: Column, name: str, by_store: Dat
         orders = orders.join(by_store.select("store_id", "store_name"), "store_id")
         keys += [F.col("store_id"), F.col("store_name")]
     out = (orders.groupBy(*keys)
-           .agg(F.count_distinct("order_id").cast("bigint").alias("total_orders"),
+           .agg(F.count("order_id").cast("bigint").alias("total_orders"),
                 F.sum("order_price").cast(ORDER_MONEY).alias("total_revenue")))
     return out.orderBy(name, "store_name", "store_id") if by_store is not None else out.orderBy(name)
 
@@ -623,6 +621,28 @@ def basket_size_by_store(spark: SparkSession, source) -> DataFrame:
             .orderBy("week_start", "store_id"))
 
 
+def reorder_suggestions(spark: SparkSession, source, target_days: int = 30, window_days: int = 28) -> DataFrame:
+    """Units to reorder per store and product so that stock and open restocks last ``target_days``.
+
+    The sales rate is that of the ``window_days`` days up to the last order
+    day.  Only pairs that need units have a row.  Lines without an order or
+    product are ignored; negative stock counts as 0.
+    """
+    t = as_tables(spark, source)
+    orders = t["store_orders"].select("order_id", "store_id", calendar.day(F.col("order_date")).alias("day"))
+    recent = orders.where(F.col("day") > F.date_sub(orders.agg(F.max("day")).scalar(), window_days))
+    pair = ["store_id", "product_id"]
+    sold = (t["order_lines"].select("order_id", "product_id", "quantity").join(recent, "order_id")
+            .groupBy(*pair).agg(F.sum("quantity").alias("units_sold")).where("units_sold > 0")
+            .join(t["products"].select("product_id"), "product_id", "left_semi"))
+    stock = t["stock_levels"].groupBy(*pair).agg(F.greatest(F.sum("amount"), F.lit(0)).alias("stock"))
+    coming = t["restock_orders"].where("received_at is null").groupBy(*pair).agg(F.sum("quantity").alias("on_order"))
+    wanted = F.expr(f"(units_sold * {int(target_days)} + {int(window_days) - 1}) div {int(window_days)}")
+    return (sold.join(stock, pair, "left").join(coming, pair, "left").fillna(0, ["stock", "on_order"])
+            .withColumn("suggested_units", wanted - F.col("stock") - F.col("on_order"))
+            .where("suggested_units > 0").select(*pair, "units_sold", "stock", "on_order", "suggested_units"))
+
+
 REVENUE_BY_BRAND_SQL = """
 SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month_start, b.brand_id, b.brand_name,
        CAST(SUM(l.quantity) AS BIGINT) AS units, CAST(SUM(l.quantity * l.item_price) AS DECIMAL(38,2)) AS revenue

@@ -66,9 +66,8 @@ def explode_batches(bodies: DataFrame) -> DataFrame:
                 .select("body_id", F.posexplode_outer("a").alias("position", "e")))
     # One synthetic message per element; a body that is not an array yields one null element.
     msgs = elements.select("body_id", "position", F.to_json("e").alias("value"),
-                           (F.col("body_id") * F.lit(1_000_000) + F.coalesce(F.col("position"), F.lit(0)))
-                           .alias("seq"))
-    msgs = materialize(msgs)
+                           F.monotonically_increasing_id().alias("seq"))
+    msgs = materialize(msgs)  # fixes the numbers
     decoded = materialize(decode(msgs.select("seq", "value")))
     untyped = decoded.where(~F.col("malformed") & F.variant_get("doc", "$.event_type", "variant").isNull())
     ok = (sales_checked(decoded).select("seq", "valid")

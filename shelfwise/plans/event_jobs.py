@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from shelfwise.plans.analyst import orders_by_period
 from shelfwise.plans.events import replay
 from shelfwise.plans.refined import line_revenue
 from shelfwise.session import scratch_dir
+from shelfwise.sources.stored import read_if_present
 from shelfwise.tables import DIMENSIONS, Tables, as_tables
 
 PROGRESS = "event_progress"
@@ -25,12 +25,9 @@ DEAD_LETTERS = "event_dead_letters"
 
 
 def _optional(t: Tables, name: str) -> DataFrame | None:
-    try:
-        df = t[name]
-        df.schema
-        return df
-    except (KeyError, AnalysisException):
-        return None
+    if t.path is None:
+        return t[name] if name in t else None
+    return read_if_present(t.spark, f"{t.path}/{name}.parquet")
 
 
 def pending_events(t: Tables) -> DataFrame:
@@ -125,15 +122,12 @@ def sales_by_day_after_events(spark: SparkSession, source) -> DataFrame:
 
 def inventory_turnover(spark: SparkSession, source, start: dt.date | str | None = None,
                        end: dt.date | str | None = None) -> DataFrame:
-    """How many times each product's average stock was sold within a period.
-
-    units_sold counts order lines of orders dated in [start, end) (default:
-    the whole history).  Only the current stock is stored, so the stock at
-    the start of the period is taken as current stock plus the units sold
-    since (restocks are not recorded in the order history), and
-    average_stock is the mean of the start and current stock.
-    turnover = units_sold / average_stock, null when the average is not
-    positive.
+    """How many times each product's current stock was sold within a period.
+
+    units_sold and revenue count order lines of orders dated in [start, end)
+    (default: the whole history).  Staging keeps only today's stock, which
+    stands for the average stock of the period; negative amounts count as 0.
+    turnover = units_sold / current_stock, null without stock.
     """
     t = as_tables(spark, source)
     orders = t["store_orders"].select("order_id", "order_date")
@@ -151,18 +145,16 @@ def inventory_turnover(spark: SparkSession, source, start: dt.date | str | None
                   F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
                   F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
                   F.coalesce("current_stock", F.lit(0)).cast("bigint").alias("current_stock")))
-    average = (F.col("current_stock") + F.col("units_sold") / 2).cast("double")
-    return (df.withColumn("average_stock", average)
-            .withColumn("turnover", F.when(F.col("average_stock") > 0, F.col("units_sold") / F.col("average_stock")))
+    return (df.withColumn("turnover", F.when(F.col("current_stock") > 0, F.col("units_sold") / F.col("current_stock")))
             .orderBy(F.desc_nulls_last("turnover"), "product_id"))
 
 
 def daily_stock_flow(spark: SparkSession, source) -> DataFrame:
     """Per UTC day, store and product: units sold, restocked and counted, and the net change.
 
-    From the stock history the event log produces; net_change is the last
-    amount of the day minus the amount before the day's first movement, so
-    it includes what the zero floor and absolute counts did.
+    From the stock history the event log produces; net_change sums what each
+    movement really changed, so it includes what the zero floor and absolute
+    counts did, and late events count on their own day.
     """
     h = replay(as_tables(spark, source)).history
     day = calendar.day(F.col("ts")).alias("day")
@@ -172,8 +164,6 @@ def daily_stock_flow(spark: SparkSession, source) -> DataFrame:
                  F.coalesce(F.sum(F.when(F.col("kind") == "restock", F.col("delta"))), F.lit(0)).cast("bigint")
                  .alias("units_restocked"),
                  F.count(F.col("set_to")).cast("bigint").alias("absolute_counts"),
-                 F.min_by("amount_before", F.struct("seq", "pos")).alias("_first"),
-                 F.max_by("amount_after", F.struct("seq", "pos")).alias("closing_amount"))
-            .withColumn("net_change", (F.col("closing_amount") - F.col("_first")).cast("bigint"))
-            .drop("_first")
+                 F.max_by("amount_after", F.struct("seq", "pos")).alias("closing_amount"),
+                 F.sum(F.col("amount_after") - F.col("amount_before")).cast("bigint").alias("net_change"))
             .orderBy("day", "store_id", "product_id"))

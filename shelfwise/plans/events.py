@@ -63,13 +63,13 @@ def decode(event_log: DataFrame) -> DataFrame:
     event_log = spread(event_log)
     value = F.col("value")
     unwrapped = F.get_json_object(value, "$")
-    double = F.coalesce(F.ltrim(value).startswith('"') & unwrapped.isNotNull(), F.lit(False))
+    double = F.coalesce(F.ltrim(value).startswith('"') & F.rtrim(value).endswith('"') & unwrapped.isNotNull(), F.lit(False))
     text = F.when(double, unwrapped).otherwise(value)
     df = (event_log.select("seq", "value")
           .withColumn("double_encoded", double)
           .withColumn("_text", text)
           .withColumn("malformed", F.json_object_keys("_text").isNull())
-          .withColumn("doc", F.when(~F.col("malformed"), F.try_parse_json("_text"))))
+          .withColumn("doc", F.when(~F.col("malformed"), J.strict_json(F.col("_text")))))
     df = df.withColumn("malformed", F.col("malformed") | F.col("doc").isNull())
     etype = J.lax_string(J.field(F.col("doc"), "$.event_type"))
     id_leaf = J.field(F.col("doc"), "$.event_id")

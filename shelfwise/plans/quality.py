@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_ITEMS_SQL, REFINED_ORDERS_SQL,
-                                     REFINED_PRODUCTS_SQL, REFINED_STORES_SQL, REFINED_VIEWS, line_revenue,
-                                     refined_items_frame)
+                                     REFINED_PRODUCTS_SQL, REFINED_STORES_SQL, REFINED_VIEWS, sales_sums)
 from shelfwise.tables import STAGING, Tables, as_tables
 
 MONEY = "decimal(38,2)"
@@ -241,8 +240,8 @@ def latest_rows(spark: SparkSession, source, table: str = "store_orders", key: s
 
 def line_revenue_by_store(spark: SparkSession, source) -> DataFrame:
     """Revenue per store summed from sales lines, to cross-check order totals."""
-    items = refined_items_frame(as_tables(spark, source))
-    return (items.groupBy("store_name").agg(F.sum(line_revenue()).cast(MONEY).alias("revenue"))
+    sums = sales_sums(as_tables(spark, source), F.lit(None), dimensions=None)
+    return (sums.groupBy("store_name").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
             .orderBy(F.desc("revenue"), "store_name"))
 
 

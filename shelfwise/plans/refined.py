@@ -1,7 +1,7 @@
 """The refined layer: denormalised views over the staging tables.
 
 Small dimensions (stores, brands, categories, colours, sizes, genders) are
-broadcast after a size check; the fact-to-fact join (order lines to orders)
+broadcast by Spark while they are small; the fact-to-fact join (order lines to orders)
 and the join to products are left to the planner, which shuffles on the key
 and, with adaptive execution, splits skewed keys such as a best-selling
 product.
@@ -101,11 +101,32 @@ def sales_lines(t: Tables, dimensions: str = "left") -> DataFrame:
     df = (lines.join(orders, "order_id")
           .join(products, "product_id")
           .join(t.dim("stores").select("store_id", "store_name", "city"), "store_id"))
+    return _with_dimension_names(t, df, dimensions).withColumn("revenue", line_revenue())
+
+
+def sales_sums(t: Tables, period: Column, dimensions: str | None = "left") -> DataFrame:
+    """Units (``quantity``) and ``revenue`` per product, store and ``period`` of the order date, with names.
+
+    Lines are summed before products are joined, so a best-selling product
+    is one row per store and period there, not a hot join key.  Dimensions as
+    in ``sales_lines``; None leaves their names out.
+    """
+    lines = t["order_lines"].select("order_id", "product_id", "item_price", "quantity")
+    orders = t["store_orders"].select("order_id", "store_id", period.alias("period"))
+    sums = (lines.join(orders, "order_id").groupBy("product_id", "store_id", "period")
+            .agg(F.sum("quantity").alias("quantity"), F.sum(line_revenue()).alias("revenue")))
+    products = t["products"].select("product_id", "product_name", "brand_id", "category_id",
+                                    "colour_id", "size_id", "gender_id")
+    df = sums.join(products, "product_id").join(t.dim("stores").select("store_id", "store_name", "city"), "store_id")
+    return df if dimensions is None else _with_dimension_names(t, df, dimensions)
+
+
+def _with_dimension_names(t: Tables, df: DataFrame, dimensions: str) -> DataFrame:
     df = products_with_dimensions(t, df, how=dimensions)
     if dimensions == "left":
         for _, _, name in PRODUCT_DIMENSIONS:
             df = df.withColumn(name, F.when(F.col("has_all_dimensions"), F.col(name)))
-    return df.withColumn("revenue", line_revenue())
+    return df
 
 
 def sales_enriched_frame(t: Tables) -> DataFrame:

@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
+from shelfwise.functions.numbers import rounded_ratio
 from shelfwise.functions.patterns import MATCH_ALL, all_of, like
 from shelfwise.functions.sketches import sketch_distinct
 from shelfwise.functions import stock_status
-from shelfwise.plans.refined import (INVENTORY_ENRICHED_SQL, REFINED_ITEMS_SQL, REFINED_PRODUCTS_SQL,
-                                     inventory_enriched_frame, products_with_dimensions, refined_items_frame,
-                                     sales_lines)
+from shelfwise.plans.refined import (inventory_enriched_frame, products_with_dimensions, sales_lines, sales_sums)
 from shelfwise.tables import Tables, as_tables
 
 MONEY = "decimal(38,2)"
@@ -58,6 +57,11 @@ def filtered_sales_frame(t: Tables, filters: SalesFilters = DEFAULT_FILTERS) ->
                     "category_name", "quantity", "item_price", "revenue"))
 
 
+def filtered_sums(t: Tables, period: F.Column, filters: SalesFilters = DEFAULT_FILTERS) -> DataFrame:
+    """The filtered lines summed per product, store and ``period`` before any name is joined."""
+    return sales_sums(t, period, dimensions="inner").where(filters.condition())
+
+
 def filtered_sales(spark: SparkSession, source, filters: SalesFilters = DEFAULT_FILTERS) -> DataFrame:
     """Sales lines narrowed by the six pattern filters, each with its revenue."""
     return filtered_sales_frame(as_tables(spark, source), filters)
@@ -67,16 +71,17 @@ def sales_filter_options(spark: SparkSession, source, category: str = MATCH_ALL)
     """Dropdown values: stores with sales, dimension names, products of a category, weeks."""
     t = as_tables(spark, source)
     products = products_with_dimensions(t)
-    items = refined_items_frame(t)
+    # One pass over the sales gives the few distinct stores and weeks.
+    sold = (sales_sums(t, calendar.week_start_date(F.col("order_date")), dimensions=None)
+            .select("store_name", "period").distinct())
 
     def facet(name: str, df: DataFrame, col: str) -> DataFrame:
         return (df.where(F.col(col).isNotNull()).select(F.col(col).alias("value")).distinct()
                 .select(F.lit(name).alias("facet"), "value"))
 
-    weeks = (items.select(F.date_format(calendar.week_start_date(F.col("order_date")), "yyyy-MM-dd")
-                          .alias("value")).distinct()
+    weeks = (sold.select(F.date_format("period", "yyyy-MM-dd").alias("value")).distinct()
              .select(F.lit("week").alias("facet"), "value"))
-    out = (facet("store", items, "store_name")
+    out = (facet("store", sold, "store_name")
            .unionByName(facet("category", products, "category_name"))
            .unionByName(facet("product", products.where(like("category_name", category)), "product_name"))
            .unionByName(facet("gender", products, "gender_name"))
@@ -95,8 +100,8 @@ def _kpis(lines: DataFrame, distinct_fn) -> DataFrame:
                     F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_units_sold"),
                     orders.cast("bigint").alias("total_orders"),
                     distinct_fn("product_id").cast("bigint").alias("distinct_products"))
-    avg = F.when(F.col("total_orders") > 0,
-                 F.round(F.col("total_revenue_sek") / F.col("total_orders"), 2)).otherwise(F.lit(0))
+    cents = (F.col("total_revenue_sek") * 100).cast("decimal(38,0)")
+    avg = F.when(F.col("total_orders") > 0, rounded_ratio(cents, F.col("total_orders"))).otherwise(F.lit(0))
     return agg.withColumn("avg_order_value_sek", avg.cast(MONEY))
 
 
@@ -115,9 +120,9 @@ def sales_kpis_approx(spark: SparkSession, source, filters: SalesFilters = DEFAU
 def sales_period_kpis(spark: SparkSession, source, as_of: dt.date | str = dt.date(2026, 6, 15),
                       filters: SalesFilters = DEFAULT_FILTERS) -> DataFrame:
     """Revenue in the whole calendar day, week, month and year holding ``as_of``."""
-    lines = filtered_sales_frame(as_tables(spark, source), filters)
+    lines = filtered_sums(as_tables(spark, source), calendar.day(F.col("order_date")), filters)
     ref = F.lit(as_of).cast("date")
-    d = F.to_date("order_date")
+    d = F.col("period")
 
     def period_sum(same: F.Column, name: str):
         return F.coalesce(F.sum(F.when(same, F.col("revenue"))), F.lit(0)).cast(MONEY).alias(name)
@@ -134,7 +139,7 @@ def product_revenue_with_stock(spark: SparkSession, source,
                                filters: SalesFilters = DEFAULT_FILTERS) -> DataFrame:
     """Units and revenue per category and product name beside that name's stock."""
     t = as_tables(spark, source)
-    sales = (filtered_sales_frame(t, filters)
+    sales = (filtered_sums(t, F.lit(None), filters)
              .groupBy("category_name", "product_name")
              .agg(F.sum("quantity").cast("bigint").alias("units_sold"),
                   F.sum("revenue").cast(MONEY).alias("total_revenue_sek")))
@@ -155,15 +160,14 @@ def product_revenue_with_stock(spark: SparkSession, source,
             .orderBy(F.desc("total_revenue_sek"), "category_name", "product_name"))
 
 
-def _period_revenue(lines: DataFrame, period: F.Column, name: str) -> DataFrame:
-    return lines.groupBy(period.alias(name)).agg(F.sum("revenue").cast(MONEY).alias("revenue_sek"))
+def _period_revenue(t: Tables, filters: SalesFilters, period: F.Column, name: str) -> DataFrame:
+    return filtered_sums(t, period, filters).groupBy(F.col("period").alias(name)).agg(F.sum("revenue").cast(MONEY).alias("revenue_sek"))
 
 
 def revenue_daily(spark: SparkSession, source, filters: SalesFilters = DEFAULT_FILTERS,
                   days: int = 30) -> DataFrame:
     """The latest sales days with the change from the previous sales day."""
-    lines = filtered_sales_frame(as_tables(spark, source), filters)
-    daily = _period_revenue(lines, calendar.day(F.col("order_date")), "day")
+    daily = _period_revenue(as_tables(spark, source), filters, calendar.day(F.col("order_date")), "day")
     w = Window.orderBy("day")
     return (daily.withColumn("revenue_change",
                              (F.col("revenue_sek") - F.lag("revenue_sek").over(w)).cast(MONEY))
@@ -172,16 +176,14 @@ def revenue_daily(spark: SparkSession, source, filters: SalesFilters = DEFAULT_F
 
 def revenue_weekly(spark: SparkSession, source, filters: SalesFilters = DEFAULT_FILTERS) -> DataFrame:
     """Weekly revenue with the mean of this and up to three earlier sales weeks."""
-    lines = filtered_sales_frame(as_tables(spark, source), filters)
-    weekly = _period_revenue(lines, calendar.week_start_date(F.col("order_date")), "week_start")
+    weekly = _period_revenue(as_tables(spark, source), filters, calendar.week_start_date(F.col("order_date")), "week_start")
     w = Window.orderBy("week_start").rowsBetween(-3, 0)
     return (weekly.withColumn("revenue_trend", F.avg(F.col("revenue_sek").cast("double")).over(w))
             .orderBy("week_start"))
 
 
 def revenue_monthly_frame(t: Tables, filters: SalesFilters = DEFAULT_FILTERS) -> DataFrame:
-    lines = filtered_sales_frame(t, filters)
-    monthly = _period_revenue(lines, calendar.month_start_date(F.col("order_date")), "month_start")
+    monthly = _period_revenue(t, filters, calendar.month_start_date(F.col("order_date")), "month_start")
     w = Window.orderBy("month_start")
     return (monthly
             .withColumn("revenue_change", (F.col("revenue_sek") - F.lag("revenue_sek").over(w)).cast(MONEY))
@@ -196,19 +198,19 @@ def revenue_monthly(spark: SparkSession, source, filters: SalesFilters = DEFAULT
 
 def revenue_yearly(spark: SparkSession, source, filters: SalesFilters = DEFAULT_FILTERS) -> DataFrame:
     """Yearly revenue with change from the previous sales year."""
-    lines = filtered_sales_frame(as_tables(spark, source), filters)
-    yearly = _period_revenue(lines, calendar.year_start_date(F.col("order_date")), "year_start")
+    yearly = _period_revenue(as_tables(spark, source), filters, calendar.year_start_date(F.col("order_date")), "year_start")
     w = Window.orderBy("year_start")
     return (yearly.withColumn("revenue_change",
                               (F.col("revenue_sek") - F.lag("revenue_sek").over(w)).cast(MONEY))
             .orderBy("year_start"))
 
 
-def _revenue_by_product(t: Tables, period: F.Column, name: str) -> DataFrame:
+def _revenue_by_product(t: Tables, period: F.Column, name: str, filters: SalesFilters | None = None) -> DataFrame:
     """Units and revenue per (period, category_name, product_name), with the change
-    from the same product name's previous row ordered by (period, category)."""
-    lines = sales_lines(t, dimensions="left")
-    grouped = (lines.groupBy(period.alias(name), "category_name", "product_name")
+    from the same product name's previous row ordered by (period, category).
+    Without filters, lines whose product lacks a dimension count too."""
+    sums = sales_sums(t, period, dimensions="left") if filters is None else filtered_sums(t, period, filters)
+    grouped = (sums.groupBy(F.col("period").alias(name), "category_name", "product_name")
                .agg(F.sum("quantity").cast("bigint").alias("units"),
                     F.sum("revenue").cast(MONEY).alias("revenue")))
     # One row per period and category for a name: the partition is bounded by the calendar.
@@ -216,29 +218,30 @@ def _revenue_by_product(t: Tables, period: F.Column, name: str) -> DataFrame:
     return grouped.withColumn("revenue_change", (F.col("revenue") - F.lag("revenue").over(w)).cast(MONEY))
 
 
-def revenue_daily_by_product(spark: SparkSession, source, rows: int = 100) -> DataFrame:
+def revenue_daily_by_product(spark: SparkSession, source, rows: int = 100,
+                             filters: SalesFilters | None = None) -> DataFrame:
     """The first rows, newest day and highest revenue first, of daily revenue per name."""
     t = as_tables(spark, source)
-    df = _revenue_by_product(t, calendar.day(F.col("order_date")), "day")
+    df = _revenue_by_product(t, calendar.day(F.col("order_date")), "day", filters)
     return (df.orderBy(F.desc("day"), F.desc("revenue"), F.col("category_name").asc_nulls_last(),
                        "product_name")
             .limit(rows))
 
 
-def revenue_weekly_by_product_frame(t: Tables) -> DataFrame:
-    return _revenue_by_product(t, calendar.week_start_date(F.col("order_date")), "week_start")
+def revenue_weekly_by_product_frame(t: Tables, filters: SalesFilters | None = None) -> DataFrame:
+    return _revenue_by_product(t, calendar.week_start_date(F.col("order_date")), "week_start", filters)
 
 
-def revenue_weekly_by_product(spark: SparkSession, source) -> DataFrame:
+def revenue_weekly_by_product(spark: SparkSession, source, filters: SalesFilters | None = None) -> DataFrame:
     """Weekly units and revenue per category and product name, with change."""
-    return revenue_weekly_by_product_frame(as_tables(spark, source)).orderBy(
+    return revenue_weekly_by_product_frame(as_tables(spark, source), filters).orderBy(
         F.desc("week_start"), F.desc("revenue"), "category_name", "product_name")
 
 
-def revenue_yearly_by_product(spark: SparkSession, source) -> DataFrame:
+def revenue_yearly_by_product(spark: SparkSession, source, filters: SalesFilters | None = None) -> DataFrame:
     """Yearly units and revenue per category and product name, with change."""
     t = as_tables(spark, source)
-    return _revenue_by_product(t, calendar.year_start_date(F.col("order_date")), "year_start").orderBy(
+    return _revenue_by_product(t, calendar.year_start_date(F.col("order_date")), "year_start", filters).orderBy(
         F.desc("year_start"), F.desc("revenue"), "category_name", "product_name")
 
 
@@ -254,127 +257,18 @@ def revenue_subtotals(spark: SparkSession, source) -> DataFrame:
             .orderBy("level", "category_name"))
 
 
-# Reference SQL (DuckDB) for the default filters, over tables registered under their names.
-
-_FILTERED = f"""
-WITH ri AS ({REFINED_ITEMS_SQL}), rp AS ({REFINED_PRODUCTS_SQL}),
-fs AS (SELECT ri.item_id, ri.order_id, ri.order_date, ri.store_name, ri.product_id, ri.product_name,
-              rp.category_name, ri.quantity, ri.item_price, ri.quantity * ri.item_price AS revenue
-       FROM ri LEFT JOIN rp ON rp.product_id = ri.product_id
-       WHERE ri.store_name LIKE '%' AND rp.category_name LIKE '%' AND ri.product_name LIKE '%'
-         AND rp.gender_name LIKE '%' AND rp.size_name LIKE '%' AND rp.colour_name LIKE '%'),
-al AS (SELECT ri.*, rp.category_name, ri.quantity * ri.item_price AS revenue
-       FROM ri LEFT JOIN rp ON rp.product_id = ri.product_id)
-"""
-
-FILTERED_SALES_SQL = f"{_FILTERED} SELECT * FROM fs"
-
-SALES_KPIS_SQL = f"""{_FILTERED}
-SELECT CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(38,2)) AS total_revenue_sek,
-       CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS total_units_sold,
-       COUNT(DISTINCT order_id) AS total_orders, COUNT(DISTINCT product_id) AS distinct_products,
-       CAST(CASE WHEN COUNT(DISTINCT order_id) > 0
-                 THEN ROUND(CAST(SUM(revenue) AS DECIMAL(38,2)) / COUNT(DISTINCT order_id), 2) ELSE 0 END
-            AS DECIMAL(38,2)) AS avg_order_value_sek
-FROM fs
-"""
-
-SALES_PERIOD_KPIS_SQL = f"""{_FILTERED}
-SELECT CAST(COALESCE(SUM(revenue) FILTER (WHERE CAST(order_date AS DATE) = DATE '2026-06-15'), 0) AS DECIMAL(38,2))
-         AS revenue_today_sek,
-       CAST(COALESCE(SUM(revenue) FILTER (WHERE date_trunc('week', CAST(order_date AS DATE))
-                                          = date_trunc('week', DATE '2026-06-15')), 0) AS DECIMAL(38,2))
-         AS revenue_week_sek,
-       CAST(COALESCE(SUM(revenue) FILTER (WHERE date_trunc('month', CAST(order_date AS DATE))
-                                          = date_trunc('month', DATE '2026-06-15')), 0) AS DECIMAL(38,2))
-         AS revenue_month_sek,
-       CAST(COALESCE(SUM(revenue) FILTER (WHERE date_trunc('year', CAST(order_date AS DATE))
-                                          = date_trunc('year', DATE '2026-06-15')), 0) AS DECIMAL(38,2))
-         AS revenue_year_sek
-FROM fs
-"""
-
-PRODUCT_REVENUE_WITH_STOCK_SQL = f"""{_FILTERED},
-ie AS ({INVENTORY_ENRICHED_SQL}),
-sales AS (SELECT category_name, product_name, CAST(SUM(quantity) AS BIGINT) AS units_sold,
-                 CAST(SUM(revenue) AS DECIMAL(38,2)) AS total_revenue_sek FROM fs GROUP BY 1, 2),
-stock AS (SELECT product_name, CAST(SUM(COALESCE(amount, 0)) AS BIGINT) AS s FROM ie
-          WHERE store_name LIKE '%' AND category LIKE '%' AND product_name LIKE '%' AND gender LIKE '%'
-            AND size LIKE '%' AND colour LIKE '%' GROUP BY product_name)
-SELECT sales.category_name, sales.product_name, units_sold, total_revenue_sek, COALESCE(s, 0) AS current_stock,
-       CASE WHEN s IS NULL THEN 'Unknown' WHEN s = 0 THEN 'Out of Stock' WHEN s < 10 THEN 'Low Stock'
-            ELSE 'OK' END AS stock_status
-FROM sales LEFT JOIN stock ON stock.product_name = sales.product_name
-ORDER BY total_revenue_sek DESC, sales.category_name, sales.product_name
-"""
-
-REVENUE_DAILY_SQL = f"""{_FILTERED},
-d AS (SELECT CAST(order_date AS DATE) AS day, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue_sek FROM fs GROUP BY 1),
-c AS (SELECT day, revenue_sek, revenue_sek - LAG(revenue_sek) OVER (ORDER BY day) AS revenue_change FROM d)
-SELECT day, revenue_sek, CAST(revenue_change AS DECIMAL(38,2)) AS revenue_change FROM c ORDER BY day DESC LIMIT 30
-"""
-
-REVENUE_WEEKLY_SQL = f"""{_FILTERED},
-w AS (SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start,
-             CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue_sek FROM fs GROUP BY 1)
-SELECT week_start, revenue_sek,
-       AVG(CAST(revenue_sek AS DOUBLE)) OVER (ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
-         AS revenue_trend
-FROM w ORDER BY week_start
-"""
-
-REVENUE_MONTHLY_SQL = f"""{_FILTERED},
-m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start,
-             CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue_sek FROM fs GROUP BY 1)
-SELECT month_start, revenue_sek,
-       CAST(revenue_sek - LAG(revenue_sek) OVER (ORDER BY month_start) AS DECIMAL(38,2)) AS revenue_change,
-       AVG(CAST(revenue_sek AS DOUBLE)) OVER (ORDER BY month_start ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
-         AS revenue_trend
-FROM m ORDER BY month_start
-"""
+TREND_FILTERS = SalesFilters(gender="Female")
 
-REVENUE_YEARLY_SQL = f"""{_FILTERED},
-y AS (SELECT CAST(date_trunc('year', order_date) AS DATE) AS year_start,
-             CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue_sek FROM fs GROUP BY 1)
-SELECT year_start, revenue_sek,
-       CAST(revenue_sek - LAG(revenue_sek) OVER (ORDER BY year_start) AS DECIMAL(38,2)) AS revenue_change
-FROM y ORDER BY year_start
-"""
 
+def filtered_product_trends(spark: SparkSession, source, filters: SalesFilters = TREND_FILTERS) -> DataFrame:
+    """Daily, weekly and yearly units and revenue per category and product name under the six filters.
 
-def _by_product_sql(period: str, name: str, limit: str = "") -> str:
-    return f"""{_FILTERED},
-g AS (SELECT {period} AS {name}, category_name, product_name, CAST(SUM(quantity) AS BIGINT) AS units,
-             CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue FROM al GROUP BY 1, 2, 3)
-SELECT {name}, category_name, product_name, units, revenue,
-       CAST(revenue - LAG(revenue) OVER (PARTITION BY product_name ORDER BY {name}, category_name)
-            AS DECIMAL(38,2)) AS revenue_change
-FROM g ORDER BY {name} DESC, revenue DESC, category_name, product_name {limit}
-"""
-
-
-REVENUE_DAILY_BY_PRODUCT_SQL = _by_product_sql("CAST(order_date AS DATE)", "day", "LIMIT 100")
-REVENUE_WEEKLY_BY_PRODUCT_SQL = _by_product_sql("CAST(date_trunc('week', order_date) AS DATE)", "week_start")
-REVENUE_YEARLY_BY_PRODUCT_SQL = _by_product_sql("CAST(date_trunc('year', order_date) AS DATE)", "year_start")
-
-REVENUE_SUBTOTALS_SQL = f"""WITH wp AS ({REVENUE_WEEKLY_BY_PRODUCT_SQL})
-SELECT 'category' AS level, category_name, CAST(SUM(units) AS BIGINT) AS units,
-       CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue FROM wp GROUP BY category_name
-UNION ALL
-SELECT 'total', NULL, CAST(SUM(units) AS BIGINT), CAST(SUM(revenue) AS DECIMAL(38,2)) FROM wp
-ORDER BY 1, 2 NULLS FIRST
-"""
-
-SALES_FILTER_OPTIONS_SQL = f"""
-WITH ri AS ({REFINED_ITEMS_SQL}), rp AS ({REFINED_PRODUCTS_SQL}),
-o AS (
-  SELECT DISTINCT 'store' AS facet, store_name AS value FROM ri WHERE store_name IS NOT NULL
-  UNION ALL SELECT DISTINCT 'category', category_name FROM rp WHERE category_name IS NOT NULL
-  UNION ALL SELECT DISTINCT 'product', product_name FROM rp WHERE product_name IS NOT NULL AND category_name LIKE '%'
-  UNION ALL SELECT DISTINCT 'gender', gender_name FROM rp WHERE gender_name IS NOT NULL
-  UNION ALL SELECT DISTINCT 'size', size_name FROM rp WHERE size_name IS NOT NULL
-  UNION ALL SELECT DISTINCT 'colour', colour_name FROM rp WHERE colour_name IS NOT NULL
-  UNION ALL SELECT DISTINCT 'week', strftime(CAST(date_trunc('week', order_date) AS DATE), '%Y-%m-%d') FROM ri)
-SELECT facet, value, value AS label FROM o
-ORDER BY facet, CASE WHEN facet <> 'week' THEN value END, CASE WHEN facet = 'week' THEN value END DESC
-"""
+    One row per grain (day, week, year), period, category and product name,
+    with the change from the name's previous row of the same grain.
+    """
+    t = as_tables(spark, source)
+    at = F.col("order_date")
+    grains = {"day": calendar.day(at), "week": calendar.week_start_date(at), "year": calendar.year_start_date(at)}
+    trends = [_revenue_by_product(t, period, "period_start", filters).select(F.lit(grain).alias("grain"), "*")
+              for grain, period in grains.items()]
+    return trends[0].unionByName(trends[1]).unionByName(trends[2])

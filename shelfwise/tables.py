@@ -8,11 +8,9 @@ columns and pushes filters into each Parquet scan.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.session import apply_required_conf
 
@@ -20,40 +18,6 @@ DIMENSIONS = ("brands", "categories", "colours", "sizes", "genders", "stores")
 STAGING = DIMENSIONS + ("products", "stock_levels", "store_orders", "order_lines")
 RAW = ("product_feed", "event_log")
 
-# A dimension is broadcast to every task only when it holds at most this many
-# rows; larger ones are left to the planner (sort-merge or adaptive broadcast).
-DIMENSION_BROADCAST_MAX_ROWS = 200_000
-
-_DIM_SIZE_OK: dict[tuple[str, str], bool] = {}
-
-# Table handles already opened, per session, folder and table.  Opening a
-# Parquet table lists its files and reads a footer; reports that run one
-# after another over the same folder reuse the handle.  A local file that
-# changes on disk is opened again.
-_OPENED: dict[tuple[int, str, str], tuple[float | None, DataFrame]] = {}
-
-
-def _stamp(path: str) -> float | None:
-    if "://" in path and not path.startswith("file:"):
-        return None
-    local = path[len("file:"):] if path.startswith("file:") else path
-    try:
-        return os.path.getmtime(local)
-    except OSError:
-        return None
-
-
-def open_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    path = f"{folder}/{name}.parquet"
-    key = (id(spark), folder, name)
-    stamp = _stamp(path)
-    hit = _OPENED.get(key)
-    if hit is not None and hit[0] == stamp and hit[1].sparkSession is spark:
-        return hit[1]
-    df = spark.read.parquet(path)
-    _OPENED[key] = (stamp, df)
-    return df
-
 
 class Tables:
     """Lazy, name-addressed access to one set of retail tables."""
@@ -72,7 +36,7 @@ class Tables:
         if name not in self._frames:
             if self.path is None:
                 raise KeyError(f"table {name!r} was not supplied")
-            self._frames[name] = open_parquet(self.spark, self.path, name)
+            self._frames[name] = self.spark.read.parquet(f"{self.path}/{name}.parquet")
         return self._frames[name]
 
     def __contains__(self, name: str) -> bool:
@@ -87,14 +51,8 @@ class Tables:
         return copy
 
     def dim(self, name: str) -> DataFrame:
-        """A dimension table, marked for broadcast once its size is proven small."""
-        df = self[name]
-        key = (self.path or f"frame:{id(df)}", name)
-        ok = _DIM_SIZE_OK.get(key)
-        if ok is None:
-            ok = df.limit(DIMENSION_BROADCAST_MAX_ROWS + 1).count() <= DIMENSION_BROADCAST_MAX_ROWS
-            _DIM_SIZE_OK[key] = ok
-        return F.broadcast(df) if ok else df
+        """A dimension table.  Spark broadcasts it while it is small, and shuffles once it is not."""
+        return self[name]
 
 
 def as_tables(spark: SparkSession, source) -> Tables:

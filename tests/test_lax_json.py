@@ -13,7 +13,8 @@ def typed(spark, text, fn):
 
 
 def test_integer_rules(spark):
-    ok = {'{"x": 5}': 5, '{"x": 2.0}': 2, '{"x": "5"}': 5, '{"x": " -7 "}': -7, '{"x": 1e2}': 100}
+    ok = {'{"x": 5}': 5, '{"x": 2.0}': 2, '{"x": "5"}': 5, '{"x": " -7 "}': -7, '{"x": 1e2}': 100,
+          '{"x": 1e7}': 10_000_000}
     for text, want in ok.items():
         assert typed(spark, text, J.lax_int) == want, text
     for text in ['{"x": 2.5}', '{"x": "2.5"}', '{"x": "2.0"}', '{"x": true}', '{"x": null}', '{}',
@@ -31,10 +32,11 @@ def test_money_rounds_half_up_to_ten_places(spark):
 def test_timestamps(spark):
     want = dt.datetime(2026, 7, 1, 10, 0)
     for text in ['{"x": "2026-07-01T10:00:00Z"}', '{"x": "2026-07-01 12:00:00+02:00"}',
-                 '{"x": "2026-07-01 10:00:00"}', '{"x": 1782900000}']:
+                 '{"x": "2026-07-01 10:00:00"}', '{"x": "2026-07-01T10:00:00z"}',
+                 '{"x": 1782900000}']:
         assert typed(spark, text, J.lax_timestamp) == want, text
     assert typed(spark, '{"x": "2026"}', J.lax_timestamp) == dt.datetime(1970, 1, 1, 0, 33, 46)
-    for text in ['{"x": "yesterday"}', '{"x": "2026-07"}', '{}']:
+    for text in ['{"x": "yesterday"}', '{"x": "2026-07"}', '{}', '{"x": 20240101120000}', '{"x": -1e17}']:
         assert typed(spark, text, J.lax_timestamp) is None, text
 
 
@@ -51,3 +53,11 @@ def test_name_cleaning(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r.c for r in df.select(clean_name(F.col("n")).alias("c")).collect()]
     assert got == ["Ridge T-Shirt", "Men'S 3D Tee", "Fjäll Åsen", None]
+
+
+def test_only_one_whole_value_counts_as_json(spark):
+    whole = ['{"a": 1}', ' {"a": 1} ', '[1, 2]', '"text"']
+    partial = ['{"a": 1} xyz', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '1],[2', '{"a": 1', '', '{"a": 1},"end"']
+    df = spark.createDataFrame([(t,) for t in whole + partial], "v string")
+    got = {r.v: r.ok for r in df.select("v", J.strict_json(F.col("v")).isNotNull().alias("ok")).collect()}
+    assert got == {t: t in whole for t in whole + partial}

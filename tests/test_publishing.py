@@ -47,7 +47,5 @@ def test_published_sets_switch_at_once(spark, tmp_path):
 def test_turnover_by_hand(spark):
     t = Tables(spark, frames(spark))
     rows = {r.product_id: r for r in event_jobs.inventory_turnover(spark, t).collect()}
-    # Product 1: one unit sold, 5 in stock now, so 6 at the start: average 5.5.
-    assert rows[1].units_sold == 1 and rows[1].current_stock == 5
-    assert abs(rows[1].average_stock - 5.5) < 1e-9 and abs(rows[1].turnover - 1 / 5.5) < 1e-9
+    assert (rows[1].units_sold, rows[1].current_stock, rows[1].turnover) == (1, 5, 0.2)
     assert rows[2].units_sold == 0 and rows[2].turnover is None

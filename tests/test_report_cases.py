@@ -142,3 +142,58 @@ def test_event_job_output_feeds_the_reports(spark, tmp_path):
     assert total == Decimal("10.00") + Decimal("80.00") + Decimal("20.00") + Decimal("0.00")
     products = {r.product_id for r in analyst.bottom_products_by_units(spark, out).collect()}
     assert products == {1, 2, 3}
+
+
+def test_average_order_value_is_rounded_once(spark):
+    rows = base_rows()
+    t0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    rows["store_orders"] = [(i, str(i), 1, Decimal(0), t0) for i in range(20_001)]
+    rows["order_lines"] = [(i, 1, Decimal("100.00") if i == 0 else Decimal(0), i, 1, t0) for i in range(20_001)]
+    k = sales_dashboard.sales_kpis(spark, Tables(spark, frames(spark, rows, event_log=[]))).first()
+    assert (k.total_orders, k.avg_order_value_sek) == (20_001, Decimal("0.00"))
+
+
+def test_outliers_by_hand(spark):
+    # Totals 10, 3, 0 and 0: the mean is 3.25.
+    t = stock_tables(spark, [(1, 1, 10), (2, 1, 3), (1, 2, 0), (2, 2, 0)])
+    rows = [(r.total_stock, r.average_stock, r.stock_change_from_average, r.absolute_change)
+            for r in inventory_dashboard.stock_outliers(spark, t, top=3).collect()]
+    mean = Decimal("3.25")
+    assert rows == [(10, mean, Decimal("6.75"), Decimal("6.75")), (0, mean, -mean, mean), (0, mean, -mean, mean)]
+
+
+def test_product_trends_by_hand(spark):
+    rows = base_rows()
+    days = [dt.datetime(2025, 12, 31, 23, tzinfo=UTC), dt.datetime(2026, 1, 1, 1, tzinfo=UTC)]
+    rows["store_orders"] = [(i, str(i), 1, Decimal(0), day) for i, day in enumerate(days)]
+    # Product 1 is for men, product 2 for women.
+    rows["order_lines"] = [(1, 1, Decimal("10.00"), 0, 2, days[0]), (2, 2, Decimal("5.00"), 0, 1, days[0]),
+                           (3, 2, Decimal("4.00"), 1, 3, days[1]), (4, 2, Decimal("4.00"), 1, 1, days[1])]
+    t = Tables(spark, frames(spark, rows, event_log=[]))
+    got = {(r.grain, str(r.period_start)): (r.product_name, r.units, r.revenue, r.revenue_change)
+           for r in sales_dashboard.filtered_product_trends(spark, t).collect()}
+    five, sixteen = Decimal("5.00"), Decimal("16.00")
+    assert got == {("day", "2025-12-31"): ("Ridge Cap", 1, five, None),
+                   ("day", "2026-01-01"): ("Ridge Cap", 4, sixteen, Decimal("11.00")),
+                   ("week", "2025-12-29"): ("Ridge Cap", 5, Decimal("21.00"), None),
+                   ("year", "2025-01-01"): ("Ridge Cap", 1, five, None),
+                   ("year", "2026-01-01"): ("Ridge Cap", 4, sixteen, Decimal("11.00"))}
+    weekly = sales_dashboard.revenue_weekly_by_product(spark, t).collect()
+    assert [(r.product_name, r.units, r.revenue) for r in weekly] == [
+        ("Ridge Cap", 5, Decimal("21.00")), ("Ridge Jacket", 2, Decimal("20.00"))]
+    options = {(r.facet, r.value) for r in sales_dashboard.sales_filter_options(spark, t).collect()}
+    assert {("store", "Norr_Torget"), ("week", "2025-12-29")} <= options and ("store", "Syd_Hamnen") not in options
+
+
+def test_reorder_suggestions_by_hand(spark):
+    rows = base_rows()
+    t0 = dt.datetime(2026, 1, 28, tzinfo=UTC)
+    rows["store_orders"] = [(1, "1", 1, Decimal(0), t0), (2, "2", 1, Decimal(0), t0 - dt.timedelta(days=28))]
+    rows["order_lines"] = [(1, 1, Decimal(1), 1, 10, t0), (2, 2, Decimal(1), 2, 10, t0), (3, 2, Decimal(1), 1, 1, t0)]
+    tables = frames(spark, rows, event_log=[])
+    tables["restock_orders"] = spark.createDataFrame(
+        [(1, 1, 1, 2, t0, None), (2, 1, 1, 50, t0, t0)],
+        "restock_id bigint, store_id bigint, product_id bigint, quantity bigint, ordered_at timestamp, received_at timestamp")
+    got = [tuple(r) for r in analyst.reorder_suggestions(spark, Tables(spark, tables)).orderBy("product_id").collect()]
+    # 10 * 30 / 28 is 11 when rounded up, less 5 in stock and 2 on order.
+    assert got == [(1, 1, 10, 5, 2, 4), (1, 2, 1, 0, 0, 2)]
