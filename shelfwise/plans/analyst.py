@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import calendar, stock_status
 from shelfwise.functions.patterns import ilike
 from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_PRODUCTS_SQL, inventory_enriched_frame,
-                                     line_revenue, products_with_dimensions, refined_inventories_frame)
+                                     line_revenue, refined_inventories_frame)
 from shelfwise.tables import Tables, as_tables
 
 MONEY = "decimal(38,2)"

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_ITEMS_SQL, REFINED_ORDERS_SQL,
-                                     REFINED_PRODUCTS_SQL, REFINED_STORES_SQL, REFINED_VIEWS, sales_sums)
+                                     REFINED_PRODUCTS_SQL, REFINED_STORES_SQL, REFINED_VIEWS, line_revenue,
+                                     sales_sums)
 from shelfwise.tables import STAGING, Tables, as_tables
 
 MONEY = "decimal(38,2)"

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfwise.operators.surrogate_keys import assign_sequential_ids
 from shelfwise.plans import catalogue, event_jobs, events
