@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar, stock_status
 from shelfwise.functions.patterns import ilike
-from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_PRODUCTS_SQL, inventory_enriched_frame,
-                                     line_revenue, refined_inventories_frame)
+from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_ITEMS_SQL, REFINED_PRODUCTS_SQL,
+                                     inventory_enriched_frame, line_revenue, refined_inventories_frame,
+                                     refined_items_frame)
 from shelfwise.tables import Tables, as_tables
 
 MONEY = "decimal(38,2)"
@@ -697,3 +698,32 @@ SELECT i.inventory_id, i.store_id, i.product_id, CAST(GREATEST(i.amount, 0) AS B
 FROM stock_levels i LEFT JOIN sold s ON s.store_id = i.store_id AND s.product_id = i.product_id
 ORDER BY cover_days NULLS LAST, i.store_id, i.product_id
 """
+
+
+def products_bought_together(spark: SparkSession, source) -> DataFrame:
+    """Pairs of product names that share an order, and how much more often than by chance (``lift``).
+
+    A name counts once per order, however many lines or variants it has.
+    Lines without an order, product or store are ignored.
+    """
+    held = refined_items_frame(as_tables(spark, source)).select("order_id", "product_name").distinct()
+    orders = held.groupBy("product_name").agg(F.count(F.lit(1)).alias("orders"))
+    all_orders = held.agg(F.count_distinct("order_id").alias("n")).scalar()
+    first, second = (held.withColumnRenamed("product_name", name) for name in ("product_a", "product_b"))
+    pairs = (first.join(second, "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    expected = F.col("orders_a").cast("double") * F.col("orders_b")
+    return (pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * all_orders / expected).alias("lift")))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH ri AS ({REFINED_ITEMS_SQL}), held AS (SELECT DISTINCT order_id, product_name FROM ri),
+sold AS (SELECT product_name, COUNT(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.product_name AS product_a, b.product_name AS product_b, COUNT(*) AS orders_together
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_name < b.product_name GROUP BY 1, 2)
+SELECT p.*, a.n AS orders_a, b.n AS orders_b,
+       orders_together::DOUBLE * (SELECT COUNT(DISTINCT order_id) FROM held) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs p JOIN sold a ON a.product_name = product_a JOIN sold b ON b.product_name = product_b
+"""

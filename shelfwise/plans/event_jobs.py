@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
@@ -167,3 +167,50 @@ def daily_stock_flow(spark: SparkSession, source) -> DataFrame:
                  F.max_by("amount_after", F.struct("seq", "pos")).alias("closing_amount"),
                  F.sum(F.col("amount_after") - F.col("amount_before")).cast("bigint").alias("net_change"))
             .orderBy("day", "store_id", "product_id"))
+
+
+def stock_count_variance(spark: SparkSession, source) -> DataFrame:
+    """Per store and product: how far counted stock lay below and above the book stock, in units and value.
+
+    A count is an applied stock-update event with an absolute amount;
+    redelivered ones count each time.  Missing and surplus units are summed
+    apart, so that losses and booking errors do not hide each other.
+    ``net_value`` is at the product's price after all events.  Sums above the
+    largest bigint are shown as that number.
+    """
+    r = replay(as_tables(spark, source))
+    surplus = F.col("amount_after").cast("decimal(20,0)") - F.col("amount_before").cast("decimal(20,0)")
+
+    def total(units):
+        return F.sum(F.greatest(units, F.lit(0))).cast("decimal(27,0)")
+
+    counts = (r.history.where("kind = 'stock_update' and set_to is not null").groupBy("store_id", "product_id")
+              .agg(F.count(F.lit(1)).alias("counts"), total(-surplus).alias("missing"), total(surplus).alias("surplus"),
+                   F.max_by("ts", "seq").alias("last_count")))
+    net = F.col("surplus") - F.col("missing")
+    return (counts.join(r.products.select("product_id", "price"), "product_id")
+            .select("store_id", "product_id", "counts",
+                    F.least("missing", F.lit(2 ** 63 - 1)).cast("bigint").alias("units_missing"),
+                    F.least("surplus", F.lit(2 ** 63 - 1)).cast("bigint").alias("units_surplus"),
+                    (net * F.col("price")).cast("decimal(38,2)").alias("net_value"), "last_count"))
+
+
+def catalogue_history(spark: SparkSession, source) -> DataFrame:
+    """Every version of each product that new-product events wrote over, with the seq range in which it held.
+
+    Version 1 is the stored row, or a new product's first event.  An event
+    that changes no value opens no version.  ``from_seq`` is null for stored
+    rows and ``to_seq`` for current ones.
+    """
+    t = as_tables(spark, source)
+    r = replay(t)
+    written = r.announcements
+    stored = t["products"].select(F.lit(None).cast("bigint").alias("seq"), *written.columns[1:])
+    values = F.struct(*[c for c in written.columns if c not in ("seq", "product_id", "product_code")])
+    arrival = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("seq"))
+    opened = (stored.unionByName(written).withColumn("before", F.lag(values).over(arrival))
+              .where(~values.eqNullSafe(F.col("before"))))
+    return opened.select(
+        "product_id", F.row_number().over(arrival).alias("version"), "product_code", "product_name", "brand_id",
+        "category_id", "colour_id", "size_id", "gender_id", "price", "active", F.col("seq").alias("from_seq"),
+        F.lead("seq").over(arrival).alias("to_seq"))

@@ -396,6 +396,13 @@ class EventReplay:
                            "size_id", F.round("price", 2).cast("decimal(10,2)").alias("price"), "gender_id",
                            F.lit(True).alias("active"))
 
+    @property
+    def announcements(self) -> DataFrame:
+        """New-product events that pass every check, as the product row that each of them writes, with ``seq``."""
+        accepted = self._np_checked.where("accepted").join(self._resolved.select("product_code", "product_id"), "product_code")
+        return (accepted.withColumn("price", F.round("price", 2).cast("decimal(10,2)")).withColumn("active", F.lit(True))
+                .select("seq", *PRODUCT_COLUMNS))
+
     @property
     def products(self) -> DataFrame:
         updates = self.product_updates
