@@ -48,19 +48,21 @@ def climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     Messages in a circle of replies reach no root and are left out.
     """
     nodes = messages.select("node")
-    steps = messages.join(nodes.select(F.col("node").alias("up")), F.col("parent") == F.col("up"), "left").select(
-        "node", "up", F.lit(1).cast("bigint").alias("depth"), F.coalesce("score", F.lit(0.0)).alias("total"))
-    steps, jumps, longest = write_stage(steps, "replies"), [], 1
-    count = steps.count()
-    while longest <= count and not steps.where("up is not null").isEmpty():
-        jumps.append(steps.where("up is not null").select("node", "up"))
-        above = steps.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
-                             F.col("total").alias("plus"))
-        steps = write_stage(steps.join(above, "up", "left").select(
-            "node", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("plus", F.lit(0.0))).alias("total")), "replies")
+    found = write_stage(messages.join(nodes.select(F.col("node").alias("up")), F.col("parent") == F.col("up"), "left").select(
+        "node", "up", F.lit(1).cast("bigint").alias("depth"), F.coalesce("score", F.lit(0.0)).alias("total")), "replies")
+    count, jumps, longest = found.count(), [], 1
+    # Messages that have reached their root are only looked up from then on, so one long thread costs the others nothing.
+    arrived, climbing = found.where("up is null"), found.where("up is not null")
+    while longest <= count and not climbing.isEmpty():
+        jumps.append(climbing.select("node", "up"))
+        above = arrived.unionByName(climbing).select(F.col("node").alias("up"), F.col("up").alias("next"),
+                                                     F.col("depth").alias("more"), F.col("total").alias("plus"))
+        found = write_stage(climbing.join(above, "up").select(
+            "node", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("plus")).alias("total")), "replies")
+        arrived, climbing = arrived.unionByName(found.where("up is null")), found.where("up is not null")
         longest *= 2
-    return steps.where("up is null").select("node", "depth", "total"), jumps
+    return arrived.select("node", "depth", "total"), jumps
 
 
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
