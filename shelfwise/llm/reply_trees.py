@@ -15,8 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.llm.stages import write_stage
+from shelfwise.session import scratch_dir
 
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>\n"
 LEARNED_ROLE = "assistant"
@@ -47,22 +49,26 @@ def climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
     Messages in a circle of replies reach no root and are left out.
     """
-    nodes = messages.select("node")
-    found = write_stage(messages.join(nodes.select(F.col("node").alias("up")), F.col("parent") == F.col("up"), "left").select(
-        "node", "up", F.lit(1).cast("bigint").alias("depth"), F.coalesce("score", F.lit(0.0)).alias("total")), "replies")
-    count, jumps, longest = found.count(), [], 1
-    # Messages that have reached their root are only looked up from then on, so one long thread costs the others nothing.
-    arrived, climbing = found.where("up is null"), found.where("up is not null")
-    while longest <= count and not climbing.isEmpty():
+    spark, path = messages.sparkSession, scratch_dir(messages.sparkSession, "replies")
+    nodes = messages.select(F.col("node").alias("up"))
+    found = messages.join(nodes, F.col("parent") == F.col("up"), "left").select(
+        "node", "up", F.lit(1).cast("bigint").alias("depth"), F.coalesce("score", F.lit(0.0)).alias("total"))
+    schema = T.StructType([*found.schema, T.StructField("step", T.IntegerType())])
+    count, jumps = messages.count(), []
+    while True:
+        step = len(jumps)
+        found.write.parquet(f"{path}/step={step}")
+        written = spark.read.schema(schema).parquet(path)
+        climbing = written.where(f"step = {step} and up is not null").drop("step")
+        if 2 ** step > count or climbing.isEmpty():
+            return written.where("up is null").select("node", "depth", "total"), jumps
         jumps.append(climbing.select("node", "up"))
-        above = arrived.unionByName(climbing).select(F.col("node").alias("up"), F.col("up").alias("next"),
-                                                     F.col("depth").alias("more"), F.col("total").alias("plus"))
-        found = write_stage(climbing.join(above, "up").select(
+        # Messages at their root are only looked up from then on, so one long thread costs the others nothing.
+        above = written.where(f"step = {step} or up is null").select(
+            F.col("node").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("plus"))
+        found = climbing.join(above, "up").select(
             "node", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
-            (F.col("total") + F.col("plus")).alias("total")), "replies")
-        arrived, climbing = arrived.unionByName(found.where("up is null")), found.where("up is not null")
-        longest *= 2
-    return arrived.select("node", "depth", "total"), jumps
+            (F.col("total") + F.col("plus")).alias("total"))
 
 
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:

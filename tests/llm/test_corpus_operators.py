@@ -183,6 +183,16 @@ def test_best_branch_of_a_reply_tree(spark):
         (2, 1, [("assistant", "alone")], ["alone"])]
 
 
+def test_long_and_short_threads_come_back_whole(spark):
+    lengths = {1: 70, 2: 1, 3: 2, 4: 33}
+    rows = [(c, i, "assistant" if i % 2 else "user", f"{c}.{i}") for c, n in lengths.items() for i in range(n)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    written = reply_trees.format_branches(reply_trees.thread_turns(turns))
+    read = written.select("tree_id", reply_trees.read_turns(F.col("formatted"))["text"].alias("texts")).collect()
+    assert {r.tree_id: r.texts for r in read} == {c: [f"{c}.{i}" for i in range(n)] for c, n in lengths.items()}
+    assert reply_trees.format_branches(reply_trees.thread_turns(turns.limit(0))).count() == 0
+
+
 def test_fingerprints_and_changed_paragraphs(spark):
     old = "\n".join(prose(i, 12) for i in range(40))
     lines = old.split("\n")
