@@ -1,8 +1,8 @@
 """The batch event job and reports over what the event log did.
 
-``apply_event_log`` replays a log against a folder of tables and writes a
-complete new folder of tables (plus dead letters and a progress marker), so
-its output can itself be the input of the next run.
+``apply_event_log`` replays a log against a set of tables and publishes the
+tables that result (plus dead letters and a progress marker), so its output
+can itself be the input of the next run.
 """
 
 from __future__ import annotations
@@ -17,63 +17,73 @@ from shelfwise.plans.analyst import orders_by_period
 from shelfwise.plans.events import replay
 from shelfwise.plans.refined import line_revenue
 from shelfwise.session import scratch_dir
-from shelfwise.sources.stored import read_if_present
+from shelfwise.sources.versioned import publish_tables
 from shelfwise.tables import DIMENSIONS, Tables, as_tables
 
 PROGRESS = "event_progress"
 DEAD_LETTERS = "event_dead_letters"
 
 
-def _optional(t: Tables, name: str) -> DataFrame | None:
-    if t.path is None:
-        return t[name] if name in t else None
-    return read_if_present(t.spark, f"{t.path}/{name}.parquet")
-
-
 def pending_events(t: Tables) -> DataFrame:
     """Log rows after the last seq already applied to these tables."""
     log = t["event_log"]
-    progress = _optional(t, PROGRESS)
+    progress = t.get(PROGRESS)
     if progress is None:
         return log
     done = progress.agg(F.coalesce(F.max("applied_through"), F.lit(-(2 ** 62)))).scalar()
     return log.where(F.col("seq") > done)
 
 
+def event_changes(t: Tables) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
+    """What replaying the pending events writes, and the folders that stay as they are.
+
+    New orders, order lines and dead letters are added to their stored
+    folders.  Products and stock are whole new tables.  Tables given as
+    DataFrames have no folders and are written in full.
+    """
+    r = replay(t.with_tables(event_log=pending_events(t)))
+    progress = t["event_log"].agg(F.max("seq").alias("applied_through"))
+    if t.get(PROGRESS) is not None:
+        progress = progress.unionByName(t[PROGRESS].select("applied_through")).agg(
+            F.max("applied_through").alias("applied_through"))
+    written, kept = {"products": r.products, "stock_levels": r.stock, PROGRESS: progress}, {}
+    added = {"store_orders": r.orders, "order_lines": r.order_lines, DEAD_LETTERS: r.dead_letters}
+    for name in (*DIMENSIONS, *added):
+        stored, rows = t.get(name), added.get(name)
+        if stored is None:
+            written[name] = rows
+        elif t.folders(name):
+            kept[name] = t.folders(name)
+            if rows is not None:
+                written[name] = rows.to(stored.schema)
+        else:
+            written[name] = stored if rows is None else stored.unionByName(rows)
+    return written, kept
+
+
 def apply_event_log(spark: SparkSession, source, output_dir: str | None = None) -> DataFrame:
     """Replay the event log and write new products, orders, lines, stock and dead letters.
 
-    ``output_dir`` receives one Parquet table per staging table plus
-    ``event_dead_letters`` and ``event_progress``; it must differ from the
-    source folder.  Returns the new stock table as written.  Storage errors
-    fail the job; nothing is skipped silently.
+    All tables are published together as a new version of ``output_dir``,
+    with ``event_dead_letters`` and ``event_progress``; a run that fails leaves
+    readers with the previous version.  The order history is not copied: the
+    new version goes on using the source's files for it, so keep those.
+    ``output_dir`` can be the source itself once it holds published versions.
+    Returns the new stock table as written.  Storage errors fail the job;
+    nothing is skipped silently.
     """
     t = as_tables(spark, source)
-    out = (output_dir or scratch_dir(spark, "event-apply")).rstrip("/")
-    if t.path is not None and out == t.path:
+    out = output_for(t, output_dir, "event-apply")
+    publish_tables(spark, out, *event_changes(t))
+    return Tables(spark, out)["stock_levels"]
+
+
+def output_for(t: Tables, output_dir: str | None, name: str) -> str:
+    """The folder to publish to; plain source tables must not be mixed with published versions."""
+    out = (output_dir or scratch_dir(t.spark, name)).rstrip("/")
+    if out == t.path and not t.is_published:
         raise ValueError("output_dir must differ from the source folder")
-    log = pending_events(t)
-    r = replay(t.with_tables(event_log=log))
-    previous_dead = _optional(t, DEAD_LETTERS)
-    dead = r.dead_letters if previous_dead is None else previous_dead.unionByName(r.dead_letters)
-    previous_progress = _optional(t, PROGRESS)
-    through = t["event_log"].agg(F.max("seq").alias("applied_through"))
-    if previous_progress is not None:
-        through = through.unionByName(previous_progress.select("applied_through")).agg(
-            F.max("applied_through").alias("applied_through"))
-    outputs = {
-        "products": r.products,
-        "store_orders": t["store_orders"].unionByName(r.orders),
-        "order_lines": t["order_lines"].unionByName(r.order_lines),
-        "stock_levels": r.stock,
-        DEAD_LETTERS: dead,
-        PROGRESS: through,
-    }
-    for name in DIMENSIONS:
-        outputs[name] = t[name]
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
-    return spark.read.parquet(f"{out}/stock_levels.parquet")
+    return out
 
 
 def dead_letter_summary(spark: SparkSession, source) -> DataFrame:

@@ -1,38 +1,60 @@
 """Publishing a set of tables together.
 
 Tables are written under a fresh version folder; only after every write has
-succeeded is a one-row manifest entry for that version appended.  Readers
-take the newest version listed in the manifest, so they see either the
-whole old set or the whole new set, never a mix, and a failed run leaves
-only an unlisted folder behind.
+succeeded is the version entered in the manifest, one row per table with the
+folders that make it up.  Readers take the newest version listed there, so
+they see either the whole old set or the whole new set, never a mix, and a
+failed run leaves only an unlisted folder behind.
+
+A table may go on using folders written earlier, so a job that adds rows to a
+long history writes the new rows only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources.stored import read_if_present
+
 
-def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Write each table under a new version of ``root`` and publish it; returns name and row count."""
+def publish_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
+                   kept: Mapping[str, list[str]] | None = None,
+                   derived: Callable[[dict[str, DataFrame]], Mapping[str, DataFrame]] | None = None) -> DataFrame:
+    """Write each table under a new version of ``root`` and publish it; returns name and row count.
+
+    ``kept`` names folders that stay part of a table as they are; rows given
+    for the same table are added to them.  ``derived`` is called with the
+    tables as written and returns more tables for the same version.
+    """
     root = root.rstrip("/")
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    folder = f"{root}/v={version}"
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    folders = {name: list(parts) for name, parts in (kept or {}).items()}
+
+    def write(frames: Mapping[str, DataFrame]) -> None:
+        for name, df in frames.items():
+            folder = f"{root}/v={version}/{name}"
+            df.write.parquet(folder)
+            folders[name] = [*folders.get(name, []), folder]
+
+    write(tables)
+    if derived is not None:
+        write(derived({name: spark.read.parquet(*parts) for name, parts in folders.items()}))
     counts = None
-    for name in tables:
-        part = spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
+    for name, parts in folders.items():
+        part = spark.read.parquet(*parts).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
             .select(F.lit(name).alias("name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     written = counts.collect()  # one small row per table: the manifest entry's contents
     manifest = spark.createDataFrame(
-        [(version, r["name"], r["row_count"]) for r in written],
-        "version string, name string, row_count bigint")
-    manifest.write.mode("append").parquet(f"{root}/_manifest")
+        [(version, r["name"], r["row_count"], folders[r["name"]]) for r in written],
+        "version string, name string, row_count bigint, folders array<string>")
+    # One file, so that the whole entry appears at once.
+    manifest.coalesce(1).write.mode("append").parquet(f"{root}/_manifest")
     return spark.read.parquet(f"{root}/_manifest").where(F.col("version") == version).select("name", "row_count")
 
 
@@ -41,6 +63,15 @@ def current_version(spark: SparkSession, root: str) -> str:
     return manifest.agg(F.max("version")).collect()[0][0]
 
 
+def published_folders(spark: SparkSession, root: str) -> dict[str, list[str]] | None:
+    """The folders of each table in the newest version; None if nothing was ever published at ``root``."""
+    manifest = read_if_present(spark, f"{root.rstrip('/')}/_manifest")
+    if manifest is None:
+        return None
+    newest = manifest.agg(F.max("version").alias("version"))
+    return {r["name"]: r["folders"] for r in manifest.join(newest, "version").collect()}  # one row per table
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the newest published version."""
-    return spark.read.parquet(f"{root.rstrip('/')}/v={current_version(spark, root)}/{name}")
+    return spark.read.parquet(*published_folders(spark, root)[name])

@@ -1,8 +1,9 @@
 """Named access to the retail tables.
 
-A ``Tables`` wraps either a directory holding ``<name>.parquet`` for each
-table or a mapping of table name to DataFrame (used by streaming
-micro-batches and by tests).  Tables are read lazily, so Catalyst prunes
+A ``Tables`` wraps a directory holding ``<name>.parquet`` for each table, a
+directory to which a job published its tables (the newest version is read),
+or a mapping of table name to DataFrame (used by streaming micro-batches and
+by tests).  Tables are read lazily, so Catalyst prunes
 columns and pushes filters into each Parquet scan.
 """
 
@@ -13,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import apply_required_conf
+from shelfwise.sources.stored import read_if_present
+from shelfwise.sources.versioned import published_folders
 
 DIMENSIONS = ("brands", "categories", "colours", "sizes", "genders", "stores")
 STAGING = DIMENSIONS + ("products", "stock_levels", "store_orders", "order_lines")
@@ -25,29 +28,42 @@ class Tables:
     def __init__(self, spark: SparkSession, source: str | Mapping[str, DataFrame]):
         self.spark = spark
         apply_required_conf(spark)
-        if isinstance(source, str):
-            self.path: str | None = source.rstrip("/")
-            self._frames: dict[str, DataFrame] = {}
-        else:
-            self.path = None
-            self._frames = dict(source)
+        self.path: str | None = source.rstrip("/") if isinstance(source, str) else None
+        self._given: dict[str, DataFrame] = {} if isinstance(source, str) else dict(source)
+        self._read: dict[str, DataFrame] = {}
+        self._published = None if self.path is None else published_folders(spark, self.path)
+
+    @property
+    def is_published(self) -> bool:
+        """Whether the folder holds published versions rather than plain tables."""
+        return self._published is not None
+
+    def folders(self, name: str) -> list[str]:
+        """Where a table's files lie; none for a table given as a DataFrame, or one that was never published."""
+        if self.path is None or name in self._given:
+            return []
+        return [f"{self.path}/{name}.parquet"] if self._published is None else self._published.get(name, [])
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            if self.path is None:
+        if name in self._given:
+            return self._given[name]
+        if name not in self._read:
+            folders = self.folders(name)
+            if not folders:
                 raise KeyError(f"table {name!r} was not supplied")
-            self._frames[name] = self.spark.read.parquet(f"{self.path}/{name}.parquet")
-        return self._frames[name]
+            self._read[name] = self.spark.read.parquet(*folders)
+        return self._read[name]
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._frames or self.path is not None
+    def get(self, name: str) -> DataFrame | None:
+        """A table, or None if there is none of that name."""
+        if name in self._given or self.is_published:
+            return self[name] if name in self._given or self.folders(name) else None
+        return None if self.path is None else read_if_present(self.spark, self.folders(name)[0])
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A copy in which some tables are replaced by the given DataFrames."""
-        copy = Tables(self.spark, {})
-        copy.path = self.path
-        copy._frames = dict(self._frames)
-        copy._frames.update(frames)
+        copy = Tables(self.spark, {**self._given, **frames})
+        copy.path, copy._published, copy._read = self.path, self._published, dict(self._read)
         return copy
 
     def dim(self, name: str) -> DataFrame:

@@ -102,7 +102,7 @@ def test_event_job_is_idempotent_on_its_own_output(spark, tmp_path):
     stock2 = sorted(tuple(r) for r in event_jobs.apply_event_log(spark, again, str(tmp_path / "second"))
                     .drop("created_at").collect())
     assert stock1 == stock2
-    orders = spark.read.parquet(str(tmp_path / "second" / "store_orders.parquet"))
+    orders = Tables(spark, str(tmp_path / "second"))["store_orders"]
     assert orders.count() == 4
 
 
