@@ -2,15 +2,18 @@
 
 1. Each text becomes its set of distinct word shingles.  Equal sets are one
    node from here on, however many copies there are.
-2. A node gets MinHash samples.  Runs of them are band keys; two sets of the
-   wanted similarity share at least one with a probability above 0.99999.
+2. A node gets MinHash samples.  Runs of them are band keys.
    All samples are folded into an odd sketch, a bitmap of parities: the bits
    in which two sketches differ tell how many samples differ, and for similar
    sets far more exactly than the few samples of a band do.
 3. Within each band key, sketches that differ too much are told apart.  What
-   remains connects nodes into loose families that no link leaves.
+   remains connects nodes into loose families.
 4. Within each family, pairs are confirmed on their full shingle sets.
 
+Two sets that share 75 % of their union meet in a band key and pass the
+sketches with a probability above 0.99999: bands miss 7 such pairs in a
+million, sketches less than one.  More similar sets are missed less often.
+
 Steps 3 and 4 compare many nodes with each other in one task.  A large group
 is cut into blocks and each task gets two of them, so memory stays bounded,
 and only one link per connected node leaves the task, never all pairs.
@@ -36,8 +39,8 @@ BANDS, BAND_SAMPLES = 44, 5
 SAMPLES = 512
 SKETCH_BITS = 2048
 # Sketches estimate a similarity of 0.75 with a standard error of 0.02; pairs
-# are looked at down to three errors below.
-SKETCH_MARGIN = 0.06
+# are looked at down to five errors below.
+SKETCH_MARGIN = 0.11
 BLOCK_NODES = 512
 
 _random = np.random.default_rng(20240229)

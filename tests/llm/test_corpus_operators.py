@@ -103,6 +103,14 @@ def test_near_duplicates_equal_brute_force(spark, block):
         i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_near_duplicates_whose_sketches_differ_much(spark):
+    # Made-up pairs that share 60 of 80 shingles, chosen for sketches that differ in far more bits than usual.
+    texts = [" ".join([f"w{pair}x{i}" for i in range(64)] + [f"{end}{pair}x{i}" for i in range(10)])
+             for pair in (131, 271, 2460, 5468) for end in "ab"]
+    found = near_duplicates.near_duplicate_groups(table(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(8)}
+
+
 def test_exact_duplicates_equal_brute_force(spark):
     long = prose(3, 9000)
     texts = ODD + [long, long.replace(" ", "\n"), long + " ", long[:-1] + "?", "a b c", "abc", "ab c", None]
