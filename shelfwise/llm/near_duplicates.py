@@ -108,7 +108,7 @@ def largest_distance(similarity: float) -> int:
 
 
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the whole set; null if empty), ``bands`` and ``sketch``."""
+    """``doc_id``, ``row_key``, ``n_shingles``, ``node`` (a hash of the whole set; null if empty), ``bands`` and ``sketch``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sketched(batches):
@@ -126,12 +126,12 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
                 else:
                     nodes.append(None), bands.append(None), sketches.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "node", "bands", "sketch"])
+                ["doc_id", "row_key", "n_shingles", "node", "bands", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sketched, f"doc_id {id_type}, n_shingles bigint, node bigint, bands array<bigint>, sketch binary")
+    return docs.select("doc_id", "row_key", "text").mapInArrow(
+        sketched, f"doc_id {id_type}, row_key bigint, n_shingles bigint, node bigint, bands array<bigint>, sketch binary")
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -247,10 +247,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     """
     limit_batches(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
+    # Finds a node's text again, also where ids are null or repeated.
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     distance = largest_distance(percent / 100 - SKETCH_MARGIN)
     rows = write_stage(sketch_documents(docs, words), "sketches")
     nodes = write_stage(rows.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")]), "nodes")
+        F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"),
+        *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")]), "nodes")
 
     keys = nodes.select("node", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -260,8 +263,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     families = connected_components(links_in_cells(cells.join(sketches, "node"), percent, distance))
     families = write_stage(families, "families")
 
-    ids = nodes.join(families, "node", "left_semi").select(F.col("first_id").alias("doc_id")).distinct()
-    suspects = shingle_sets(docs.join(small_or_shuffled(ids), "doc_id", "left_semi"), words)
+    row_keys = nodes.join(families, "node", "left_semi").select("row_key").distinct()
+    suspects = shingle_sets(docs.join(small_or_shuffled(row_keys), "row_key", "left_semi"), words)
     members = families.join(families.groupBy("root").agg(F.count("*").alias("n")), "root")
     cells = in_cells(members, "root", block).join(sketches, "node").join(suspects.dropDuplicates(["node"]), "node")
     confirmed = connected_components(links_in_cells(cells, percent, distance))

@@ -111,6 +111,14 @@ def test_near_duplicates_whose_sketches_differ_much(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(8)}
 
 
+def test_near_duplicates_without_an_id_keep_their_links(spark):
+    words = prose(5, 100)
+    rows = [(1, words), (None, words + " end"), (None, prose(6, 100)), (3, prose(7, 100)), (3, prose(8, 100))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (0, 1, False), (1, 1, True), (3, 3, True), (3, 3, True)]
+
+
 def test_exact_duplicates_equal_brute_force(spark):
     long = prose(3, 9000)
     texts = ODD + [long, long.replace(" ", "\n"), long + " ", long[:-1] + "?", "a b c", "abc", "ab c", None]
