@@ -1,14 +1,15 @@
 """Document fingerprints as Merkle trees.
 
-A text's lines are its paragraphs, and runs of paragraphs are sections.  A
-paragraph's digest is that of its text, a section's that of its paragraphs'
-digests, and the root's that of the sections' digests.  Equal roots mean
+A text's lines are its paragraphs, runs of paragraphs are sections, and the
+leaves are pieces of a few words.  A leaf's digest is that of its text; each
+paragraph's, each section's and the root's is that of the digests below.  Equal roots mean
 equal texts; where roots differ, the branches that differ show where.  A
 section ends after a paragraph whose digest starts with 0, so inserting a
 paragraph changes the sections around it only.
 
-Below the paragraphs lie pieces of up to four words, for the likeness of
-texts whose paragraphs all differ a little.
+A piece ends after a word whose hash says so, so an edit changes the pieces
+around it only, and the leaves that two trees share tell how alike the texts
+are even if all their paragraphs differ a little.
 """
 
 from __future__ import annotations
@@ -16,14 +17,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to four words of up to 40 characters each, with the blanks after them.
-PIECE = r"[^ ]{1,40}+(?: ++[^ ]{1,40}+){0,3}+ *+| ++"
+# Words end after a blank; in scripts without blanks each character is one.
+WORD_END = r"(?<=[ \p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
+# One word in so many ends a piece.  Text that repeats itself may have no such
+# word, so pieces also end after so many characters.
+WORDS_IN_PIECE, LONGEST_PIECE = 4, 400
+
+
+def _leaves(text: Column) -> Column:
+    """The digests of each paragraph's pieces; null counts as empty, and an empty paragraph has none."""
+    def digests(paragraph):
+        marked = F.transform(F.split(paragraph, WORD_END), lambda word: F.when(
+            F.xxhash64(word) % WORDS_IN_PIECE == 0, F.concat(word, F.lit("\n"))).otherwise(word))
+        found = F.regexp_extract_all(F.array_join(marked, ""), F.lit(f"[^\n]{{1,{LONGEST_PIECE}}}+"), F.lit(0))
+        return F.transform(found, lambda piece: F.sha2(piece, 256))
+
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), digests)
+
+
+def _paragraphs(leaves: Column) -> Column:
+    return F.transform(leaves, lambda digests: F.sha2(F.array_join(digests, ""), 256))
 
 
 def merkle_tree(text: Column) -> Column:
     """A struct of ``root``, ``sections`` (digest and number of paragraphs each) and ``paragraphs`` (digests)."""
-    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: F.sha2(p, 256))
-    return F.transform(F.array(paragraphs), _tree)[0]
+    return F.transform(F.array(_paragraphs(_leaves(text))), _tree)[0]
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -42,17 +60,22 @@ def _tree(paragraphs: Column) -> Column:
     return F.struct(_root(sections["digest"]).alias("root"), sections.alias("sections"), paragraphs.alias("paragraphs"))
 
 
+def _fingerprint(leaves: Column) -> Column:
+    return _root(F.transform(_sections(_paragraphs(leaves)), lambda s: F.sha2(s, 256)))
+
+
+def _pieces(leaves: Column) -> Column:
+    return F.array_distinct(F.transform(F.flatten(leaves), lambda digest: F.xxhash64(digest)))
+
+
 def fingerprint(text: Column) -> Column:
     """The root of the text's tree, in hexadecimal; null counts as empty."""
-    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: F.sha2(p, 256))
-    return _root(F.transform(_sections(paragraphs), lambda s: F.sha2(s, 256)))
+    return _fingerprint(_leaves(text))
 
 
 def pieces(text: Column) -> Column:
-    """Hashes of the text's distinct pieces; none for an empty or null text."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    found = F.flatten(F.transform(lines, lambda p: F.regexp_extract_all(p, F.lit(PIECE), F.lit(0))))
-    return F.array_distinct(F.transform(found, lambda piece: F.xxhash64(piece)))
+    """The distinct leaves of the text's tree, as short hashes of their digests; none for an empty or null text."""
+    return _pieces(_leaves(text))
 
 
 def likeness(pieces_a: Column, pieces_b: Column) -> Column:
@@ -82,4 +105,6 @@ def changed_paragraphs(old: Column, new: Column) -> Column:
 
 def with_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of docs with ``fingerprint`` and ``pieces`` of a text column; such columns of docs are replaced."""
-    return docs.withColumns({"fingerprint": fingerprint(F.col(text)), "pieces": pieces(F.col(text))})
+    both = F.transform(F.array(_leaves(F.col(text))), lambda leaves: F.struct(
+        _fingerprint(leaves).alias("root"), _pieces(leaves).alias("pieces")))[0]
+    return docs.withColumn("pieces", both).withColumns({"fingerprint": F.col("pieces.root"), "pieces": F.col("pieces.pieces")})

@@ -224,6 +224,18 @@ def test_fingerprints_and_changed_paragraphs(spark):
     assert 0.9 < rows[0].like < 1 and rows[1].like == rows[2].like == 1
 
 
+def test_likeness_outlives_an_insertion_at_the_front(spark):
+    texts = [prose(4, 400), "la " * 2000, "".join(chr(0x4E00 + ord(c) * 7) for c in prose(5, 90))]
+    rows = merkle.with_fingerprints(spark.createDataFrame([(t, "new " + t) for t in texts], "text string, edited string"))
+    rows = merkle.with_fingerprints(rows.withColumnsRenamed({"pieces": "own", "fingerprint": "root"}), "edited")
+    found = rows.select("*", merkle.likeness(F.col("own"), F.col("pieces")).alias("like"),
+                        merkle.fingerprint(F.col("edited")).alias("again")).collect()
+    assert all(r.root != r.fingerprint == r.again for r in found)
+    # The text of one repeated word has few distinct pieces, so its two changed ends weigh more.
+    like = {r.text: r.like for r in found}
+    assert like[texts[0]] > 0.9 and like[texts[1]] > 0.5 and like[texts[2]] > 0.9, list(like.values())
+
+
 def test_pipeline_stages_pass_documents_on(spark, tmp_path):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     texts = [prose(i, 80) for i in range(60)] + [prose(0, 80) + " "] + [prose(1, 80) + " end"] + ["JUNK!! " * 60] * 9 + ODD
