@@ -10,6 +10,8 @@ from shelfwise.session import scratch_dir
 # A list of ids is sent to every task only up to this many rows (16 MB of
 # ids); a longer one is joined by a shuffle instead.
 BROADCAST_MAX_ROWS = 2_000_000
+# Rows with the same key that one task takes without trouble.
+HOT_GROUP_MEMBERS = 10_000
 
 
 def write_stage(df: DataFrame, name: str) -> DataFrame:
@@ -27,6 +29,21 @@ def small_or_shuffled(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def join_group_facts(rows: DataFrame, groups: DataFrame, key: str, hot_members: int = HOT_GROUP_MEMBERS) -> DataFrame:
+    """``rows`` left-joined with ``groups``, which has one row per ``key`` and in ``members`` how many rows share it.
+
+    Rows of large groups stay where they are: there are few such groups, so
+    these go to all tasks, and only the other rows meet by key.  ``groups``
+    should be a stored stage, as it is read more than once.
+    """
+    hot = groups.where(F.col("members") > hot_members)
+    if hot.isEmpty():
+        return rows.join(groups, key, "left")
+    hot = small_or_shuffled(hot)
+    others = rows.join(hot.select(key), key, "left_anti").join(groups.where(F.col("members") <= hot_members), key, "left")
+    return others.unionByName(rows.join(hot, key))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it is connected to, for every node of ``edges(u, v)``.
 
