@@ -37,7 +37,7 @@ ABSORBED_PERCENT = 80
 SCALE = 2_000_000
 
 # Words that a task numbers before it hands over their counts.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
 SLICE_BYTES = 4_000_000
 FILTER_BITS = 2**26
 BITS_PER_ROW = 32768
@@ -76,23 +76,30 @@ class PhraseFilter:
             start = row.part * BITS_PER_ROW // 8
             self.bits[start:start + BITS_PER_ROW // 8] = np.frombuffer(row.bitmap, np.uint8)
 
-    def holds(self, language: str, phrases: list[bytes]) -> np.ndarray:
-        start = zlib.crc32(language.encode() + b"\t")
-        places = np.fromiter((zlib.crc32(p, start) for p in phrases), np.int64, len(phrases)) % (8 * len(self.bits))
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        places = hashes % (8 * len(self.bits))
         return (self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
 
 
+def longer_hash(shorter, word):
+    """The hash of a phrase from that of all its words but the last and the checksum of the last.
+
+    Works on columns and on arrays alike.  The hash of no words is the language's checksum.
+    """
+    return (shorter * 1_000_003 + word) % 2_147_483_647
+
+
 def phrase_filter(phrases: DataFrame, bits: int = FILTER_BITS) -> PhraseFilter:
     """A filter of the rows (lang, phrase); what reaches the Spark driver is at most its own size, however many rows there are."""
-    place = F.crc32(F.concat("lang", F.lit("\t"), "phrase")) % bits
+    place = F.aggregate(F.split("phrase", " "), F.crc32("lang"), lambda acc, word: longer_hash(acc, F.crc32(word))) % bits
     parts = phrases.groupBy(F.floor(place / BITS_PER_ROW).alias("part")).agg(
         F.bitmap_construct_agg(place % BITS_PER_ROW).alias("bitmap"))
     return PhraseFilter(parts.toLocalIterator(), bits)
 
 
 def phrases_in_block(language: str, words: np.ndarray, names: list[bytes], length: int, frequent: list[PhraseFilter],
-                     ends: tuple[PhraseFilter, PhraseFilter] | None) -> tuple[list[bytes], np.ndarray]:
-    """The phrases of ``length`` words and their counts.
+                     ends: tuple[PhraseFilter, PhraseFilter] | None) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases of ``length`` words, each as a row of word numbers, and their counts.
 
     Words and shorter phrases inside must be in ``frequent``, which has a
     filter per number of words.  With ``ends``, the phrase without its last
@@ -103,24 +110,38 @@ def phrases_in_block(language: str, words: np.ndarray, names: list[bytes], lengt
         counts = np.bincount(words, minlength=len(names))
         counts[stop] = 0
         found = np.flatnonzero(counts)
-        return [names[i] for i in found], counts[found]
-    good = frequent[0].holds(language, names)
+        return found[:, None], counts[found]
+    checksums = np.fromiter(map(zlib.crc32, names), np.int64, len(names))
+    hashes = longer_hash(np.int64(zlib.crc32(language.encode())), checksums)
+    good = frequent[0].holds(hashes)
     good[stop] = False
-    at = np.flatnonzero(good[words])  # where each phrase of the current length starts
-    kind = words[at]  # equal for equal phrases
+    at = np.flatnonzero(good[words])  # where phrases of the current length start
+    hashes = hashes[words[at]]
     for size in range(2, length + 1):
         grows = np.flatnonzero(at[1:] == at[:-1] + 1)
-        if size == length and ends is not None:
-            grows = grows[opens[grows] | closes[grows + 1]]
-        at, kind = at[grows], kind[grows] * len(names) + words[at[grows] + size - 1]
-        _, where, kind, counts = np.unique(kind, return_index=True, return_inverse=True, return_counts=True)
-        phrases = [b" ".join([names[w] for w in words[i:i + size]]) for i in at[where].tolist()]
-        if size == length - 1:
-            opens, closes = (end.holds(language, phrases)[kind] for end in ends)
-        elif size < length:
-            kept = frequent[size - 1].holds(language, phrases)[kind]
-            at, kind = at[kept], kind[kept]
-    return phrases, counts
+        if size == length:
+            if ends is not None:
+                grows = grows[ends[0].holds(hashes[grows]) | ends[1].holds(hashes[grows + 1])]
+            at = at[grows]
+            break
+        at, hashes = at[grows], longer_hash(hashes[grows], checksums[words[at[grows] + size - 1]])
+        if size < length - 1:
+            kept = frequent[size - 1].holds(hashes)
+            at, hashes = at[kept], hashes[kept]
+    kinds, kind = np.arange(len(names))[:, None], words[at]  # the different phrases, and which of them each is
+    for size in range(2, length + 1):
+        codes = kind * len(names) + words[at + size - 1]
+        if size < length:
+            codes, kind = np.unique(codes, return_inverse=True)
+        else:
+            codes, counts = np.unique(codes, return_counts=True)
+        kinds = np.column_stack([kinds[codes // len(names)], codes % len(names)])
+    return kinds, counts
+
+
+def spelled(kinds: np.ndarray, names: list[bytes]) -> list[bytes]:
+    """The phrases whose words have the numbers in each row of kinds."""
+    return [b" ".join([names[w] for w in words]) for words in kinds.tolist()]
 
 
 def count_phrases(docs: DataFrame, length: int, least_count: int, frequent: tuple[PhraseFilter, ...] = (),
@@ -132,6 +153,11 @@ def count_phrases(docs: DataFrame, length: int, least_count: int, frequent: tupl
     """
     shared = docs.sparkSession.sparkContext.broadcast((list(frequent), ends))
 
+    def rows(language: str, phrases: list[bytes | None], counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+             pa.array(counts, pa.int64())], ["lang", "phrase", "f"])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters, ends = shared.value
         numbers, texts, held = {}, {}, 0
@@ -139,14 +165,12 @@ def count_phrases(docs: DataFrame, length: int, least_count: int, frequent: tupl
         def block():
             for language, parts in texts.items():
                 names, words = list(numbers[language]), np.concatenate(parts)
-                phrases, counts = phrases_in_block(language, words, names, length, filters, ends)
+                kinds, counts = phrases_in_block(language, words, names, length, filters, ends)
                 if length == 1:
-                    phrases, counts = [*phrases, None], np.append(counts, counts.sum())
-                for i in range(0, len(phrases), 100_000):
-                    some = phrases[i:i + 100_000]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([language] * len(some), pa.string()), pa.array(some, pa.binary()).cast(pa.string()),
-                         pa.array(counts[i:i + 100_000], pa.int64())], ["lang", "phrase", "f"])
+                    yield rows(language, [None], counts.sum(keepdims=True))
+                for i in range(0, len(kinds), 100_000):
+                    part = slice(i, i + 100_000)
+                    yield rows(language, spelled(kinds[part], names), counts[part])
             numbers.clear()
             texts.clear()
 
