@@ -39,6 +39,8 @@ SCALE = 2_000_000
 # Words that a task numbers before it hands over their counts.
 BLOCK_WORDS = 2_000_000
 SLICE_BYTES = 4_000_000
+# A language's phrases are ranked in so many parts first, so that no task sorts all of them.
+RANKED_PARTS = 64
 FILTER_BITS = 2**26
 BITS_PER_ROW = 32768
 
@@ -229,6 +231,18 @@ def surviving(scored: DataFrame, counts: DataFrame) -> DataFrame:
             .drop("longer"))
 
 
+def best_of_each_language(scored: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` rows of each language with their ``rank``: by score, then frequency, then byte order.
+
+    Only the best of each part of a language meet in one task.
+    """
+    best, part = (F.desc("score"), F.desc("a"), "phrase"), F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    for keys in (("lang", part), ("lang",)):
+        scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*best))).where(
+            F.col("rank") <= count)
+    return scored
+
+
 def strongest_phrases(docs: DataFrame, per_language: int = PHRASES_PER_LANGUAGE, least_count: int = LEAST_COUNT,
                       first_frontier: int | None = None) -> DataFrame:
     """Each language's best phrases of 2 to 4 words in docs(lang, text): ``lang, rank, phrase, a, l, r, n, score``.
@@ -256,11 +270,10 @@ def strongest_phrases(docs: DataFrame, per_language: int = PHRASES_PER_LANGUAGE,
     frequent_pairs = phrase_filter(pairs)
     scored_pairs = write_stage(score_phrases(pairs, words), "scored-pairs")
 
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     frontier, settled, found = first_frontier or 2 * per_language, None, []
     while True:
-        limits = (scored_pairs.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= frontier)
-                  .groupBy("lang").agg(F.when(F.count("*") == frontier, F.min("score")).otherwise(0).alias("least")))
+        limits = (best_of_each_language(scored_pairs, frontier).groupBy("lang").agg(
+            F.when(F.count("*") == frontier, F.min("score")).otherwise(0).alias("least")))
         if settled is not None:
             limits = limits.join(settled, "lang", "left_anti")
         limits = write_stage(limits, "limits")
@@ -280,9 +293,7 @@ def strongest_phrases(docs: DataFrame, per_language: int = PHRASES_PER_LANGUAGE,
             grown = write_stage(count_phrases(unsettled, length, least_count, frequent, ends), "phrases")
             counts = counts.unionByName(grown)
         scored = score_phrases(counts.where("phrase like '% %'"), counts).join(limits, "lang").where("score >= least")
-        ranked = surviving(scored, counts).withColumn("rank", F.row_number().over(best_first)).where(
-            F.col("rank") <= per_language)
-        ranked = write_stage(ranked, "ranked")
+        ranked = write_stage(best_of_each_language(surviving(scored, counts), per_language), "ranked")
         full = write_stage(limits.where("least = 0").select("lang").unionByName(
             ranked.where(F.col("rank") == per_language).select("lang")).distinct(), "settled")
         found.append(ranked.join(full, "lang"))
