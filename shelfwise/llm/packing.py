@@ -16,6 +16,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 DOCUMENTS_PER_GROUP = 8192
 
+# The encoder's own search for words gives up within white space of a million characters.
+LONG_BLANKS = regex.compile(r"\s{100000,}")
+
 PIECE_COLUMNS = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, pack_key bigint"
 
 
@@ -37,11 +41,20 @@ class TokenEncoder:
     def __init__(self, vocabulary: ByteBpe):
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.tokens,
                                           special_tokens=vocabulary.special)
+        self.undivided = tiktoken.Encoding("run", pat_str="(?s).+", mergeable_ranks=vocabulary.tokens, special_tokens={})
+        self.special = tuple(vocabulary.special)
         self.words = WordCache(self.encode_whole)
 
     def encode_whole(self, text: str) -> bytes:
         """Ids of a text in one go; each special string in it is its own id."""
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        ids, start = [], 0
+        for blanks in LONG_BLANKS.finditer(text):
+            # The last blank belongs to what follows, unless that is the end or a special string.
+            end = blanks.end() if text.startswith(self.special, blanks.end()) or blanks.end() == len(text) else blanks.end() - 1
+            ids += self.encoding.encode(text[start:blanks.start()], allowed_special="all")
+            ids += self.undivided.encode(text[blanks.start():end])
+            start = end
+        return np.array(ids + self.encoding.encode(text[start:], allowed_special="all"), "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         if not text:
