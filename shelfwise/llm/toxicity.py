@@ -1,15 +1,18 @@
 """Toxicity from subword-bag embeddings.
 
-A word is the average of the vectors of its character n-grams, and a linear
-softmax tells toxic words from others, so a misspelt or inflected word that
-was never seen shares most of its n-grams with known ones.  Only whole
-documents have known labels; a document is as toxic as its worst words, and
-training passes each document's error on to them.  Vectors and softmax are
-trained together.
+A document is the average of the vectors of all its character n-grams, and a
+linear softmax tells toxic documents from others, so a misspelt or inflected
+word that was never seen shares most of its n-grams with known ones.  In a
+long document one toxic word hardly moves the average.  The softmax therefore
+also gets the average of the worst word alone; training passes each
+document's error on to its worst words.  Vectors and softmax are trained
+together.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,17 @@ from shelfwise.llm.labelled import held_out, training_sample
 SHORTEST, LONGEST = 3, 6
 BUCKETS, DIMENSIONS = 2**18, 8
 HELD_OUT = (5, 0)
+# Scripts without blanks between words: Thai and Lao, Burmese, Khmer, kana, Han characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                      "\U00020000-\U0003ffff]{2,}")
+
+
+def words_of(text: str) -> list[str]:
+    """The words in small letters; where a script has no blanks, every two neighbouring characters are one."""
+    text = text.lower()
+    if not text.isascii():
+        text = UNSPACED.sub(lambda run: f" {' '.join(map(''.join, zip(run[0], run[0][1:])))} ", text)
+    return text.split()
 
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,31 +68,42 @@ def subwords_by_word(words: list[str], part: int = 10_000) -> tuple[np.ndarray,
 
 
 class SubwordModel:
-    """``gains`` has, for each n-gram, how far its vector speaks for toxic: all that scoring needs."""
+    """``gains`` has, for each n-gram, how far its vector speaks for toxic in the document's average and in its worst word."""
 
     def __init__(self, gains: np.ndarray, offset: float, cached_words: int = 1_000_000):
         self.gains, self.offset, self.cached_words = gains.astype(np.float32), offset, cached_words
-        self.known: dict[str, float] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.facts = np.zeros((0, 3))
 
     def __getstate__(self):
-        return {**self.__dict__, "known": {}}
+        return {**self.__dict__, "known": {}, "facts": np.zeros((0, 3))}
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
+    def word_facts(self, words: list[str]) -> np.ndarray:
+        """Per word the sum of its gains for the average, the number of its n-grams, and its own gain."""
         buckets, owners = subwords(words)
-        total = np.bincount(owners, self.gains[buckets], len(words))
-        return total / np.maximum(np.bincount(owners, minlength=len(words)), 1)
+        sums = [np.bincount(owners, gains[buckets], len(words)) for gains in self.gains]
+        grams = np.bincount(owners, minlength=len(words))
+        return np.column_stack([sums[0], grams, sums[1] / np.maximum(grams, 1)])
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Between 0 and 1; a text without words gets the lowest score of all."""
-        bags = [set(t.lower().split()) for t in texts]
-        known = self.known
-        if len(known) > self.cached_words:
-            known.clear()
-        new = list(set().union(*bags).difference(known)) if bags else []
+        bags = [words_of(t) for t in texts]
+        if len(self.known) > self.cached_words:
+            self.forget()
+        new = list(set().union(*bags).difference(self.known))
         if new:
-            known.update(zip(new, self.word_scores(new).tolist()))
-        worst = np.array([max(map(known.__getitem__, bag), default=-1e3) for bag in bags])
-        return 1 / (1 + np.exp(-np.clip(worst + self.offset, -50, 50)))
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.facts = np.concatenate([self.facts, self.word_facts(new)])
+        logits = np.full(len(texts), -1e3)
+        for i, bag in enumerate(bags):
+            if bag:
+                facts = self.facts[np.fromiter(map(self.known.__getitem__, bag), np.int64, len(bag))]
+                gain, grams, _ = facts.sum(0)
+                logits[i] = gain / max(grams, 1) + facts[:, 2].max()
+        return 1 / (1 + np.exp(-np.clip(logits + self.offset, -50, 50)))
 
 
 def train_subwords(samples: list[tuple[str, int]], steps: int = 48_000, rate: float = 0.5, seed: int = 1) -> SubwordModel:
@@ -89,45 +114,52 @@ def train_subwords(samples: list[tuple[str, int]], steps: int = 48_000, rate: fl
     """
     labels = np.array([y for _, y in samples], int)
     if len(set(labels.tolist())) < 2:
-        return SubwordModel(np.zeros(BUCKETS), 4.0 if len(labels) and labels.all() else -4.0)
+        return SubwordModel(np.zeros((2, BUCKETS)), 4.0 if len(labels) and labels.all() else -4.0)
     index: dict[str, int] = {}
-    bags = [np.array([index.setdefault(w, len(index)) for w in sorted(set(t.lower().split()))], np.int64)
-            for t, _ in samples]
+    bags, times = zip(*[np.unique(np.array([index.setdefault(w, len(index)) for w in words_of(t)], np.int64), return_counts=True)
+                        for t, _ in samples])
     buckets, sizes = subwords_by_word(list(index))
     sizes_at = np.cumsum(sizes) - sizes
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
+    softmax = random.normal(0, 0.5, (2, DIMENSIONS, 2)).astype(np.float32)  # of the average and of the worst word
     bias = 0.0
     for _ in range(min(60, -(-steps // len(samples)))):
         missed = 0.0
         for i in random.permutation(len(samples)):
-            bag = bags[i][sizes[bags[i]] > 0]
+            there = sizes[bags[i]] > 0
+            bag = bags[i][there]
             if not len(bag):
                 continue
             n = sizes[bag]
             firsts = np.cumsum(n) - n
             grams = buckets[np.repeat(sizes_at[bag] - firsts, n) + np.arange(n.sum())]
-            words = np.add.reduceat(vectors[grams], firsts) / n[:, None]
-            direction = softmax[:, 1] - softmax[:, 0]
-            logits = words @ direction
+            sums = np.add.reduceat(vectors[grams], firsts)
+            words = sums / n[:, None]
+            often = times[i][there]
+            average = often @ sums / (often @ n)
+            for_average, for_word = softmax[:, :, 1] - softmax[:, :, 0]
+            logits = words @ for_word
             share = np.exp(logits - logits.max())
             share /= share.sum()
-            error = labels[i] - 1 / (1 + np.exp(-np.clip(logits @ share + bias, -50, 50)))
+            error = labels[i] - 1 / (1 + np.exp(-np.clip(logits @ share + average @ for_average + bias, -50, 50)))
             missed = max(missed, abs(error))
             if abs(error) < 0.01:
                 continue
             blame = (error * share).astype(np.float32)
-            told = np.flatnonzero(share > 1e-4)
-            step = blame @ words
-            rows = np.repeat(np.isin(np.arange(len(bag)), told), n)
-            np.add.at(vectors, grams[rows], np.repeat((rate * blame)[:, None] * direction, n, axis=0)[rows])
-            softmax[:, 1] += 0.1 * rate * step
-            softmax[:, 0] -= 0.1 * rate * step
+            told = share > 1e-4
+            rows = np.repeat(told, n)
+            np.add.at(vectors, grams[rows], np.repeat((rate * blame)[:, None] * for_word, n, axis=0)[rows])
+            pull = np.bincount(grams, np.repeat(often, n) / (often @ n), BUCKETS)
+            present = np.flatnonzero(pull)
+            vectors[present] += rate * error * pull[present, None] * for_average
+            step = 0.1 * rate * np.stack([error * average, blame @ words])
+            softmax[:, :, 1] += step
+            softmax[:, :, 0] -= step
             bias += 0.02 * rate * error
         if missed < 0.1:
             break
-    return SubwordModel(vectors @ (softmax[:, 1] - softmax[:, 0]), bias)
+    return SubwordModel((softmax[:, :, 1] - softmax[:, :, 0]) @ vectors.T, bias)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, text: str = "text") -> DataFrame:

@@ -65,6 +65,13 @@ def test_packed_pieces_hold_every_token_once(spark, tokenizer):
     assert packing.pack_documents(table(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 2_000_000, "a" + " " * 200_000 + "b c", "a" + "\n" * 200_000 + "b",
+                                  "a" + " " * 200_000 + "<|endoftext|> b", "a b" + " \n\t" * 100_000])
+def test_ids_of_endless_white_space_equal_the_library(tokenizer, text):
+    encoder = packing.TokenEncoder(vocabulary.read_vocabulary())
+    assert encoder.encode(text) == b"".join(n.to_bytes(4, "little") for n in ids(tokenizer, text))
+
+
 def test_first_fit_decreasing_takes_the_first_sequence_with_room():
     lengths = [random.Random(5).randint(1, 100) for _ in range(500)]
     bins, offsets = packing.first_fit_decreasing(lengths, 100)
@@ -176,6 +183,37 @@ def test_toxicity_knows_misspellings(spark):
     assert all((r.score >= 0.5) == (20 <= r.doc_id < 40) for r in rows)
 
 
+def test_toxicity_without_blanks_between_words(spark):
+    # Made-up characters in random order; a made-up bad word stands between blanks in training only.
+    draw = random.Random(4)
+    texts = [["".join(draw.choices([chr(0x4E00 + i) for i in range(300)], k=9)) for _ in range(5)] for _ in range(200)]
+    samples = [(" ".join([*words, "\u9f8d\u9f99\u9f20"] if i % 2 else words), i % 2) for i, words in enumerate(texts[:160])]
+    unseen = ["".join([*words[:2], "\u9f8d\u9f99\u9f20", *words[2:]] if i % 2 else words) for i, words in enumerate(texts[160:])]
+    scores = toxicity.train_subwords(samples).scores(unseen)
+    assert [s >= 0.5 for s in scores] == [i % 2 == 1 for i in range(40)]
+
+
+def test_toxicity_by_how_often_words_occur():
+    # Made-up texts from the same words, of which the toxic ones say "grim" more often.
+    def text(i, grim):
+        return " ".join(random.Random(i).sample(["grim"] * grim + ["plain"] * (20 - grim), 20))
+
+    samples = [(text(i, 14 if i % 2 else 4), i % 2) for i in range(100)]
+    low, high = toxicity.train_subwords(samples).scores([text(1000, 4), text(1001, 14)])
+    assert low < 0.5 <= high
+
+
+def test_documents_get_a_toxicity_decision(spark, tmp_path):
+    texts = [prose(i, 20) + " grumblefink" * (i % 2) for i in range(120)]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = toxicity.document_toxicity(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(120))
+    for r in rows:
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0)
+        assert r.predicted == (r.score >= 0.5) == r.doc_id % 2
+
+
 def test_training_leaves_held_out_documents_alone(spark):
     docs = spark.createDataFrame([(i, str(i)) for i in range(300)], "doc_id bigint, text string")
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
