@@ -8,6 +8,8 @@ and "2.5", and a missing key can be told from an explicit null.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,8 +52,10 @@ def _is_numeric(k: Column) -> Column:
     return k.isin(*INTEGER_KINDS) | k.isin(*FLOAT_KINDS) | k.startswith("DECIMAL")
 
 
-# Timestamps lie in the years 1 to 9999; other epoch numbers are no timestamps.
-FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+# Unix times beyond this many seconds (year 2603) are milliseconds.
+LARGEST_SECONDS = 20_000_000_000
+# Timestamps lie in the years 1 to 9999; other Unix times are no timestamps.
+FIRST_SECOND, END_SECOND = -62135596800, 253402300800
 
 
 def strict_json(text: Column) -> Column:
@@ -78,11 +82,15 @@ def lax_decimal(leaf: Column, precision: int = 24, scale: int = 10) -> Column:
 
 
 def lax_timestamp(leaf: Column) -> Column:
-    """ISO 8601 text (no offset means UTC) or epoch seconds (a number or numeric text)."""
+    """ISO 8601 text (no offset means UTC) or Unix time in seconds or milliseconds (a number or numeric text)."""
     text = _text(leaf)
-    seconds = text.try_cast("decimal(20,6)")
-    return (F.when(text.rlike(ISO_TIMESTAMP), F.upper(text).try_cast("timestamp"))
-            .when(text.rlike(FINITE_NUMBER) & seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds)))
+    number = text.try_cast("decimal(38,9)")
+    seconds = (F.when(F.abs(number) > LARGEST_SECONDS, number.try_cast("decimal(24,6)") * F.lit(Decimal("0.001")))
+               .otherwise(number)).try_cast("decimal(20,6)")
+    in_range = (seconds >= FIRST_SECOND) & (seconds < END_SECOND)
+    found = (F.when(text.rlike(ISO_TIMESTAMP), F.upper(text).try_cast("timestamp"))
+             .when(text.rlike(FINITE_NUMBER) & in_range, F.timestamp_seconds(seconds)))
+    return F.when(F.year(found).between(1, 9999), found)
 
 
 def lax_string(leaf: Column) -> Column:

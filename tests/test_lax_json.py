@@ -36,10 +36,20 @@ def test_timestamps(spark):
                  '{"x": 1782900000}']:
         assert typed(spark, text, J.lax_timestamp) == want, text
     assert typed(spark, '{"x": "2026"}', J.lax_timestamp) == dt.datetime(1970, 1, 1, 0, 33, 46)
-    for text in ['{"x": "yesterday"}', '{"x": "2026-07"}', '{}', '{"x": 20240101120000}', '{"x": -1e17}']:
+    for text in ['{"x": "yesterday"}', '{"x": "2026-07"}', '{}', '{"x": 253402300800000}', '{"x": -1e17}', '{"x": 1e40}',
+                 '{"x": "0000-01-01 00:00:00"}']:
         assert typed(spark, text, J.lax_timestamp) is None, text
 
 
+def test_large_unix_times_are_milliseconds(spark):
+    for number, want in {"1782900000000": dt.datetime(2026, 7, 1, 10), "1782900000000.5": dt.datetime(2026, 7, 1, 10, 0, 0, 500),
+                         "20000000000": dt.datetime(2603, 10, 11, 11, 33, 20), "20000000001": dt.datetime(1970, 8, 20, 11, 33, 20, 1000),
+                         "-20000000000": dt.datetime(1336, 3, 23, 12, 26, 40),
+                         "-20000000001": dt.datetime(1969, 5, 14, 12, 26, 39, 999000)}.items():
+        for text in (f'{{"x": {number}}}', f'{{"x": "{number}"}}'):
+            assert typed(spark, text, J.lax_timestamp) == want, text
+
+
 def test_presence_versus_null(spark):
     df = spark.createDataFrame([('{"a": null}',)], "v string").select(F.try_parse_json("v").alias("doc"))
     row = df.select(J.is_present(J.field(F.col("doc"), "$.a")).alias("a"),
