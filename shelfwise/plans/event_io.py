@@ -29,7 +29,7 @@ def event_messages(decoded: DataFrame, double_encode: bool = True) -> DataFrame:
                                   F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("timestamp"),
                                   "store_id",
                                   F.transform("items", lambda i: F.struct(
-                                      i.product_id.alias("product_id"), i.price.cast("double").alias("price"),
+                                      i.product_id.alias("product_id"), i.price.alias("price"),
                                       i.quantity.alias("quantity"))).alias("items"))).alias("json"))
     stock = stock_events_checked(decoded).where("valid").select(
         "seq", F.to_json(F.struct("event_id", "event_type",
@@ -39,11 +39,11 @@ def event_messages(decoded: DataFrame, double_encode: bool = True) -> DataFrame:
         "seq", F.to_json(F.struct("event_id", F.lit("new_product").alias("event_type"),
                                   F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("timestamp"),
                                   F.struct("product_code", "product_name", "brand_id", "category_id", "colour_id",
-                                           "size_id", "gender_id", F.col("price").cast("double").alias("price"))
+                                           "size_id", "gender_id", "price")
                                   .alias("product"))).alias("json"))
     messages = sales.unionByName(stock).unionByName(products)
     value = json_string_literal(F.col("json")) if double_encode else F.col("json")
-    return messages.select("seq", F.lit(None).cast("string").alias("key"), value.alias("value"))
+    return messages.orderBy("seq").select("seq", F.lit(None).cast("string").alias("key"), value.alias("value"))
 
 
 def publish_events(spark: SparkSession, source, double_encode: bool = True) -> DataFrame:

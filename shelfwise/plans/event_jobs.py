@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
+from shelfwise.operators.sale_ids import sale_ids, sorted_by_slot
 from shelfwise.plans.analyst import orders_by_period
 from shelfwise.plans.events import replay
-from shelfwise.plans.refined import line_revenue
+from shelfwise.plans.refined import SALES_SUMMARY, SUMMARY_KEYS, add_up, line_revenue, summarise_sales
 from shelfwise.session import scratch_dir
 from shelfwise.sources.versioned import publish_tables
 from shelfwise.tables import DIMENSIONS, Tables, as_tables
@@ -34,20 +35,40 @@ def pending_events(t: Tables) -> DataFrame:
     return log.where(F.col("seq") > done)
 
 
-def event_changes(t: Tables) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
+# Kept beside the orders, so that a run need not search all of them.
+SALE_IDS, LAST_IDS = "sale_event_ids", "last_ids"
+# How rows are laid out when folders of a table are merged.
+MERGES = {SALE_IDS: sorted_by_slot, SALES_SUMMARY: add_up}
+
+
+def event_changes(t: Tables, summarise: bool = False) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
     """What replaying the pending events writes, and the folders that stay as they are.
 
     New orders, order lines and dead letters are added to their stored
     folders.  Products and stock are whole new tables.  Tables given as
-    DataFrames have no folders and are written in full.
+    DataFrames have no folders and are written in full.  A sales summary, if
+    there is one, takes in the new orders; with ``summarise`` one is begun.
     """
     r = replay(t.with_tables(event_log=pending_events(t)))
+    known = t.kept_with(SALE_IDS, "store_orders", "order_lines")
+    if known is not None:
+        r.use_order_index(known, t[LAST_IDS])
     progress = t["event_log"].agg(F.max("seq").alias("applied_through"))
     if t.get(PROGRESS) is not None:
         progress = progress.unionByName(t[PROGRESS].select("applied_through")).agg(
             F.max("applied_through").alias("applied_through"))
-    written, kept = {"products": r.products, "stock_levels": r.stock, PROGRESS: progress}, {}
-    added = {"store_orders": r.orders, "order_lines": r.order_lines, DEAD_LETTERS: r.dead_letters}
+    new_ids = sale_ids(r.orders)
+    written = {"products": r.products, "stock_levels": r.stock, PROGRESS: progress, LAST_IDS: r.last_ids}
+    added, kept = {"store_orders": r.orders, "order_lines": r.order_lines, DEAD_LETTERS: r.dead_letters}, {}
+    if known is None:
+        written[SALE_IDS] = sorted_by_slot(sale_ids(t["store_orders"]).unionByName(new_ids))
+    else:
+        added[SALE_IDS] = sorted_by_slot(new_ids)
+    if t.kept_with(SALES_SUMMARY, "store_orders", "order_lines") is not None:
+        added[SALES_SUMMARY] = summarise_sales(r.orders, r.order_lines)
+    elif summarise:
+        written[SALES_SUMMARY] = summarise_sales(t["store_orders"], t["order_lines"]).unionByName(
+            summarise_sales(r.orders, r.order_lines))
     for name in (*DIMENSIONS, *added):
         stored, rows = t.get(name), added.get(name)
         if stored is None:
@@ -67,17 +88,41 @@ def apply_event_log(spark: SparkSession, source, output_dir: str | None = None)
     All tables are published together as a new version of ``output_dir``,
     with ``event_dead_letters`` and ``event_progress``; a run that fails leaves
     readers with the previous version.  The order history is not copied: the
-    new version goes on using the source's files for it, so keep those.
+    new version goes on using the source's files for it, so keep those.  Nor
+    is it searched for repeated sales, except by the first run: the ids of all
+    sales are kept in ``sale_event_ids``.
     ``output_dir`` can be the source itself once it holds published versions.
     Returns the new stock table as written.  Storage errors fail the job;
     nothing is skipped silently.
     """
     t = as_tables(spark, source)
     out = output_for(t, output_dir, "event-apply")
-    publish_tables(spark, out, *event_changes(t))
+    publish_tables(spark, out, *event_changes(t), based_on=version_read(t, out), merges=MERGES)
     return Tables(spark, out)["stock_levels"]
 
 
+def update_sales_summary(spark: SparkSession, source, output_dir: str | None = None) -> DataFrame:
+    """Apply the event log and keep sales per UTC day, store and product up to date with it.
+
+    As ``apply_event_log``, with ``sales_summary`` as one more table.  The first
+    run sums up all stored lines; later ones, also of ``apply_event_log``, add
+    the new lines only, a late order to its own day.  Trend reports read the
+    summary instead of the lines.  Returns the rows whose product and store
+    exist; sales of a missing product show once it is created.
+    """
+    t = as_tables(spark, source)
+    out = output_for(t, output_dir, "sales-summary")
+    publish_tables(spark, out, *event_changes(t, summarise=True), based_on=version_read(t, out), merges=MERGES)
+    after = Tables(spark, out)
+    known = add_up(after[SALES_SUMMARY]).join(after["products"].select("product_id"), "product_id", "left_semi")
+    return known.join(after["stores"].select("store_id"), "store_id", "left_semi").select(*SUMMARY_KEYS, "orders", "units", "revenue")
+
+
+def version_read(t: Tables, out: str) -> int | None:
+    """The version that an update of ``out`` starts from, if the tables were read there."""
+    return t.version if out == t.path else None
+
+
 def output_for(t: Tables, output_dir: str | None, name: str) -> str:
     """The folder to publish to; plain source tables must not be mixed with published versions."""
     out = (output_dir or scratch_dir(t.spark, name)).rstrip("/")

@@ -20,6 +20,7 @@ come from ``operators.surrogate_keys``.  Nothing is applied row by row.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import lax_json as J
 from shelfwise.functions.text import clean_name
 from shelfwise.operators.floored_stock import CHUNK_SEQ_WIDTH, floored_stock_levels
+from shelfwise.operators.sale_ids import ids_like, sale_ids
 from shelfwise.operators.surrogate_keys import assign_sequential_ids, next_id_base
 from shelfwise.plans.refined import PRODUCT_DIMENSIONS
 from shelfwise.operators.lineage import materialize
@@ -156,11 +158,22 @@ def _fits_money(amount: Column) -> Column:
     return F.coalesce(F.round(amount, 2) < MONEY_LIMIT, F.lit(False))
 
 
+def _line_total(price: Column, quantity: Column) -> Column:
+    """Exact price * quantity, or null if it is far too large for a money column.
+
+    The whole quantity times a price with ten places has more digits than a
+    decimal holds, so its billions are multiplied apart.
+    """
+    billion = 10 ** 9
+    billions = F.call_function("div", quantity, F.lit(billion)).cast("decimal(10,0)")
+    large = (price * billions).try_cast("decimal(14,10)") * F.lit(Decimal(billion))
+    return (large + price * (quantity % billion).cast("decimal(9,0)")).try_cast("decimal(20,10)")
+
+
 def _order_total(items: Column) -> Column:
-    """Exact sum of price * quantity over the items (0 for an empty list)."""
+    """Exact sum of price * quantity over the items (0 for an empty list); null if one is far too large."""
     zero = F.lit(0).cast("decimal(38,10)")
-    return F.aggregate(items, zero, lambda acc, x: (acc + x.price * x.quantity.try_cast("decimal(12,0)"))
-                       .cast("decimal(38,10)"))
+    return F.aggregate(items, zero, lambda acc, x: (acc + _line_total(x.price, x.quantity)).cast("decimal(38,10)"))
 
 
 SALE_COLUMNS = ["seq", "event_id", "ts", "store_id", "items"]
@@ -188,6 +201,18 @@ class EventReplay:
         self._stock_id_base: Column | None = None
         self._product_rows: DataFrame | None = None
         self._product_id_base: Column | None = None
+        self._sale_ids: DataFrame | None = None
+        self._last_ids: DataFrame | None = None
+
+    def use_order_index(self, known_ids: DataFrame, last: DataFrame) -> None:
+        """Look for repeated sales in ``known_ids`` (see ``operators.sale_ids``) instead of the stored orders,
+        and number new orders and lines after ``last(table_name, last_id)``, whose largest ids count."""
+        self._sale_ids, self._last_ids = known_ids, last
+
+    def _last_stored_id(self, table: str, column: str) -> Column:
+        if self._last_ids is None:
+            return next_id_base(self.t[table], column)
+        return next_id_base(self._last_ids.where(F.col("table_name") == table), "last_id")
 
     def use_product_rows(self, rows: DataFrame, id_base: Column) -> None:
         """Read stored products only from ``rows`` (at least every product the log
@@ -352,12 +377,8 @@ class EventReplay:
         first = (self._sales_c.where("accepted")
                  .groupBy("event_id").agg(F.min_by(F.struct(*SALE_COLUMNS, "_total"), "seq").alias("s"))
                  .select("s.*"))
-        # Only canonical integer text can equal an event id written as text, so
-        # stored ids of another form (UUIDs of older orders) are dropped before
-        # the shuffle.
-        stored = (self.t["store_orders"].select(F.col("source_event_id").alias("_sid"))
-                  .where(F.col("_sid").rlike(r"^(0|-?[1-9][0-9]*)$")))
-        return first.join(stored, F.col("event_id").cast("string") == F.col("_sid"), "left_anti")
+        stored = sale_ids(self.t["store_orders"]) if self._sale_ids is None else ids_like(self._sale_ids, first)
+        return first.join(stored, "event_id", "left_anti")
 
     @property
     def accepted_sales(self) -> DataFrame:
@@ -366,7 +387,7 @@ class EventReplay:
     @cached_property
     def _orders_numbered(self) -> DataFrame:
         return materialize(assign_sequential_ids(self._accepted, ["seq"], "order_id",
-                                                 next_id_base(self.t["store_orders"], "order_id")))
+                                                 self._last_stored_id("store_orders", "order_id")))
 
     @property
     def orders(self) -> DataFrame:
@@ -374,6 +395,15 @@ class EventReplay:
             "order_id", F.col("event_id").cast("string").alias("source_event_id"), "store_id",
             F.round("_total", 2).cast("decimal(10,2)").alias("order_price"), F.col("ts").alias("order_date"))
 
+    @property
+    def last_ids(self) -> DataFrame:
+        """``table_name`` and ``last_id``, the largest id, of orders and order lines after the events."""
+        found = []
+        for table, column, rows in (("store_orders", "order_id", self.orders), ("order_lines", "item_id", self.order_lines)):
+            found.append(rows.agg(F.greatest(F.max(column), self._last_stored_id(table, column)).alias("last_id"))
+                         .select(F.lit(table).alias("table_name"), "last_id"))
+        return found[0].unionByName(found[1])
+
     @cached_property
     def _exploded(self) -> DataFrame:
         return self._orders_numbered.select("order_id", "seq", "ts", "store_id",
@@ -382,7 +412,7 @@ class EventReplay:
     @cached_property
     def order_lines(self) -> DataFrame:
         lines = materialize(assign_sequential_ids(self._exploded, ["seq", "pos"], "item_id",
-                                                  next_id_base(self.t["order_lines"], "item_id")))
+                                                  self._last_stored_id("order_lines", "item_id")))
         return lines.select("item_id", F.col("item.product_id").alias("product_id"),
                             F.round("item.price", 2).cast("decimal(10,2)").alias("item_price"), "order_id",
                             F.col("item.quantity").alias("quantity"), self.ingest.alias("created_at"))

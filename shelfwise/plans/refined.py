@@ -104,17 +104,44 @@ def sales_lines(t: Tables, dimensions: str = "left") -> DataFrame:
     return _with_dimension_names(t, df, dimensions).withColumn("revenue", line_revenue())
 
 
+# Sales per day, store and product, kept beside the orders by the jobs that add some.
+SALES_SUMMARY = "sales_summary"
+SUMMARY_KEYS = ["sales_day", "store_id", "product_id"]
+
+
+def add_up(summary: DataFrame) -> DataFrame:
+    """One row per day, store and product.  Every order lies in one part of a summary, so orders add up too."""
+    return summary.groupBy(*SUMMARY_KEYS).agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+                                              F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+
+
+def summarise_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders, units and revenue per day, store and product of these orders' lines.
+
+    Lines are summed per order first: an order with several lines of one
+    product counts once.
+    """
+    per_order = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
+    dated = orders.select("order_id", "store_id", calendar.day(F.col("order_date")).alias("sales_day"))
+    return add_up(per_order.join(dated, "order_id").withColumn("orders", F.lit(1).cast("bigint")))
+
+
 def sales_sums(t: Tables, period: Column, dimensions: str | None = "left") -> DataFrame:
     """Units (``quantity``) and ``revenue`` per product, store and ``period`` of the order date, with names.
 
     Lines are summed before products are joined, so a best-selling product
-    is one row per store and period there, not a hot join key.  Dimensions as
-    in ``sales_lines``; None leaves their names out.
+    is one row per store and period there, not a hot join key.  With a kept
+    sales summary no lines are read.  Dimensions as in ``sales_lines``; None
+    leaves their names out.
     """
-    lines = t["order_lines"].select("order_id", "product_id", "item_price", "quantity")
-    orders = t["store_orders"].select("order_id", "store_id", period.alias("period"))
-    sums = (lines.join(orders, "order_id").groupBy("product_id", "store_id", "period")
-            .agg(F.sum("quantity").alias("quantity"), F.sum(line_revenue()).alias("revenue")))
+    summary = t.kept_with(SALES_SUMMARY, "store_orders", "order_lines")
+    if summary is None:
+        lines = t["order_lines"].select("order_id", "product_id", F.col("quantity").alias("units"), line_revenue().alias("revenue"))
+        sold = lines.join(t["store_orders"].select("order_id", "store_id", period.alias("period")), "order_id")
+    else:
+        sold = summary.withColumn("order_date", F.col("sales_day").cast("timestamp")).withColumn("period", period)
+    sums = sold.groupBy("product_id", "store_id", "period").agg(F.sum("units").alias("quantity"),
+                                                                F.sum("revenue").alias("revenue"))
     products = t["products"].select("product_id", "product_name", "brand_id", "category_id",
                                     "colour_id", "size_id", "gender_id")
     df = sums.join(products, "product_id").join(t.dim("stores").select("store_id", "store_name", "city"), "store_id")

@@ -1,7 +1,10 @@
-"""Tables that a job may find or not."""
+"""Tables and folders that a job may find or not, and files of which only some have to change."""
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,3 +21,55 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+
+
+def rename_unless_taken(spark: SparkSession, folder: str, name: str) -> bool:
+    """Rename a folder within its parent in one step; False if another has the name already.
+
+    Safe against writers at the same time on file systems that rename
+    atomically, such as HDFS.
+    """
+    fs = spark._jvm.org.apache.hadoop.fs
+    parent = folder.rsplit("/", 1)[0]
+    options = spark.sparkContext._gateway.new_array(fs.Options.Rename, 0)
+    try:
+        fs.FileContext.getFileContext(spark._jsc.hadoopConfiguration()).rename(
+            fs.Path(folder), fs.Path(f"{parent}/{name}"), options)
+    except Exception:
+        if name not in child_names(spark, parent):
+            raise
+        return False
+    return True
+
+
+def plain_path(path: str) -> str:
+    """A path without its scheme and host, which Spark writes in several ways."""
+    return unquote(re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", path))
+
+
+def split_by_keys(table: DataFrame, folders: list[str], keys: DataFrame) -> tuple[list[str], list[str]]:
+    """The files of a stored table that hold rows with one of ``keys``, and the folders and files that hold none.
+
+    Only file names reach the Spark driver.
+    """
+    found = (table.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+             .select("file_path").distinct().collect())
+    hit = {plain_path(row.file_path) for row in found}
+    changed, others = [], []
+    files = table.inputFiles()
+    for folder in folders:
+        place = plain_path(folder)
+        own = [f for f in files if plain_path(f) == place or plain_path(f).startswith(place + "/")]
+        if hit.isdisjoint(map(plain_path, own)):
+            others.append(folder)
+        else:
+            changed += [f for f in own if plain_path(f) in hit]
+            others += [f for f in own if plain_path(f) not in hit]
+    return changed, others

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import apply_required_conf
 from shelfwise.sources.stored import read_if_present
-from shelfwise.sources.versioned import published_folders
+from shelfwise.sources.versioned import current_version, published_folders
 
 DIMENSIONS = ("brands", "categories", "colours", "sizes", "genders", "stores")
 STAGING = DIMENSIONS + ("products", "stock_levels", "store_orders", "order_lines")
@@ -31,7 +31,9 @@ class Tables:
         self.path: str | None = source.rstrip("/") if isinstance(source, str) else None
         self._given: dict[str, DataFrame] = {} if isinstance(source, str) else dict(source)
         self._read: dict[str, DataFrame] = {}
-        self._published = None if self.path is None else published_folders(spark, self.path)
+        # The version read, 0 for plain tables.
+        self.version = 0 if self.path is None else current_version(spark, self.path)
+        self._published = published_folders(spark, self.path, self.version) if self.version else None
 
     @property
     def is_published(self) -> bool:
@@ -60,10 +62,15 @@ class Tables:
             return self[name] if name in self._given or self.folders(name) else None
         return None if self.path is None else read_if_present(self.spark, self.folders(name)[0])
 
+    def kept_with(self, name: str, *sources: str) -> DataFrame | None:
+        """A published table that is kept up to date with ``sources``; None without one, or if a source was replaced here."""
+        current = self.is_published and all(self.folders(source) for source in sources)
+        return self.get(name) if current else None
+
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A copy in which some tables are replaced by the given DataFrames."""
         copy = Tables(self.spark, {**self._given, **frames})
-        copy.path, copy._published, copy._read = self.path, self._published, dict(self._read)
+        copy.path, copy.version, copy._published, copy._read = self.path, self.version, self._published, dict(self._read)
         return copy
 
     def dim(self, name: str) -> DataFrame:

@@ -40,6 +40,11 @@ def lax_money(v):
     return d.quantize(Decimal("1e-10"), rounding=ROUND_HALF_UP)
 
 
+def unix_time(number):
+    seconds = Decimal(number) / (1000 if abs(Decimal(number)) > 20_000_000_000 else 1)
+    return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=float(seconds))
+
+
 def lax_ts(v):
     if isinstance(v, str):
         s = v.strip()
@@ -47,12 +52,12 @@ def lax_ts(v):
             t = dt.datetime.fromisoformat(s.replace("z", "Z"))
             return (t.replace(tzinfo=UTC) if t.tzinfo is None else t.astimezone(UTC)).replace(tzinfo=None)
         if NUM_TEXT.match(s):
-            return dt.datetime.fromtimestamp(float(s), UTC).replace(tzinfo=None)
+            return unix_time(s)
         return BAD
     if isinstance(v, bool) or v is None:
         return BAD
     if isinstance(v, (int, Decimal)):
-        return dt.datetime.fromtimestamp(float(v), UTC).replace(tzinfo=None)
+        return unix_time(v)
     return BAD
 
 

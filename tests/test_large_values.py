@@ -4,8 +4,9 @@ import json
 
 import pytest
 
+from shelfwise.operators.lineage import materialize
 from shelfwise.operators.surrogate_keys import assign_sequential_ids
-from shelfwise.plans import catalogue, event_jobs, events
+from shelfwise.plans import catalogue, event_io, event_jobs, events
 from shelfwise.plans.event_io import explode_batches
 from shelfwise.sources.delimited import read_text_table, write_text_table
 from shelfwise.sources.stored import read_if_present
@@ -26,12 +27,30 @@ def replayed(spark, messages):
 
 def test_a_bad_message_becomes_a_dead_letter_and_changes_nothing_else(spark):
     good = [sale(100, [(1, 10.0, 2)]), restock(200, 4)]
-    bad = [sale(101, [(1, 10.0, 1)], ts=20240101120000), json.dumps(sale(102, [(1, 10.0, 1)])) + " {}"]
+    bad = [sale(101, [(1, 10.0, 1)], ts=10**18), json.dumps(sale(102, [(1, 10.0, 1)])) + " {}"]
     clean, mixed = replayed(spark, good), replayed(spark, [good[0], *bad, good[1]])
     assert [r.amount for r in mixed.stock.collect()] == [r.amount for r in clean.stock.collect()] == [7]
     assert {(r.seq, r.error_class) for r in mixed.dead_letters.collect()} == {(2, "validation"), (3, "malformed_json")}
 
 
+def test_large_quantities_of_cheap_goods_are_sold(spark):
+    cheap, dear = sale(1, [(1, 0.00001, 2 * 10**12), (2, "0.0000000001", 9 * 10**17)]), sale(2, [(1, 1, 10**9), (1, 1, 9 * 10**18)])
+    result = replayed(spark, [cheap, dear, sale(3, [(1, "99999999.994", 1)]), sale(4, [(1, "0.1", 10**9)])])
+    assert [(r.source_event_id, str(r.order_price)) for r in result.orders.orderBy("order_id").collect()] == [
+        ("3", "99999999.99")]
+    result = replayed(spark, [sale(1, [(1, 0.00001, 2 * 10**12), (2, "0.0000000001", 9 * 10**16)])])
+    assert [str(r.order_price) for r in result.orders.collect()] == ["29000000.00"]
+
+
+def test_published_prices_keep_their_digits(spark):
+    messages = [sale(3, [(1, "12345678.1234567891", 1)]), restock(2, 4), sale(1, [(1, 0.1, 1)])]
+    log = spark.createDataFrame([(i, json.dumps(m)) for i, m in enumerate(messages)], "seq bigint, value string")
+    published = events.decode(materialize(event_io.event_messages(events.decode(log.repartition(3)))).drop("key"))
+    assert [r.seq for r in event_io.event_messages(events.decode(log)).collect()] == [0, 1, 2]
+    prices = {r.seq: str(r["items"][0].price) for r in events.sales_checked(published).collect()}
+    assert prices == {0: "12345678.1234567891", 2: "0.1000000000"}
+
+
 def test_huge_restocks_are_summed_exactly(spark):
     half = 5 * 10**18
     count = {"event_id": 9, "event_type": "stock_update", "timestamp": "2026-07-01T12:00:00Z", "store_id": 1,
