@@ -19,7 +19,7 @@ INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FLOAT_KINDS = ("DOUBLE", "FLOAT")
 
 # ISO 8601 date and time, 'T' or space between, optional fraction and offset.
-ISO_TIMESTAMP = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+ISO_TIMESTAMP = (r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
                  r"([Zz]|[+-][0-9]{2}:?[0-9]{2})?$")
 
 
@@ -84,13 +84,11 @@ def lax_decimal(leaf: Column, precision: int = 24, scale: int = 10) -> Column:
 def lax_timestamp(leaf: Column) -> Column:
     """ISO 8601 text (no offset means UTC) or Unix time in seconds or milliseconds (a number or numeric text)."""
     text = _text(leaf)
-    number = text.try_cast("decimal(38,9)")
-    seconds = (F.when(F.abs(number) > LARGEST_SECONDS, number.try_cast("decimal(24,6)") * F.lit(Decimal("0.001")))
-               .otherwise(number)).try_cast("decimal(20,6)")
-    in_range = (seconds >= FIRST_SECOND) & (seconds < END_SECOND)
-    found = (F.when(text.rlike(ISO_TIMESTAMP), F.upper(text).try_cast("timestamp"))
-             .when(text.rlike(FINITE_NUMBER) & in_range, F.timestamp_seconds(seconds)))
-    return F.when(F.year(found).between(1, 9999), found)
+    number = text.try_cast("decimal(27,9)")
+    unit = F.when(F.abs(number) > LARGEST_SECONDS, Decimal("0.001")).otherwise(Decimal("1.000"))
+    seconds = (number * unit).try_cast("decimal(20,6)")
+    return (F.when(text.rlike(ISO_TIMESTAMP), F.upper(text).try_cast("timestamp"))
+            .when((seconds >= FIRST_SECOND) & (seconds < END_SECOND), F.timestamp_seconds(seconds)))
 
 
 def lax_string(leaf: Column) -> Column:
