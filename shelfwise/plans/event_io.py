@@ -53,7 +53,8 @@ def publish_events(spark: SparkSession, source, double_encode: bool = True) -> D
     or as text; reading the messages back with ``decode`` gives the same
     typed events.
     """
-    return event_messages(decode(as_tables(spark, source)["event_log"]), double_encode)
+    # Parsed and written out in one stage, the code would be too large to compile.
+    return event_messages(materialize(decode(as_tables(spark, source)["event_log"])), double_encode)
 
 
 def explode_batches(bodies: DataFrame) -> DataFrame:
