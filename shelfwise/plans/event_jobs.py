@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
+from shelfwise.operators.lineage import materialize
 from shelfwise.operators.sale_ids import sale_ids, sorted_by_slot
 from shelfwise.plans.analyst import orders_by_period
 from shelfwise.plans.events import replay
@@ -142,6 +143,37 @@ def dead_letter_summary(spark: SparkSession, source) -> DataFrame:
             .orderBy("error_class", "event_type"))
 
 
+def ignored_sales(spark: SparkSession, source) -> DataFrame:
+    """Valid sales that were ignored because their event id was taken, and the order that holds the id.
+
+    ``same_sale`` tells a harmless copy (same store, moment and lines) from
+    another sale, whose revenue is missing from the orders.  Of several
+    stored orders with the id, that with the smallest order_id counts.
+    """
+    t = as_tables(spark, source)
+    r = replay(t)
+    ignored = materialize(r.ignored_sales.withColumn("source_event_id", F.col("event_id").cast("string")))
+    columns = ["source_event_id", "order_id", F.col("store_id").alias("order_store"), "order_date"]
+    orders = (t["store_orders"].select(F.lit(False).alias("added"), *columns)
+              .unionByName(r.orders.select(F.lit(True).alias("added"), *columns)))
+    holders = materialize(orders.join(ignored.select("source_event_id").distinct(), "source_event_id", "left_semi")
+                          .groupBy("source_event_id").agg(F.min(F.struct("added", "order_id", "order_store", "order_date")).alias("o"))
+                          .select("source_event_id", "o.*"))
+    columns = ["order_id", "product_id", "quantity", "item_price"]
+    lines = (t["order_lines"].select(*columns).unionByName(r.order_lines.select(*columns))
+             .join(holders.select("order_id"), "order_id", "left_semi")
+             .groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct(*columns[1:]))).alias("lines")))
+    items = F.sort_array(F.transform("items", lambda item: F.struct(
+        item.product_id.alias("product_id"), item.quantity.alias("quantity"),
+        F.round(item.price, 2).cast("decimal(10,2)").alias("item_price"))))
+    same_lines = F.when(F.col("lines").isNull(), F.size("items") == 0).otherwise(F.col("lines") == items)
+    return (ignored.join(holders, "source_event_id").join(lines, "order_id", "left")
+            .select("seq", "event_id", "order_id", F.round("total", 2).cast("decimal(38,2)").alias("sale_total"),
+                    F.coalesce((F.col("store_id") == F.col("order_store")) & (F.col("ts") == F.col("order_date")) & same_lines,
+                               F.lit(False)).alias("same_sale"))
+            .orderBy("seq"))
+
+
 def restock_frequency(spark: SparkSession, source) -> DataFrame:
     """Products by how often they were restocked (every applied restock message counts)."""
     r = replay(as_tables(spark, source))

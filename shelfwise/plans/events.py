@@ -384,6 +384,12 @@ class EventReplay:
     def accepted_sales(self) -> DataFrame:
         return self._accepted.select(*SALE_COLUMNS)
 
+    @property
+    def ignored_sales(self) -> DataFrame:
+        """Sales that pass every check but whose event id was taken, with their exact ``total``."""
+        return (self._sales_c.where("accepted").join(self._orders_numbered.select("seq"), "seq", "left_anti")
+                .select(*SALE_COLUMNS, F.col("_total").alias("total")))
+
     @cached_property
     def _orders_numbered(self) -> DataFrame:
         return materialize(assign_sequential_ids(self._accepted, ["seq"], "order_id",
