@@ -30,6 +30,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.lineage import materialize
+
 CHUNK_SEQ_WIDTH = 250_000
 
 # Running sums ignore resets and the floor, so they can leave the bigint range
@@ -53,7 +55,7 @@ def _prefix_maps(df: DataFrame, part: list[str], order: list[str], a: str, reset
 
 
 def _stored(level: str) -> F.Column:
-    """A level as the stock table stores it; one too large for it is shown as the largest number it holds."""
+    """A level as the stock table stores it."""
     return F.least(F.col(level), F.lit(LARGEST_STORED).cast(EXACT)).cast("bigint")
 
 
@@ -68,15 +70,18 @@ def floored_stock_levels(movements: DataFrame, opening: DataFrame, keys: list[st
     ``movements`` has the key columns, ``seq`` and ``pos`` (arrival order) and
     ``delta``/``set_to`` (exactly one non-null).  ``opening`` has the key
     columns and ``amount``, the stored amount before the first movement (it
-    may be negative; a key without a row starts at 0).  Returns the movement
-    rows with ``amount_before`` and ``amount_after``.
+    may be negative; a key without a row starts at 0).  Movements marked in a
+    column ``full`` fill the stock to the largest number.  Returns the movement
+    rows with ``amount_before``, ``amount_after`` and ``too_large``, whether
+    the exact level does not fit its column.
     """
     order = ["seq", "pos"]
+    full = F.col("full") if "full" in movements.columns else F.lit(False)
     m = (movements
          .withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk_width)))
          .withColumn("_a", F.coalesce(F.col("delta"), F.lit(0)).cast(EXACT))
-         .withColumn("_reset", F.col("set_to").isNotNull())
-         .withColumn("_b", F.when(F.col("_reset"), F.greatest(F.col("set_to"), F.lit(0))).otherwise(F.lit(0))
+         .withColumn("_reset", F.col("set_to").isNotNull() | full)
+         .withColumn("_b", F.when(full, F.lit(LARGEST_STORED)).when(F.col("_reset"), F.greatest(F.col("set_to"), F.lit(0))).otherwise(F.lit(0))
                      .cast(EXACT)))
     # 1. Within each (key, chunk): the map from the chunk's entering amount to each row's amount.
     m = _prefix_maps(m, keys + ["_chunk"], order, "_a", "_reset", "_b", "_loc")
@@ -96,8 +101,28 @@ def floored_stock_levels(movements: DataFrame, opening: DataFrame, keys: list[st
     # 4. Feed the entering amount back into every row of its chunk.
     rows = m.join(chunks.select(*keys, "_chunk", "_x_in"), keys + ["_chunk"])
     after = _apply(F.col("_x_in"), F.col("_locA"), F.col("_locB"))
-    rows = rows.withColumn("_after", after.cast(EXACT)).withColumn("amount_after", _stored("_after"))
+    rows = rows.withColumn("_after", after.cast(EXACT)).withColumn("amount_after", _stored("_after")) \
+        .withColumn("too_large", F.col("_after") > F.lit(LARGEST_STORED))
     wrow = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     rows = rows.withColumn("amount_before",
                            F.coalesce(F.lag("amount_after").over(wrow), _stored("_x_in")))
     return rows.drop("_chunk", "_a", "_reset", "_b", "_locA", "_locB", "_x_in", "_after")
+
+
+def capped_stock_levels(movements: DataFrame, opening: DataFrame, keys: list[str],
+                        chunk_width: int = CHUNK_SEQ_WIDTH) -> DataFrame:
+    """As ``floored_stock_levels``, where a level too large for its column becomes the largest number and goes on from there.
+
+    The first such movement of each key is turned into one that fills the
+    stock, and the levels are worked out again, until all fit.  Real stock
+    needs one pass.
+    """
+    place = [*keys, "seq", "pos"]
+    marked = movements.withColumn("full", F.lit(False))
+    while True:
+        levels = materialize(floored_stock_levels(marked, opening, keys, chunk_width))
+        above = levels.where("too_large")
+        if above.isEmpty():
+            return levels.drop("full", "too_large")
+        first = above.groupBy(*keys).agg(F.min(F.struct("seq", "pos")).alias("first")).select(*keys, "first.*", F.lit(True).alias("now"))
+        marked = marked.join(first, place, "left").withColumn("full", F.col("full") | F.col("now").isNotNull()).drop("now")

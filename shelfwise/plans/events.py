@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import lax_json as J
 from shelfwise.functions.text import clean_name
-from shelfwise.operators.floored_stock import CHUNK_SEQ_WIDTH, floored_stock_levels
+from shelfwise.operators.floored_stock import CHUNK_SEQ_WIDTH, capped_stock_levels
 from shelfwise.operators.sale_ids import ids_like, sale_ids
 from shelfwise.operators.surrogate_keys import assign_sequential_ids, next_id_base
 from shelfwise.plans.refined import PRODUCT_DIMENSIONS
@@ -474,9 +474,8 @@ class EventReplay:
         """Every movement with amount_before and amount_after."""
         stock = self._stored_stock()
         opening = stock.groupBy(*STOCK_KEYS).agg(F.max_by("amount", "inventory_id").alias("amount"))
-        levels = floored_stock_levels(self.movements, opening, STOCK_KEYS, self.chunk_width)
-        return materialize(levels.select("store_id", "product_id", "seq", "pos", "ts", "amount_before",
-                                         "amount_after", "delta", "set_to", "kind"))
+        levels = capped_stock_levels(self.movements, opening, STOCK_KEYS, self.chunk_width)
+        return levels.select("store_id", "product_id", "seq", "pos", "ts", "amount_before", "amount_after", "delta", "set_to", "kind")
 
     @cached_property
     def _finals(self) -> DataFrame:

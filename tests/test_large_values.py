@@ -51,14 +51,14 @@ def test_published_prices_keep_their_digits(spark):
     assert prices == {0: "12345678.1234567891", 2: "0.1000000000"}
 
 
-def test_huge_restocks_are_summed_exactly(spark):
+def test_huge_restocks_fill_the_stock_to_the_largest_number(spark):
     half = 5 * 10**18
     count = {"event_id": 9, "event_type": "stock_update", "timestamp": "2026-07-01T12:00:00Z", "store_id": 1,
              "product_id": 1, "quantity_change": 0, "stock_after_event": 3}
     shrinkage = {**restock(3, -half), "event_type": "stock_update"}
     history = replayed(spark, [restock(1, half), restock(2, half), shrinkage, count]).history
     levels = [r.amount_after for r in history.orderBy("seq").collect()]
-    assert levels == [half + 5, 2**63 - 1, half + 5, 3]
+    assert levels == [half + 5, 2**63 - 1, 2**63 - 1 - half, 3]
 
 
 def test_late_events_count_on_their_own_day(spark):
