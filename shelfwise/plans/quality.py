@@ -8,8 +8,9 @@ are aggregated before they meet the orders.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_ITEMS_SQL, REFINED_ORDERS_SQL,
@@ -147,58 +148,48 @@ FOREIGN_KEYS = (
 )
 
 
-def check_constraints(spark: SparkSession, source) -> DataFrame:
-    """Violations of every declared rule: non-null, keys, uniqueness, checks, lengths, references.
+def row_rules(table: str, columns: Iterable[str]) -> dict[str, Column]:
+    """The rules that a row of a table keeps or breaks by itself, as conditions that hold for a breach."""
+    rules = {f"{table}.{c}.not_null": F.col(c).isNull() for c in columns if (table, c) not in NOT_NULL_EXEMPT}
+    rules |= {f"{table}.{c}.ge_0": F.col(c) < 0 for name, c in NON_NEGATIVE if name == table}
+    return rules | {f"{table}.{c}.max_len": F.char_length(c) > n for name, c, n in MAX_LENGTHS if name == table}
 
-    Row-level rules of one table are counted in a single pass over it;
-    key rules need one aggregate per key and one anti join per reference.
-    """
-    t = as_tables(spark, source)
-    results: list[DataFrame] = []
 
-    def one_row(df: DataFrame, rules: dict) -> DataFrame:
-        counts = df.agg(*[F.count_if(cond).cast("bigint").alias(f"c{i}") for i, cond in enumerate(rules.values())])
+def row_violations(t: Tables) -> DataFrame:
+    """Breaches of each row rule, in a single pass over each table."""
+    def counted(table: str) -> DataFrame:
+        rules = row_rules(table, t[table].columns)
+        counts = t[table].agg(*[F.count_if(breach).cast("bigint").alias(f"c{i}") for i, breach in enumerate(rules.values())])
         stack = ", ".join(f"'{name}', c{i}" for i, name in enumerate(rules))
         return counts.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)")
 
-    for table in STAGING:
-        df = t[table]
-        rules = {}
-        for column in df.columns:
-            if (table, column) not in NOT_NULL_EXEMPT:
-                rules[f"{table}.{column}.not_null"] = F.col(column).isNull()
-        for tab, column in NON_NEGATIVE:
-            if tab == table:
-                rules[f"{table}.{column}.ge_0"] = F.col(column) < 0
-        for tab, column, n in MAX_LENGTHS:
-            if tab == table:
-                rules[f"{table}.{column}.max_len"] = F.char_length(column) > n
-        results.append(one_row(df, rules))
-
-    def repeated(df: DataFrame, keys: list[str], rule: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, map(counted, STAGING))
+
+
+def key_violations(t: Tables) -> DataFrame:
+    """Repeated keys and missing parents: one aggregate per key and one anti join per reference, over key columns only."""
+    def repeated(table: str, keys: list[str], rule: str) -> DataFrame:
         # SQL uniqueness ignores keys holding a null.
-        keyed = F.lit(True)
-        for k in keys:
-            keyed = keyed & F.col(k).isNotNull()
-        groups = df.where(keyed).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        return groups.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("violations")) \
-            .select(F.lit(rule).alias("rule"), "violations")
-
-    for table in STAGING:
-        first = t[table].columns[0]
-        results.append(repeated(t[table].select(first), [first], f"{table}.pk"))
-    for rule, table, keys in UNIQUE_KEYS:
-        results.append(repeated(t[table].select(*keys), keys, rule))
-    for table, column, parent in FOREIGN_KEYS:
-        pkey = t[parent].columns[0]
-        missing = (t[table].select(column).where(F.col(column).isNotNull())
-                   .join(t[parent].select(F.col(pkey).alias(column)), column, "left_anti"))
-        results.append(missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-                       .select(F.lit(f"{table}.{column}.fk").alias("rule"), "violations"))
-    out = results[0]
-    for part in results[1:]:
-        out = out.unionByName(part)
-    return out.orderBy("rule")
+        groups = t[table].select(*keys).dropna().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        violations = F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint")
+        return groups.agg(violations.alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+
+    def missing(table: str, column: str, parent: str) -> DataFrame:
+        known = t[parent].select(F.col(t[parent].columns[0]).alias(column))
+        children = t[table].select(column).where(F.col(column).isNotNull()).join(known, column, "left_anti")
+        return (children.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+                .select(F.lit(f"{table}.{column}.fk").alias("rule"), "violations"))
+
+    results = [repeated(table, t[table].columns[:1], f"{table}.pk") for table in STAGING]
+    results += [repeated(table, keys, rule) for rule, table, keys in UNIQUE_KEYS]
+    results += [missing(*reference) for reference in FOREIGN_KEYS]
+    return reduce(DataFrame.unionByName, results)
+
+
+def check_constraints(spark: SparkSession, source) -> DataFrame:
+    """Violations of every declared rule: non-null, keys, uniqueness, checks, lengths, references."""
+    t = as_tables(spark, source)
+    return row_violations(t).unionByName(key_violations(t)).orderBy("rule")
 
 
 def lookup_by_business_key(spark: SparkSession, source, product_codes: list[int] | None = None,

@@ -110,9 +110,13 @@ SUMMARY_KEYS = ["sales_day", "store_id", "product_id"]
 
 
 def add_up(summary: DataFrame) -> DataFrame:
-    """One row per day, store and product.  Every order lies in one part of a summary, so orders add up too."""
-    return summary.groupBy(*SUMMARY_KEYS).agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+    """One row per day, store and product.  Every order lies in one part of a summary, so orders add up too.
+
+    Deleted orders are parts with negative numbers; rows that they cancel out drop out.
+    """
+    sums = summary.groupBy(*SUMMARY_KEYS).agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"),
                                               F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    return sums.where("orders != 0 or units != 0 or revenue != 0")
 
 
 def summarise_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -136,12 +140,14 @@ def sales_sums(t: Tables, period: Column, dimensions: str | None = "left") -> Da
     """
     summary = t.kept_with(SALES_SUMMARY, "store_orders", "order_lines")
     if summary is None:
-        lines = t["order_lines"].select("order_id", "product_id", F.col("quantity").alias("units"), line_revenue().alias("revenue"))
+        lines = t["order_lines"].select("order_id", "product_id", F.col("quantity").alias("units"), line_revenue().alias("revenue"),
+                                        F.lit(1).alias("orders"))
         sold = lines.join(t["store_orders"].select("order_id", "store_id", period.alias("period")), "order_id")
     else:
         sold = summary.withColumn("order_date", F.col("sales_day").cast("timestamp")).withColumn("period", period)
-    sums = sold.groupBy("product_id", "store_id", "period").agg(F.sum("units").alias("quantity"),
-                                                                F.sum("revenue").alias("revenue"))
+    sums = (sold.groupBy("product_id", "store_id", "period")
+            .agg(F.sum("units").alias("quantity"), F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+            .where("orders > 0").drop("orders"))  # a summary's deleted sales add up to none
     products = t["products"].select("product_id", "product_name", "brand_id", "category_id",
                                     "colour_id", "size_id", "gender_id")
     df = sums.join(products, "product_id").join(t.dim("stores").select("store_id", "store_name", "city"), "store_id")

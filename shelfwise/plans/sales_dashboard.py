@@ -20,7 +20,8 @@ from shelfwise.functions.numbers import rounded_ratio
 from shelfwise.functions.patterns import MATCH_ALL, all_of, like
 from shelfwise.functions.sketches import sketch_distinct
 from shelfwise.functions import stock_status
-from shelfwise.plans.refined import (inventory_enriched_frame, products_with_dimensions, sales_lines, sales_sums)
+from shelfwise.plans.refined import (inventory_enriched_frame, line_revenue, products_with_dimensions, sales_lines,
+                                     sales_sums)
 from shelfwise.tables import Tables, as_tables
 
 MONEY = "decimal(38,2)"
@@ -93,28 +94,46 @@ def sales_filter_options(spark: SparkSession, source, category: str = MATCH_ALL)
             .orderBy("facet", F.when(order == 0, F.col("label")), F.desc(F.when(order == 1, F.col("label")))))
 
 
-def _kpis(lines: DataFrame, distinct_fn) -> DataFrame:
-    revenue = F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY)
-    orders = distinct_fn("order_id")
-    agg = lines.agg(revenue.alias("total_revenue_sek"),
-                    F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_units_sold"),
-                    orders.cast("bigint").alias("total_orders"),
-                    distinct_fn("product_id").cast("bigint").alias("distinct_products"))
+def _with_average(kpis: DataFrame) -> DataFrame:
     cents = (F.col("total_revenue_sek") * 100).cast("decimal(38,0)")
     avg = F.when(F.col("total_orders") > 0, rounded_ratio(cents, F.col("total_orders"))).otherwise(F.lit(0))
-    return agg.withColumn("avg_order_value_sek", avg.cast(MONEY))
+    return kpis.withColumn("avg_order_value_sek", avg.cast(MONEY))
+
+
+def _total(col: str, kind: str) -> F.Column:
+    return F.coalesce(F.sum(col), F.lit(0)).cast(kind)
 
 
 def sales_kpis(spark: SparkSession, source, filters: SalesFilters = DEFAULT_FILTERS) -> DataFrame:
-    """Revenue, units, orders, distinct products and average order value."""
-    lines = filtered_sales_frame(as_tables(spark, source), filters)
-    return _kpis(lines, F.count_distinct)
+    """Revenue, units, orders, distinct products and average order value.
+
+    The join with the orders comes last, so each order's lines lie together
+    and the first of them stands for the order.  Summing per product then
+    leaves one row per product: both counts are exact, and neither order ids
+    nor copies of the lines are shuffled for them.
+    """
+    t = as_tables(spark, source)
+    products = products_with_dimensions(t, how="inner").select(
+        "product_id", "product_name", "category_name", "gender_name", "size_name", "colour_name")
+    orders = (t["store_orders"].select("order_id", "store_id")
+              .join(t.dim("stores").select("store_id", "store_name"), "store_id"))
+    lines = (t["order_lines"].select("order_id", "product_id", "quantity", line_revenue().alias("revenue"))
+             .join(products, "product_id").join(orders, "order_id").where(filters.condition()))
+    in_order = F.row_number().over(Window.partitionBy("order_id").orderBy("order_id"))
+    per_product = (lines.select("product_id", "quantity", "revenue", (in_order == 1).alias("starts_order"))
+                   .groupBy("product_id").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
+                                              F.count_if("starts_order").alias("orders")))
+    return _with_average(per_product.agg(
+        _total("revenue", MONEY).alias("total_revenue_sek"), _total("quantity", "bigint").alias("total_units_sold"),
+        _total("orders", "bigint").alias("total_orders"), F.count("*").alias("distinct_products")))
 
 
 def sales_kpis_approx(spark: SparkSession, source, filters: SalesFilters = DEFAULT_FILTERS) -> DataFrame:
     """sales_kpis with sketch-based distinct counts: one pass, no distinct shuffle."""
     lines = filtered_sales_frame(as_tables(spark, source), filters)
-    return _kpis(lines, sketch_distinct)
+    return _with_average(lines.agg(
+        _total("revenue", MONEY).alias("total_revenue_sek"), _total("quantity", "bigint").alias("total_units_sold"),
+        sketch_distinct("order_id").alias("total_orders"), sketch_distinct("product_id").alias("distinct_products")))
 
 
 def sales_period_kpis(spark: SparkSession, source, as_of: dt.date | str = dt.date(2026, 6, 15),

@@ -49,9 +49,17 @@ def rename_unless_taken(spark: SparkSession, folder: str, name: str) -> bool:
     return True
 
 
+SCHEME_AND_HOST = "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
 def plain_path(path: str) -> str:
     """A path without its scheme and host, which Spark writes in several ways."""
-    return unquote(re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", path))
+    return re.sub(SCHEME_AND_HOST, "", path)
+
+
+def file_paths(table: DataFrame) -> list[str]:
+    """The files of a stored table, as paths that can be read again (Spark lists them URL-encoded)."""
+    return [unquote(f) for f in table.inputFiles()]
 
 
 def split_by_keys(table: DataFrame, folders: list[str], keys: DataFrame) -> tuple[list[str], list[str]]:
@@ -61,9 +69,9 @@ def split_by_keys(table: DataFrame, folders: list[str], keys: DataFrame) -> tupl
     """
     found = (table.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
              .select("file_path").distinct().collect())
-    hit = {plain_path(row.file_path) for row in found}
+    hit = {plain_path(unquote(row.file_path)) for row in found}
     changed, others = [], []
-    files = table.inputFiles()
+    files = file_paths(table)
     for folder in folders:
         place = plain_path(folder)
         own = [f for f in files if plain_path(f) == place or plain_path(f).startswith(place + "/")]

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import apply_required_conf
-from shelfwise.sources.stored import read_if_present
+from shelfwise.sources.stored import child_names, read_if_present
 from shelfwise.sources.versioned import current_version, published_folders
 
 DIMENSIONS = ("brands", "categories", "colours", "sizes", "genders", "stores")
@@ -46,6 +46,14 @@ class Tables:
             return []
         return [f"{self.path}/{name}.parquet"] if self._published is None else self._published.get(name, [])
 
+    def names(self) -> list[str]:
+        """All tables of a published version, or the staging tables of a plain folder, and those given as DataFrames."""
+        if self._published is not None:
+            stored = set(self._published)
+        else:
+            stored = set() if self.path is None else {f"{name}.parquet" for name in STAGING} & set(child_names(self.spark, self.path))
+        return sorted({name.removesuffix(".parquet") for name in stored} | set(self._given))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]

@@ -4,6 +4,8 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shelfwise.operators.lineage import materialize
 from shelfwise.operators.surrogate_keys import assign_sequential_ids
 from shelfwise.plans import catalogue, event_io, event_jobs, events
@@ -105,6 +107,21 @@ def test_texts_come_back_unchanged_from_files(spark, tmp_path):
     assert read_text_table(spark, str(tmp_path / "seed")).count() == 4
 
 
+def test_many_tasks_share_a_file_without_line_breaks(spark, tmp_path):
+    source = tmp_path / "feed.csv"
+    source.write_text("product_id;product_name\n" + "".join(f'{i};"Tee; ""No {i}"""\n' for i in range(20000)))
+    whole = read_text_table(spark, str(source))
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+        shared = read_text_table(spark, str(source), line_breaks=False)
+        tasks = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, shared)]
+        assert tasks[0] == 1 and tasks[1] > 4
+        assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, whole.collect())) and whole.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+
+
 def test_an_unreadable_target_raises_and_stays(spark, tmp_path):
     target = tmp_path / "products"
     target.mkdir()
