@@ -30,9 +30,10 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, text: str = "te
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 100)).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
     place = F.xxhash64(F.monotonically_increasing_id(), F.lit(seed))
-    rows = docs.select(place.alias("place"), F.struct("*").alias("row")).withColumn("bucket", F.pmod("place", F.lit(buckets)))
-    # As many tasks as buckets: a task holds one or a few, however large the table is.
-    scattered = rows.repartition(buckets, "bucket").groupBy("bucket").agg(
+    rows = docs.select(place.alias("place"), F.struct("*").alias("row")).withColumn(
+        "bucket", F.pmod("place", F.lit(buckets)).cast("int"))
+    # One bucket a task, however large the table is.
+    scattered = rows.repartitionById(buckets, "bucket").groupBy("bucket").agg(
         # Sorted first, so that a task that runs again shuffles the same list.
         F.shuffle(F.array_sort(F.collect_list(F.struct("place", "row")), lambda a, b: F.when(a.place < b.place, -1)
                                .when(a.place > b.place, 1).otherwise(0)), seed).alias("rows"))
