@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar, stock_status
 from shelfwise.functions.patterns import ilike
+from shelfwise.operators.lineage import materialize
 from shelfwise.plans.refined import (REFINED_INVENTORIES_SQL, REFINED_ITEMS_SQL, REFINED_PRODUCTS_SQL,
                                      inventory_enriched_frame, line_revenue, refined_inventories_frame,
                                      refined_items_frame)
@@ -700,20 +701,32 @@ ORDER BY cover_days NULLS LAST, i.store_id, i.product_id
 """
 
 
+# Lines that one task pairs up; their memory is a few hundred MB however many lines there are in all.
+LINES_PER_TASK = 1_000_000
+
+
 def products_bought_together(spark: SparkSession, source) -> DataFrame:
     """Pairs of product names that share an order, and how much more often than by chance (``lift``).
 
     A name counts once per order, however many lines or variants it has.
     Lines without an order, product or store are ignored.
     """
-    held = refined_items_frame(as_tables(spark, source)).select("order_id", "product_name").distinct()
-    orders = held.groupBy("product_name").agg(F.count(F.lit(1)).alias("orders"))
+    t = as_tables(spark, source)
+    # Numbers in the order of the names stand for them until the pairs are counted.
+    names = materialize(t["products"].select("product_name").where("product_name is not null").distinct().orderBy("product_name")
+                        .withColumn("name_no", F.monotonically_increasing_id()))
+    numbered = t["products"].join(names, "product_name", "left").select("product_id", F.col("name_no").alias("product_name"))
+    tasks = t["order_lines"].count() // LINES_PER_TASK + spark.sparkContext.defaultParallelism
+    spread = {name: t[name].repartition(tasks, "order_id") for name in ("order_lines", "store_orders")}
+    held = (refined_items_frame(t.with_tables(products=numbered, **spread)).select("order_id", F.col("product_name").alias("name_no"))
+            .repartition(tasks, "order_id").distinct())
+    orders = (held.groupBy("name_no").agg(F.count(F.lit(1)).alias("orders")).join(names, "name_no")
+              .select("name_no", "product_name", "orders"))
     all_orders = held.agg(F.count_distinct("order_id").alias("n")).scalar()
-    first, second = (held.withColumnRenamed("product_name", name) for name in ("product_a", "product_b"))
-    pairs = (first.join(second, "order_id").where("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    first, second = (held.withColumnRenamed("name_no", name) for name in ("a", "b"))
+    pairs = first.join(second, "order_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together"))
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
-    return (pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
+    return (pairs.join(orders.toDF("a", "product_a", "orders_a"), "a").join(orders.toDF("b", "product_b", "orders_b"), "b")
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together").cast("double") * all_orders / expected).alias("lift")))
 

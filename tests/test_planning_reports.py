@@ -1,6 +1,7 @@
 """Baskets, stock counts, catalogue versions and forecasts on small invented tables."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -21,6 +22,17 @@ def test_names_bought_together_count_once_per_order(spark):
     assert [tuple(r) for r in got] == [("Ridge Cap", "Ridge Jacket", 2, 3, 3, pytest.approx(2 * 4 / 9))]
 
 
+def test_tasks_that_pair_lines_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(analyst, "LINES_PER_TASK", 2)
+    rows = base_rows()
+    rows["order_lines"] = [(i, 1 + i % 2, Decimal("1"), 10, 1, dt.datetime(2026, 1, 5, tzinfo=UTC)) for i in range(14)]
+    got = analyst.products_bought_together(spark, Tables(spark, frames(spark, rows, event_log=[])))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    tasks = 7 + spark.sparkContext.defaultParallelism
+    assert re.search(rf"hashpartitioning\(order_id#[0-9]+L, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert [r.orders_together for r in got.collect()] == [1]
+
+
 def test_stock_counts_against_book_stock(spark):
     got = event_jobs.stock_count_variance(spark, Tables(spark, frames(spark))).collect()
     assert [(r.store_id, r.product_id, r.counts, r.units_missing, r.units_surplus, r.net_value) for r in got] == [
