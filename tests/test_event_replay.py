@@ -13,6 +13,11 @@ def result(spark):
     return replay(Tables(spark, frames(spark)))
 
 
+def test_fields_are_read_from_json_once(result):
+    for typed in (result.sales, result.stock_events):
+        assert "variant_get" not in typed._jdf.queryExecution().analyzed().toString()
+
+
 def test_dead_letters_have_their_class(result):
     got = {(r.seq, r.error_class) for r in result.dead_letters.collect()}
     assert got == {(7, "constraint"), (12, "validation"), (13, "validation"), (14, "unknown_event_type"),
