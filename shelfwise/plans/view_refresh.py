Search lines for changed ids without sorting them (refresh_changed_views)

Symptom: With little memory per task, refreshing the views spilled rows to disk.
Evidence: Three joins that look for a set of ids in the sales lines and their view sorted all rows first; they made all of the 160 MB of spill. Lines of both versions were read, though most files are shared.
Fix: Each task hashes its part of the ids and lets the table's rows pass. Shared files are searched once for both versions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1868 -> 1927 s, shuffle 8.36 -> 7.52 GB, spill 0.07 -> 0.00 GB, read 3.44 -> 3.24 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 873 -> 298 MB; at 6 GB of input CPU 7451 -> 6689 s, shuffle 55.80 -> 50.76 GB, spill 4.46 -> 0.00 GB, read 21.17 -> 19.94 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 1779 -> 1242 MB; with hot keys, at 1 GB of input CPU 1840 -> 1615 s, shuffle 8.03 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.22 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 923 -> 434 MB.

@@ -6,6 +6,10 @@ are compared row by row.  From these follow the view rows that can differ:
 a renamed product, for example, shows on its stock rows and on all its
 earlier sales lines.  Only these rows are joined again, and only files that
 hold one of them are written again.
+
+Large tables are searched for sets of ids.  Each task holds its part of the
+ids (``held``) and lets the table's rows pass, so that wide view rows are
+neither sorted nor spilled to disk.
 """
 
 from __future__ import annotations
@@ -47,6 +51,29 @@ def replaced_rows(before: Tables, after: Tables, name: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts) if parts else after[name].limit(0)
 
 
+def held(keys: DataFrame) -> DataFrame:
+    """Keys to search a larger table for: joins hash them and do not sort the table."""
+    return keys.hint("shuffle_hash")
+
+
+def affected_rows(before: Tables, after: Tables, name: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of both versions that have one of ``ids``, which include all replaced rows.
+
+    Folders that both versions use are searched once.
+    """
+    old, new = before.folders(name), after.folders(name)
+    shared = [folder for folder in old if folder in new]
+    if not shared:
+        return before[name].join(ids, ids.columns, "left_semi"), after[name].join(ids, ids.columns, "left_semi")
+    same = materialize(before.spark.read.parquet(*shared).join(ids, ids.columns, "left_semi"))
+
+    def with_own(folders: list[str]) -> DataFrame:
+        own = [folder for folder in folders if folder not in shared]
+        return same.unionByName(before.spark.read.parquet(*own).dropna(subset=ids.columns)) if own else same
+
+    return with_own(old), with_own(new)
+
+
 def affected_ids(before: Tables, after: Tables) -> dict[str, DataFrame]:
     """Per table, the ids of all rows whose view row can differ between the two versions."""
     def changed(name: str, *columns: str) -> DataFrame:
@@ -54,18 +81,18 @@ def affected_ids(before: Tables, after: Tables) -> dict[str, DataFrame]:
         return differing(before[name].select(key, *columns), after[name].select(key, *columns)).select(key)
 
     def rows_with(name: str, keys: DataFrame) -> DataFrame:
-        rows = before[name].unionByName(after[name]) if before.folders(name) != after.folders(name) else after[name]
-        return rows.join(keys, keys.columns, "left_semi").select(rows.columns[0])
+        # Rows that only the older version has are found as changed or replaced ones.
+        return after[name].join(keys, keys.columns, "left_semi").select(after[name].columns[0])
 
     stores = changed("stores", *before["stores"].columns[1:])
-    renamed = materialize(changed("products", "product_name"))
+    renamed = held(materialize(changed("products", "product_name")))
     products = changed("products", *before["products"].columns[1:])
     for dimension, key, name in PRODUCT_DIMENSIONS:
         products = products.unionByName(rows_with("products", changed(dimension, name)))
     orders = materialize(replaced_rows(before, after, "store_orders").select("order_id")
                          .unionByName(rows_with("store_orders", stores)).distinct())
     lines = (replaced_rows(before, after, "order_lines").select("item_id")
-             .unionByName(rows_with("order_lines", renamed)).unionByName(rows_with("order_lines", orders)))
+             .unionByName(rows_with("order_lines", renamed)).unionByName(rows_with("order_lines", held(orders))))
     stock = (changed("stock_levels", *before["stock_levels"].columns[1:])
              .unionByName(rows_with("stock_levels", renamed)).unionByName(rows_with("stock_levels", stores)))
     return {"products": products, "stores": stores, "stock_levels": stock, "order_lines": lines, "store_orders": orders}
@@ -82,12 +109,12 @@ def update_refined_views(before: Tables, after: Tables, root: str) -> DataFrame:
     written, kept, changes = {}, {}, []
     for view, ids in zip(VIEW_TABLES, map(affected_ids(before, after).get, VIEW_TABLES.values())):
         table, build = VIEW_TABLES[view], REFINED_VIEWS[view]
-        ids = materialize(ids.distinct())
-        old, new = [build(t.with_tables(**{table: t[table].join(ids, ids.columns, "left_semi")})) for t in (before, after)]
+        ids = held(materialize(ids.distinct()))
+        old, new = [build(t.with_tables(**{table: rows})) for t, rows in zip((before, after), affected_rows(before, after, table, ids))]
         new = materialize(new)
         change = materialize(differing(old, new))
         changes.append(change.select(F.lit(view).alias("view_name"), F.col(ids.columns[0]).alias("row_id"), "change"))
-        key = change.select(*ids.columns)
+        key = held(change.select(*ids.columns))
         files, kept[view] = split_by_keys(published[view], published.folders(view), key)
         rows = new.join(key, key.columns, "left_semi").select(*published[view].columns)
         if files:

@@ -10,7 +10,7 @@ from shelfwise.operators.sale_ids import sale_ids, sorted_by_slot
 from shelfwise.plans import event_jobs, sales_dashboard
 from shelfwise.plans.events import replay
 from shelfwise.plans.refined import REFINED_VIEWS, refined_items_frame
-from shelfwise.plans.view_refresh import differing, refresh_changed_views
+from shelfwise.plans.view_refresh import affected_ids, differing, refresh_changed_views
 from shelfwise.sources.versioned import VersionTaken, merge_level, publish_tables, published_folders, read_published
 from shelfwise.tables import DIMENSIONS, Tables
 
@@ -50,6 +50,24 @@ def test_changed_view_rows_after_events(spark, tmp_path):
     assert not [c for c in changes if c[1] == 21 or c[0] == "refined_stores"]
 
 
+def test_lines_with_repeated_or_missing_ids(spark, tmp_path):
+    rows, five = base_rows(), Decimal("5.00")
+    rows["order_lines"] = [*rows["order_lines"], (21, 1, five, 10, 1, T0), (21, 2, five, 10, 1, T0), (None, 2, five, 10, 1, T0)]
+    t = stored(spark, tmp_path / "in", rows, event_log=[(1, renaming(1, 101, "New Jacket"))])
+    out, views = str(tmp_path / "out"), str(tmp_path / "views")
+    changes = rows_of(refresh_changed_views(spark, t, out, views))
+    for view, build in REFINED_VIEWS.items():
+        assert rows_of(read_published(spark, views, view)) == rows_of(build(Tables(spark, out))), view
+    assert changes.count(("refined_items", 21, "updated")) == 3  # each old row against each new one that differs
+
+
+def test_lines_are_searched_for_changes_without_sorting_them(spark, tmp_path):
+    t, out = stored(spark, tmp_path / "in", event_log=[(1, renaming(1, 101, "New Jacket"))]), str(tmp_path / "out")
+    event_jobs.apply_event_log(spark, t, out)
+    plan = affected_ids(t, Tables(spark, out))["order_lines"]._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_changed_views_of_a_real_log(spark, data_dir, tmp_path):
     source = f"{data_dir}/sf0.001"
     out, views = str(tmp_path / "out"), str(tmp_path / "views")
