Deal out lines by order once for the sales summary (update_sales_summary)

Symptom: Keeping the sales summary shuffled about six times the bytes of its input tables.
Evidence: Lines were shuffled by order and product, again by order to find their dates, and again by day, store and product. The new summary was then shuffled once more to add up its parts when it was read.
Fix: Lines go to their order once; the first line of a product in an order counts the order. A first summary is added up when written, so it is only read afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1498 -> 1152 s, shuffle 3.90 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.22 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 5431 -> 4107 s, shuffle 22.87 -> 15.61 GB, spill 2.14 -> 0.00 GB, read 7.41 -> 7.35 GB, longest task 46 -> 23 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1113 -> 1160 s, shuffle 3.54 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.16 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 453 -> 503 MB.

@@ -68,8 +68,7 @@ def event_changes(t: Tables, summarise: bool = False) -> tuple[dict[str, DataFra
     if t.kept_with(SALES_SUMMARY, "store_orders", "order_lines") is not None:
         added[SALES_SUMMARY] = summarise_sales(r.orders, r.order_lines)
     elif summarise:
-        written[SALES_SUMMARY] = summarise_sales(t["store_orders"], t["order_lines"]).unionByName(
-            summarise_sales(r.orders, r.order_lines))
+        written[SALES_SUMMARY] = summarise_sales(t["store_orders"], t["order_lines"], (r.orders, r.order_lines))
     for name in (*DIMENSIONS, *added):
         stored, rows = t.get(name), added.get(name)
         if stored is None:
@@ -115,7 +114,10 @@ def update_sales_summary(spark: SparkSession, source, output_dir: str | None = N
     out = output_for(t, output_dir, "sales-summary")
     publish_tables(spark, out, *event_changes(t, summarise=True), based_on=version_read(t, out), merges=MERGES)
     after = Tables(spark, out)
-    known = add_up(after[SALES_SUMMARY]).join(after["products"].select("product_id"), "product_id", "left_semi")
+    summary = after[SALES_SUMMARY]
+    if len(after.folders(SALES_SUMMARY)) > 1:  # each part is added up already
+        summary = add_up(summary)
+    known = summary.join(after["products"].select("product_id"), "product_id", "left_semi")
     return known.join(after["stores"].select("store_id"), "store_id", "left_semi").select(*SUMMARY_KEYS, "orders", "units", "revenue")
 
 

@@ -9,7 +9,9 @@ product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
@@ -119,15 +121,22 @@ def add_up(summary: DataFrame) -> DataFrame:
     return sums.where("orders != 0 or units != 0 or revenue != 0")
 
 
-def summarise_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders, units and revenue per day, store and product of these orders' lines.
+def summarise_sales(orders: DataFrame, lines: DataFrame, *more: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Orders, units and revenue per day, store and product of these orders' lines, and of ``more`` (orders, lines).
 
-    Lines are summed per order first: an order with several lines of one
-    product counts once.
+    An order with several lines of one product counts once, by the first of
+    them.  Lines are dealt out by order once, for this and for the join with
+    their orders, and sorted once.
     """
-    per_order = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
-    dated = orders.select("order_id", "store_id", calendar.day(F.col("order_date")).alias("sales_day"))
-    return add_up(per_order.join(dated, "order_id").withColumn("orders", F.lit(1).cast("bigint")))
+    same_product = Window.partitionBy("order_id", "product_id").orderBy("product_id")
+    parts = []
+    for orders, lines in ((orders, lines), *more):
+        by_order = lines.select("order_id", "product_id", "quantity", "item_price").repartition("order_id")
+        counted = by_order.withColumn("orders", F.when(F.row_number().over(same_product) == 1, 1).otherwise(0).cast("bigint"))
+        dated = orders.select("order_id", "store_id", calendar.day(F.col("order_date")).alias("sales_day"))
+        parts.append(counted.join(dated, "order_id")
+                     .select(*SUMMARY_KEYS, "orders", F.col("quantity").alias("units"), line_revenue().alias("revenue")))
+    return add_up(reduce(DataFrame.unionByName, parts))
 
 
 def sales_sums(t: Tables, period: Column, dimensions: str | None = "left") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.sale_ids import sale_ids, sorted_by_slot
 from shelfwise.plans import event_jobs, sales_dashboard
 from shelfwise.plans.events import replay
-from shelfwise.plans.refined import REFINED_VIEWS, refined_items_frame
+from shelfwise.plans.refined import REFINED_VIEWS, refined_items_frame, summarise_sales
 from shelfwise.plans.view_refresh import affected_ids, differing, refresh_changed_views
 from shelfwise.sources.versioned import VersionTaken, merge_level, publish_tables, published_folders, read_published
 from shelfwise.tables import DIMENSIONS, Tables
@@ -114,6 +114,24 @@ def test_a_log_in_parts_equals_the_log_at_once(spark, tmp_path):
     assert "item_price" not in sales_dashboard.revenue_monthly(spark, after)._jdf.queryExecution().toString()
 
 
+def test_a_first_summary_has_each_key_once_and_deals_out_lines_once(spark, tmp_path):
+    # A new sale on the day, in the store and of the product of a stored one; a repeated order; rows without ids.
+    rows, five = base_rows(), Decimal("5.00")
+    rows["store_orders"] = [*rows["store_orders"], (11, "8", 1, five, T0), (11, "8", 1, five, T0), (None, "9", 1, five, T0)]
+    rows["order_lines"] = [*rows["order_lines"], (21, 2, five, 11, 2, T0), (22, 2, five, 11, 1, T0), (23, 2, five, None, 1, T0)]
+    log = [(1, json.dumps(sale(800, [(2, 5, 4)], f"{T0:%Y-%m-%dT%H:%M:%SZ}")))]
+    t, out = stored(spark, tmp_path / "in", rows, event_log=log), str(tmp_path / "out")
+    summary = event_jobs.update_sales_summary(spark, t, out)
+    found = [(r.orders, r.units, r.revenue) for r in summary.where("product_id = 2").collect()]
+    assert found == [(3, 10, Decimal("50.00"))]
+    kept = Tables(spark, out)["sales_summary"]
+    assert kept.count() == kept.select("sales_day", "store_id", "product_id").distinct().count()
+
+    lines = t["order_lines"]
+    plan = summarise_sales(t["store_orders"].hint("merge"), lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3  # lines, orders and the sums
+
+
 def test_repeated_sales_are_found_without_reading_stored_orders(spark, tmp_path):
     t = Tables(spark, frames(spark))
     r = replay(t)
