@@ -1,11 +1,14 @@
+import json
 from decimal import Decimal
 
 import pytest
 
+from shelfwise.operators.lineage import materialize
+from shelfwise.plans import events
 from shelfwise.plans.events import replay
 from shelfwise.tables import Tables
 
-from tests.retail_fixtures import frames
+from tests.retail_fixtures import T0, base_rows, frames, sale
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +99,24 @@ def test_dead_letter_summary_and_daily_sales_with_events(spark):
     days = {r.sales_day: (r.total_orders, r.total_revenue) for r in sales_by_day_after_events(spark, t).collect()}
     assert days[dt.date(2026, 7, 1)][0] == 1 and days[dt.date(2026, 7, 2)][0] == 1
     assert days[dt.date(2026, 1, 1)][0] == 1 and sum(n for n, _ in days.values()) == 4
+
+
+def test_sales_are_dealt_out_by_event_id_once(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(events, "materialize", noted)
+    replay(Tables(spark, frames(spark))).accepted_sales
+    found = [plan for plan in plans if "min_by" in plan]
+    assert len(found) == 1 and found[0].count("hashpartitioning(event_id") <= 2  # the sales, and the stored ids
+
+
+def test_all_stored_rows_of_a_pair_change(spark):
+    rows = base_rows()
+    rows["stock_levels"] = [(1, 1, 5, 1, T0, T0), (2, 1, 7, 1, T0, T0), (3, 9, 4, None, T0, T0)]
+    log = [(1, json.dumps(sale(1, [(1, 10, 2), (2, 5, 1)])))]
+    stock = replay(Tables(spark, frames(spark, rows, event_log=log))).stock
+    assert sorted((r.inventory_id, r.product_id, r.amount) for r in stock.collect()) == [(1, 1, 5), (2, 1, 5), (3, 9, 4), (4, 2, 0)]
